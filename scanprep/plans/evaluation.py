@@ -58,3 +58,140 @@ def predicted_class_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def class_members(spark: SparkSession, root: str) -> DataFrame:
     return Me.class_members(_scores(spark, root))
+
+
+# DuckDB SQL over the same tables, stating what the jobs above return.
+
+_SCORED = """
+(SELECT *, CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) AS pred
+ FROM model_scores WHERE logits IS NOT NULL)
+"""
+
+_OVR = f"""
+WITH s AS {_SCORED},
+g AS (SELECT run_id, split, count(*) AS total FROM s GROUP BY run_id, split),
+grid AS (SELECT g.*, CAST(k AS INTEGER) AS class_id FROM g, range(20) t(k))
+SELECT grid.run_id, grid.split, grid.class_id,
+       (SELECT count(*) FROM s WHERE s.run_id = grid.run_id AND s.split = grid.split
+                                 AND s.target = grid.class_id AND s.pred = grid.class_id) AS tp,
+       (SELECT count(*) FROM s WHERE s.run_id = grid.run_id AND s.split = grid.split
+                                 AND s.target <> grid.class_id AND s.pred = grid.class_id) AS fp,
+       (SELECT count(*) FROM s WHERE s.run_id = grid.run_id AND s.split = grid.split
+                                 AND s.target = grid.class_id AND s.pred <> grid.class_id) AS fn,
+       (SELECT count(*) FROM s WHERE s.run_id = grid.run_id AND s.split = grid.split
+                                 AND s.target <> grid.class_id AND s.pred <> grid.class_id) AS tn
+FROM grid
+"""
+
+PREDICT_CLASS_SQL = """
+SELECT sample_id, run_id, split, target,
+       list_transform(logits, lambda x: exp(x::DOUBLE) / list_sum(list_transform(logits, lambda y: exp(y::DOUBLE)))) AS probs,
+       CAST(list_position(logits, list_max(logits)) - 1 AS INTEGER) AS pred
+FROM model_scores
+"""
+
+ONE_HOT_SQL = """
+SELECT sample_id,
+       list_transform(range(20), lambda i: CASE WHEN i = target THEN 1 ELSE 0 END)::INTEGER[] AS target_one_hot,
+       CASE WHEN logits IS NOT NULL THEN list_transform(range(20), lambda i:
+            CASE WHEN i = list_position(logits, list_max(logits)) - 1 THEN 1 ELSE 0 END)::INTEGER[] END AS pred_one_hot,
+       CASE WHEN target BETWEEN 0 AND 19 THEN target END AS target_decoded
+FROM model_scores
+"""
+
+CROSS_ENTROPY_SQL = """
+SELECT run_id, split,
+       avg(ln(list_sum(list_transform(logits, lambda x: exp(x::DOUBLE)))) - logits[target + 1]::DOUBLE) AS loss,
+       count(*) AS n
+FROM model_scores WHERE logits IS NOT NULL AND target >= 0 AND target < len(logits)
+GROUP BY run_id, split
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH s AS {_SCORED},
+grid AS (SELECT DISTINCT run_id, split, CAST(t.k AS INTEGER) AS target, CAST(p.k AS INTEGER) AS pred
+         FROM s, range(20) t(k), range(20) p(k)),
+c AS (SELECT run_id, split, target, pred, count(*) AS n FROM s GROUP BY ALL),
+d AS (SELECT grid.*, coalesce(c.n, 0) AS n FROM grid LEFT JOIN c USING (run_id, split, target, pred))
+SELECT run_id, split, target, pred, n,
+       CASE WHEN sum(n) OVER (PARTITION BY run_id, split, target) > 0
+            THEN n / sum(n) OVER (PARTITION BY run_id, split, target) ELSE 0.0 END AS share
+FROM d
+"""
+
+ONE_VS_REST_SQL = _OVR
+
+PREDICTED_CLASS_COUNTS_SQL = f"""
+SELECT run_id, split, class_id, tp + fp AS predicted, tp + fn AS actual FROM ({_OVR})
+"""
+
+CLASS_MEASURES_SQL = f"""
+WITH o AS ({_OVR}),
+m AS (
+  SELECT run_id, split, class_id,
+         CASE WHEN tp + fp + fn + tn > 0 THEN (tp + tn)::DOUBLE / (tp + fp + fn + tn) END AS accuracy,
+         CASE WHEN tp + fn > 0 THEN tp::DOUBLE / (tp + fn) END AS sensitivity,
+         CASE WHEN tn + fp > 0 THEN tn::DOUBLE / (tn + fp) END AS specificity,
+         CASE WHEN tp + fp > 0 THEN tp::DOUBLE / (tp + fp) END AS precision,
+         CASE WHEN (tp + fp) * (tp + fn) * (tn + fp) * (tn + fn) > 0
+              THEN (tp::DOUBLE * tn - fp::DOUBLE * fn) / sqrt((tp + fp)::DOUBLE * (tp + fn) * (tn + fp) * (tn + fn)) END AS mcc
+  FROM o),
+m2 AS (
+  SELECT *, sqrt(sensitivity * specificity) AS g,
+         CASE WHEN precision + sensitivity > 0 THEN 2 * precision * sensitivity / (precision + sensitivity) END AS f1
+  FROM m)
+SELECT run_id, split, class_id, accuracy, sensitivity, specificity, precision, g, f1, mcc FROM m2
+UNION ALL
+SELECT run_id, split, NULL, avg(accuracy), avg(sensitivity), avg(specificity), avg(precision), avg(g), avg(f1), avg(mcc)
+FROM m2 GROUP BY run_id, split
+"""
+
+ACCURACY_SUMMARY_SQL = f"""
+SELECT run_id, split, avg(CASE WHEN pred = target THEN 1.0 ELSE 0.0 END) AS accuracy,
+       avg(CASE WHEN pred = target THEN 1.0 ELSE 0.0 END) AS subset_accuracy,
+       avg(CASE WHEN pred <> target THEN 1.0 ELSE 0.0 END) AS hamming_loss,
+       1 - avg(CASE WHEN pred <> target THEN 1.0 ELSE 0.0 END) AS hamming_accuracy,
+       count(*) AS n
+FROM {_SCORED} GROUP BY run_id, split
+"""
+
+SAMPLE_ACCURACY_SQL = f"""
+SELECT run_id, split, avg(CASE WHEN pred = target THEN 1.0 ELSE 0.0 END) AS set_accuracy,
+       avg(CASE WHEN target <> 0 OR pred <> 0 THEN CASE WHEN target <> 0 AND pred <> 0 THEN 1.0 ELSE 0.0 END END)
+         AS truthy_accuracy,
+       count(*) FILTER (WHERE target = 0 AND pred = 0) AS truthy_nulls
+FROM {_SCORED} GROUP BY run_id, split
+"""
+
+TOP_K_ACCURACY_SQL = """
+SELECT run_id, split, avg(CASE WHEN r < 1 THEN 1.0 ELSE 0.0 END) AS top1, avg(CASE WHEN r < 2 THEN 1.0 ELSE 0.0 END) AS top2,
+       count(*) AS n
+FROM (SELECT run_id, split, len(list_filter(logits, lambda x: x > logits[target + 1])) AS r
+      FROM model_scores WHERE logits IS NOT NULL)
+GROUP BY run_id, split
+"""
+
+ROC_AUC_SQL = """
+WITH p AS (
+  SELECT run_id, split, target,
+         list_transform(logits, lambda x: exp(x::DOUBLE - list_max(logits)::DOUBLE)
+                                          / list_sum(list_transform(logits, lambda y: exp(y::DOUBLE - list_max(logits)::DOUBLE)))) AS probs
+  FROM model_scores WHERE logits IS NOT NULL),
+e AS (SELECT run_id, split, CAST(k AS INTEGER) AS class_id, probs[k + 1] AS s, target = k AS pos
+      FROM p, range(20) t(k)),
+r AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY run_id, split, class_id, s) - 1) / 2.0 AS rk
+      FROM e WINDOW w AS (PARTITION BY run_id, split, class_id ORDER BY s)),
+c AS (SELECT run_id, split, class_id, count(*) FILTER (WHERE pos) AS positives,
+             count(*) FILTER (WHERE NOT pos) AS negatives, sum(rk) FILTER (WHERE pos) AS rs
+      FROM r GROUP BY ALL),
+a AS (SELECT run_id, split, class_id,
+             CASE WHEN positives > 0 AND negatives > 0
+                  THEN (rs - positives * (positives + 1) / 2.0) / (positives * negatives) END AS auc,
+             positives, negatives FROM c)
+SELECT * FROM a
+UNION ALL SELECT run_id, split, NULL, avg(auc), NULL, NULL FROM a GROUP BY run_id, split
+"""
+
+CLASS_MEMBERS_SQL = """
+SELECT target, list(sample_id ORDER BY sample_id) AS sample_ids, count(*) AS n FROM model_scores GROUP BY target
+"""
