@@ -142,3 +142,93 @@ def sampled_images(spark: SparkSession, root: str, samples: DataFrame) -> DataFr
         F.concat(F.col("filename"), F.lit("_middle_slice_rgb.jpg")).alias("_name"), "image", "pixel_rows", "pixel_columns"
     )
     return samples.withColumn("_name", basename("path")).join(saved, "_name", "inner").drop("_name")
+
+
+# DuckDB SQL over the same tables, stating what the jobs above return.
+
+_DICOM = """
+(SELECT *, regexp_extract(object_key, '[^/]*$') AS filename, coalesce(number_of_frames, 1) AS frames,
+        pixel_data IS NOT NULL
+        AND coalesce(transfer_syntax_uid <> '1.2.840.10008.1.2.4.50', true)
+        AND coalesce(octet_length(pixel_data) = coalesce(number_of_frames, 1)::BIGINT * pixel_rows * pixel_columns
+                     * samples_per_pixel * bits_allocated / 8, false) AS decodable
+ FROM scan_objects WHERE lower(regexp_extract(object_key, '[^/]*$')) LIKE '%.dcm')
+"""
+
+_SHAPE = """
+CASE WHEN frames > 1 THEN [frames, pixel_rows, pixel_columns] ELSE [pixel_rows, pixel_columns] END
+  || CASE WHEN samples_per_pixel > 1 THEN [samples_per_pixel] ELSE []::INTEGER[] END
+"""
+
+PROBE_PIXELS_SQL = f"""
+SELECT object_key, pixel_data IS NOT NULL AS has_pixel_array,
+       CASE WHEN pixel_data IS NULL THEN NULL WHEN NOT decodable THEN -1 ELSE len({_SHAPE}) END::INTEGER AS ndim,
+       CASE WHEN decodable THEN {_SHAPE} END AS shape
+FROM {_DICOM}
+"""
+
+VOLUME_CANDIDATES_SQL = f"""
+SELECT object_key, frames, pixel_rows, pixel_columns, samples_per_pixel, CAST(frames // 2 AS INTEGER) AS middle_frame
+FROM {_DICOM} WHERE modality = 'OPT' AND decodable AND len({_SHAPE}) = 3
+"""
+
+EXPORT_STATUS_COUNTS_SQL = f"""
+WITH d AS (
+  SELECT object_key, filename,
+         CASE WHEN 'exports/middle/' || filename || '_middle_slice_rgb.jpg' IN
+                   (SELECT path FROM image_listing WHERE size_bytes > 0) THEN 'skipped'
+              WHEN pixel_data IS NULL THEN 'rejected'
+              WHEN modality IS NULL OR modality NOT IN ('OPT', 'OP') THEN 'rejected'
+              WHEN NOT decodable THEN 'error'
+              WHEN NOT coalesce(samples_per_pixel = 1 AND ((modality = 'OPT' AND frames > 1)
+                                OR (modality = 'OP' AND frames = 1)), false) THEN 'rejected'
+              ELSE 'saved' END AS s,
+         CASE WHEN 'exports/middle/' || filename || '_middle_slice_rgb.jpg' IN
+                   (SELECT path FROM image_listing WHERE size_bytes > 0) THEN NULL
+              WHEN pixel_data IS NULL THEN 'no_pixels'
+              WHEN modality IS NULL OR modality NOT IN ('OPT', 'OP') THEN 'modality'
+              WHEN NOT decodable THEN 'undecodable'
+              WHEN NOT coalesce(samples_per_pixel = 1 AND ((modality = 'OPT' AND frames > 1)
+                                OR (modality = 'OP' AND frames = 1)), false) THEN 'rank'
+              END AS reason
+  FROM {_DICOM}),
+f AS (
+  SELECT CASE WHEN s = 'saved' AND object_key <> min(object_key) FILTER (WHERE s = 'saved') OVER (PARTITION BY filename)
+              THEN 'skipped' ELSE s END AS status, reason
+  FROM d)
+SELECT status, reason, count(*) AS n FROM f GROUP BY ALL
+"""
+
+ORGANIZE_IMAGES_SQL = """
+SELECT regexp_replace(split_file, '\\.csv$', '') AS split, disease_en AS label, filename,
+       'exports/middle/' || filename || '_middle_slice_rgb.jpg' AS source_path,
+       'tree/' || regexp_replace(split_file, '\\.csv$', '') || '/'
+         || regexp_replace(replace(replace(disease_en, '%', '%25'), '/', '%2F'), '^\\.', '%2E') || '/'
+         || filename || '_middle_slice_rgb.jpg' AS target_path,
+       CASE WHEN 'exports/middle/' || filename || '_middle_slice_rgb.jpg' IN
+                 (SELECT path FROM image_listing WHERE size_bytes > 0) THEN 'copied' ELSE 'missing' END AS status
+FROM split_rows
+"""
+
+_TREE = """
+WITH t AS (
+  SELECT path, size_bytes, split_part(path, '/', 2) AS split, regexp_extract(path, '[^/]*$') AS image
+  FROM image_listing WHERE starts_with(path, 'tree/') AND len(string_split(path, '/')) >= 4),
+l AS (
+  SELECT *, substring(path, length(split) + 7, length(path) - length(image) - length(split) - 7) AS label FROM t),
+c AS (
+  SELECT split, label, CAST(row_number() OVER (PARTITION BY split ORDER BY label) - 1 AS INTEGER) AS class_id
+  FROM (SELECT DISTINCT split, label FROM l))
+"""
+
+READ_IMAGE_TREE_SQL = _TREE + """
+SELECT l.path, l.split, l.label, c.class_id,
+       CASE WHEN suffix(l.image, '_middle_slice_rgb.jpg') THEN left(l.image, length(l.image) - 21) ELSE l.image END
+         AS filename,
+       l.size_bytes
+FROM l JOIN c USING (split, label)
+"""
+
+CLASS_RANGE_SQL = _TREE + """
+SELECT l.path, l.split, l.label, c.class_id FROM l JOIN c USING (split, label) WHERE c.class_id BETWEEN 0 AND 4
+"""
