@@ -98,7 +98,7 @@ def _softmax_rows(x: np.ndarray, w: np.ndarray) -> np.ndarray:
     return e / e.sum(axis=1, keepdims=True)
 
 
-def _partial(weights, with_grad: bool):
+def _partial(weights, with_grad: bool, scale: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w = weights.value
         grad = np.zeros_like(w)
@@ -106,7 +106,7 @@ def _partial(weights, with_grad: bool):
         for pdf in batches:
             if pdf.empty:
                 continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64)
+            x = np.stack(pdf["features"].to_numpy()).astype(np.float64) * scale
             x = np.concatenate([x, np.ones((x.shape[0], 1))], axis=1)
             y = pdf["class_id"].to_numpy().astype(np.int64)
             p = _softmax_rows(x, w)
@@ -127,10 +127,10 @@ def _partial(weights, with_grad: bool):
     return run
 
 
-def _epoch_pass(spark: SparkSession, data: DataFrame, w: np.ndarray, with_grad: bool) -> dict[int, float]:
+def _epoch_pass(spark: SparkSession, data: DataFrame, w: np.ndarray, with_grad: bool, scale: float) -> dict[int, float]:
     bw = spark.sparkContext.broadcast(w)
     try:
-        sums = data.mapInPandas(_partial(bw, with_grad), _GRAD).groupBy("idx").agg(F.sum("value").alias("v"))
+        sums = data.mapInPandas(_partial(bw, with_grad, scale), _GRAD).groupBy("idx").agg(F.sum("value").alias("v"))
         # classes x features + 2 rows: the summed gradient and loss.
         return {r["idx"]: r["v"] for r in sums.collect()}
     finally:
@@ -147,19 +147,26 @@ def train_softmax(
     lr: float = 0.5,
     run_id: int = 0,
 ) -> tuple[np.ndarray, DataFrame]:
-    """Fit softmax regression on ``features``/``class_id``; returns weights and the loss log."""
+    """Fit softmax regression on ``features``/``class_id``; returns weights and the loss log.
+
+    Features are scaled by 1/sqrt(dim) while training, which keeps a fixed
+    step size stable whatever the input size; the returned weights apply to
+    the unscaled features.
+    """
+    scale = 1.0 / np.sqrt(max(dim, 1))
     w = np.zeros((num_classes, dim + 1))
     log = []
     for epoch in range(int(epochs)):
-        t = _epoch_pass(spark, train, w, True)
+        t = _epoch_pass(spark, train, w, True, scale)
         n = max(t.get(_COUNT, 0.0), 1.0)
         grad = np.array([t.get(i, 0.0) for i in range(w.size)]).reshape(w.shape) / n
         train_loss = t.get(_LOSS, float("nan")) / n if t.get(_COUNT) else float("nan")
         w = w - lr * grad
-        v = _epoch_pass(spark, val, w, False)
+        v = _epoch_pass(spark, val, w, False, scale)
         val_loss = v.get(_LOSS, float("nan")) / v[_COUNT] if v.get(_COUNT) else float("nan")
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         log.append((run_id, "train", epoch, train_loss, now))
         log.append((run_id, "val", epoch, val_loss, now))
     schema = "run_id long, series string, epoch int, loss double, logged_at timestamp"
+    w[:, :dim] *= scale
     return w, spark.createDataFrame(log, schema)
