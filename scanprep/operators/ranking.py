@@ -52,12 +52,6 @@ def rank_within(
     return joined.withColumn(rank_col, F.row_number().over(w_in) + F.col("_off")).drop("_bucket", "_off")
 
 
-def global_position(df: DataFrame, order_col: str, tie_col: str | None = None, digits: int = 3) -> DataFrame:
-    """Zero-based position of every row in one seeded order, computed in parallel."""
-    out = rank_within(df.withColumn("_all", F.lit(0)), ["_all"], order_col, tie_col, digits, "_pos1")
-    return out.withColumn("pos", F.col("_pos1") - 1).drop("_all", "_pos1")
-
-
 def largest_remainder(
     classes: DataFrame, label_col: str, weight_col: str, total: Column, quota_col: str
 ) -> DataFrame:

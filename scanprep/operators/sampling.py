@@ -9,11 +9,11 @@ or whole-split positions use the bucketed ``rank_within``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanprep.functions.hashing import seeded_hash
-from scanprep.operators.ranking import broadcast_if_small, global_position, rank_within
+from scanprep.operators.ranking import broadcast_if_small, rank_within
 
 
 def _split(images: DataFrame, split: str) -> DataFrame:
@@ -60,67 +60,85 @@ def sample_rows(images: DataFrame, split: str = "train", i: int = 3, seed: int =
     return s.orderBy(seeded_hash(seed, F.col("path")), "path").limit(int(i)).select("path", "label")
 
 
-def balanced_resample(images: DataFrame, split: str = "train", seed: int = 42) -> DataFrame:
-    """Copies per image so each of K classes gets floor(N/K) draws, the first N mod K one more.
+def _balanced_copies(s: DataFrame, seed: Column, group: list[str]) -> DataFrame:
+    """Copies per image (``path``, ``class_id``) so every class of a group gets an equal share.
 
-    Within a class of m images, each gets floor(q/m) copies and the q mod m
-    images first in seeded order one more; images with no copy are left out.
+    Per group (e.g. an epoch): N images in K classes; class c gets
+    q = floor(N/K) draws, plus one for the first N mod K classes by class id;
+    each of its m images gets floor(q/m) copies and the q mod m images first
+    in seeded order one more.
     """
-    s = _split(images, split)
-    per_class = s.groupBy("class_id").agg(F.count(F.lit(1)).alias("m"))
-    every = Window.partitionBy()
-    # One row per class: a class-sized table.
+    per_class = s.groupBy(*group, "class_id").agg(F.count(F.lit(1)).alias("m"))
+    in_group = Window.partitionBy(*group)
+    # One row per (group, class): a class-sized table.
     quotas = (
-        per_class.withColumn("_n", F.sum("m").over(every))
-        .withColumn("_k", F.count(F.lit(1)).over(every))
-        .withColumn("_i", F.row_number().over(Window.orderBy("class_id")) - 1)
+        per_class.withColumn("_n", F.sum("m").over(in_group))
+        .withColumn("_k", F.count(F.lit(1)).over(in_group))
+        .withColumn("_i", F.row_number().over(Window.partitionBy(*group).orderBy("class_id")) - 1)
         .withColumn(
             "q",
             (F.floor(F.col("_n") / F.col("_k")) + F.when(F.col("_i") < F.col("_n") % F.col("_k"), 1).otherwise(0)).cast(
                 "long"
             ),
         )
-        .select("class_id", "m", "q")
+        .select(*group, "class_id", "m", "q")
     )
-    ranked = rank_within(
-        s.join(broadcast_if_small(quotas), "class_id", "inner").withColumn("_h", seeded_hash(seed, F.col("path"))),
-        ["class_id"],
-        "_h",
-        tie_col="path",
-        rank_col="_r",
+    keyed = s.join(broadcast_if_small(quotas), [*group, "class_id"], "inner").withColumn(
+        "_h", seeded_hash(seed, F.col("path"))
     )
+    ranked = rank_within(keyed, [*group, "class_id"], "_h", tie_col="path", rank_col="_r")
     copies = F.floor(F.col("q") / F.col("m")) + F.when(F.col("_r") <= F.col("q") % F.col("m"), 1).otherwise(0)
-    return ranked.select("path", "class_id", copies.cast("int").alias("copies")).where(F.col("copies") > 0)
+    return ranked.select(*group, "path", "class_id", copies.cast("int").alias("copies")).where(F.col("copies") > 0)
+
+
+def balanced_resample(images: DataFrame, split: str = "train", seed: int = 42) -> DataFrame:
+    """Copies per image so each of K classes gets floor(N/K) draws, the first N mod K one more.
+
+    Within a class of m images, each gets floor(q/m) copies and the q mod m
+    images first in seeded order one more; images with no copy are left out.
+    """
+    return _balanced_copies(_split(images, split).select("path", "class_id"), F.lit(seed), [])
 
 
 def assign_batches(images: DataFrame, split: str = "train", batch_size: int = 16, seed: int = 42) -> DataFrame:
     """Seeded order cut into full batches of ``batch_size``; the last partial batch is dropped."""
     s = _split(images, split).select("path").withColumn("_h", seeded_hash(seed, F.col("path")))
-    return _cut(global_position(s, "_h", "path"), batch_size).select("path", "batch", "pos")
+    positioned = rank_within(s.withColumn("_g", F.lit(0)), ["_g"], "_h", tie_col="path", rank_col="_r")
+    return _cut(positioned, ["_g"], batch_size).select("path", "batch", "pos")
+
 
+def _cut(ranked: DataFrame, group: list[str], batch_size: int) -> DataFrame:
+    """Batch number and position in batch from the 1-based rank ``_r`` within each group.
 
-def _cut(positioned: DataFrame, batch_size: int) -> DataFrame:
-    """Batch number and position in batch; rows past the last full batch are dropped."""
-    n = positioned.agg(F.count(F.lit(1))).scalar()
-    full = F.floor(n / int(batch_size)) * int(batch_size)
+    Rows past the group's last full batch are dropped. Group sizes come from a
+    small per-group count table.
+    """
+    sizes = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
+    pos = F.col("_r") - 1
+    full = F.floor(F.col("_size") / int(batch_size)) * int(batch_size)
     return (
-        positioned.where(F.col("pos") < full)
-        .withColumn("batch", F.floor(F.col("pos") / int(batch_size)).cast("long"))
-        .withColumn("pos", (F.col("pos") % int(batch_size)).cast("int"))
+        ranked.join(broadcast_if_small(sizes), group, "inner")
+        .where(pos < full)
+        .withColumn("batch", F.floor(pos / int(batch_size)).cast("long"))
+        .withColumn("pos", (pos % int(batch_size)).cast("int"))
     )
 
 
 def epoch_batches(images: DataFrame, epochs: int = 3, batch_size: int = 16, seed: int = 42, split: str = "train") -> DataFrame:
-    """Class-balanced draws of each epoch (seed + epoch), shuffled and cut into full batches."""
-    out = None
-    for e in range(int(epochs)):
-        draws = balanced_resample(images, split, seed + e).select(
-            "path", "class_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")
-        )
-        keyed = draws.withColumn("_h", seeded_hash(seed + e, F.col("path"), F.col("copy")))
-        keyed = keyed.withColumn("_key", F.concat_ws("#", "path", F.col("copy").cast("string")))
-        cut = _cut(global_position(keyed, "_h", "_key"), batch_size).select(
-            F.lit(e).alias("epoch"), "batch", "pos", "path", "class_id"
-        )
-        out = cut if out is None else out.unionByName(cut)
-    return out
+    """Class-balanced draws of each epoch (seed + epoch), shuffled and cut into full batches.
+
+    All epochs are one plan: every image is repeated once per epoch, and the
+    epoch is a grouping column of the balancing, the ranking and the cut.
+    """
+    s = _split(images, split).select("path", "class_id")
+    s = s.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(int(epochs) - 1))))
+    epoch_seed = F.lit(int(seed)) + F.col("epoch")
+    copies = _balanced_copies(s, epoch_seed, ["epoch"])
+    draws = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    keyed = draws.withColumn("_h", seeded_hash(epoch_seed, F.col("path"), F.col("copy"))).withColumn(
+        "_key", F.concat_ws("#", "path", F.col("copy").cast("string"))
+    )
+    ranked = rank_within(keyed, ["epoch"], "_h", tie_col="_key", rank_col="_r")
+    return _cut(ranked, ["epoch"], batch_size).select(
+        F.col("epoch").cast("int").alias("epoch"), "batch", "pos", "path", "class_id"
+    )

@@ -14,7 +14,7 @@ from scanprep.operators import catalog as C
 from scanprep.operators import dataset as D
 from scanprep.operators import labels as L
 from scanprep.operators import split as S
-from scanprep.session import run_dir
+from scanprep.session import materialize, run_dir
 from scanprep.sources import tables
 
 
@@ -72,7 +72,8 @@ def stratified_split(
 ) -> DataFrame:
     """Split labelled files; write one table per split (partitioned by split)."""
     S.check_ratios(train_ratio, val_ratio, test_ratio)
-    labelled = labelled_files(spark, root)
+    # Quotas, bucket counts and ranks all read the labelled files: compute them once.
+    labelled = materialize(labelled_files(spark, root), "labelled")
     split = S.stratified_split(labelled, "label", "filename", train_ratio, val_ratio, test_ratio, min_samples, seed)
     split = split.select("filename", "studyid", "label", "subdiscipline", "split")
     out = run_dir(spark, "splits")

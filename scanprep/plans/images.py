@@ -11,7 +11,7 @@ from scanprep.operators import images as I
 from scanprep.operators import layout as Lo
 from scanprep.operators import pixels as Px
 from scanprep.operators import sampling as Sa
-from scanprep.session import run_dir
+from scanprep.session import materialize, run_dir
 from scanprep.sources import tables
 
 
@@ -124,16 +124,21 @@ def sample_rows(spark: SparkSession, root: str, split: str = "train", i: int = 3
     return Sa.sample_rows(image_tree(spark, root), split, i, seed)
 
 
+def _stored_tree(spark: SparkSession, root: str) -> DataFrame:
+    # Ranked draws read the tree several times (counts, offsets, rows): write it once.
+    return materialize(image_tree(spark, root), "image-tree")
+
+
 def balanced_resample(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    return Sa.balanced_resample(image_tree(spark, root), "train", seed)
+    return Sa.balanced_resample(_stored_tree(spark, root), "train", seed)
 
 
 def assign_batches(spark: SparkSession, root: str, split: str = "train", batch_size: int = 16, seed: int = 42) -> DataFrame:
-    return Sa.assign_batches(image_tree(spark, root), split, batch_size, seed)
+    return Sa.assign_batches(_stored_tree(spark, root), split, batch_size, seed)
 
 
 def epoch_batches(spark: SparkSession, root: str, epochs: int = 3, batch_size: int = 16, seed: int = 42) -> DataFrame:
-    return Sa.epoch_batches(image_tree(spark, root), epochs, batch_size, seed)
+    return Sa.epoch_batches(_stored_tree(spark, root), epochs, batch_size, seed)
 
 
 def sampled_images(spark: SparkSession, root: str, samples: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins from
 # measured shuffle sizes (broadcast only when the measured side is small) and
@@ -67,3 +67,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", "", 1), exist_ok=True)
     return path
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the shared folder and return the table read back.
+
+    Used where a plan reads the same intermediate result several times: the
+    rows are computed once, and the lineage behind them is cut, so a lost
+    executor recomputes nothing upstream of the written table.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
