@@ -216,8 +216,8 @@ FROM split_rows s LEFT JOIN ({LABELLED_FILES_SQL}) c ON s.filename = c.filename
 WHERE c.label IS NULL OR s.disease_en <> c.label
 """
 
-DIAGNOSIS_SPLIT_DISTRIBUTION_SQL = f"""
-WITH counts AS (SELECT label, count(*) AS n_c FROM ({LABELLED_FILES_SQL}) GROUP BY label HAVING count(*) >= 30),
+_SPLIT_QUOTAS_SQL = f"""
+counts AS (SELECT label, count(*) AS n_c FROM ({LABELLED_FILES_SQL}) GROUP BY label HAVING count(*) >= 30),
 sizes AS (
   SELECT N, H, N - H AS T, S, H - S AS V FROM (
     SELECT N, H, CAST(ceil((1.0::DOUBLE - 0.15::DOUBLE / (0.15::DOUBLE + 0.15::DOUBLE)) * H) AS BIGINT) AS S
@@ -235,8 +235,24 @@ v1 AS (
 q AS (
   SELECT *, vb + CASE WHEN row_number() OVER (ORDER BY vr DESC, label) <= V - sum(vb) OVER () THEN 1 ELSE 0 END AS v_c
   FROM v1)
+"""
+
+DIAGNOSIS_SPLIT_DISTRIBUTION_SQL = f"""
+WITH {_SPLIT_QUOTAS_SQL}
 SELECT split, label, n, CASE WHEN tot > 0 THEN 100.0 * n / tot ELSE 0.0 END AS pct FROM (
   SELECT 'train' AS split, label, t_c AS n, T AS tot FROM q
   UNION ALL SELECT 'val', label, v_c, V FROM q
   UNION ALL SELECT 'test', label, n_c - t_c - v_c, S FROM q)
 """
+
+# Rows are ranked inside each label by md5('<seed>:<file name>'), seed 42.
+STRATIFIED_SPLIT_SQL = f"""
+WITH {_SPLIT_QUOTAS_SQL},
+r AS (
+  SELECT f.filename, f.studyid, f.label, f.subdiscipline, q.t_c, q.v_c,
+         row_number() OVER (PARTITION BY f.label ORDER BY md5('42:' || f.filename), f.filename) AS rk
+  FROM ({LABELLED_FILES_SQL}) f JOIN q ON f.label = q.label)
+SELECT filename, studyid, label, subdiscipline,
+       CASE WHEN rk <= t_c THEN 'train' WHEN rk <= t_c + v_c THEN 'val' ELSE 'test' END AS split
+FROM r
+"""

@@ -237,3 +237,62 @@ FROM l JOIN c USING (split, label)
 CLASS_RANGE_SQL = _TREE + """
 SELECT l.path, l.split, l.label, c.class_id FROM l JOIN c USING (split, label) WHERE c.class_id BETWEEN 0 AND 4
 """
+
+_TRAIN = _TREE + """
+, tr AS (SELECT l.path, l.label, c.class_id FROM l JOIN c USING (split, label) WHERE l.split = 'train')
+"""
+
+# Seeded draws order rows by md5('<seed>:<key>'), then by the key itself.
+SAMPLE_PER_CLASS_SQL = _TRAIN + """
+SELECT class_id, label, path FROM (
+  SELECT *, row_number() OVER (PARTITION BY class_id ORDER BY md5('42:' || path), path) AS r FROM tr)
+WHERE r <= 1
+"""
+
+SAMPLE_CLASSES_SQL = _TRAIN + """
+, chosen AS (SELECT class_id, label FROM (SELECT DISTINCT class_id, label FROM tr)
+             ORDER BY md5('42:' || label), label LIMIT 10)
+SELECT class_id, label, path FROM (
+  SELECT tr.*, row_number() OVER (PARTITION BY tr.class_id ORDER BY md5('42:' || tr.path), tr.path) AS r
+  FROM tr JOIN chosen USING (class_id, label))
+WHERE r = 1
+"""
+
+SAMPLE_ROWS_SQL = _TRAIN + """
+SELECT path, label FROM tr ORDER BY md5('42:' || path), path LIMIT 3
+"""
+
+_BALANCED = """
+, m AS (SELECT class_id, count(*) AS m FROM tr GROUP BY class_id),
+quota AS (
+  SELECT class_id, m, n // k + CASE WHEN i < n % k THEN 1 ELSE 0 END AS q FROM (
+    SELECT class_id, m, sum(m) OVER () AS n, count(*) OVER () AS k, row_number() OVER (ORDER BY class_id) - 1 AS i
+    FROM m)),
+ranked AS (
+  SELECT tr.path, tr.class_id, quota.m, quota.q,
+         row_number() OVER (PARTITION BY tr.class_id ORDER BY md5('{seed}:' || tr.path), tr.path) AS r
+  FROM tr JOIN quota USING (class_id)),
+copies AS (
+  SELECT path, class_id, CAST(q // m + CASE WHEN r <= q % m THEN 1 ELSE 0 END AS INTEGER) AS copies FROM ranked)
+"""
+
+BALANCED_RESAMPLE_SQL = _TRAIN + _BALANCED.format(seed=42) + """
+SELECT path, class_id, copies FROM copies WHERE copies > 0
+"""
+
+ASSIGN_BATCHES_SQL = _TRAIN + """
+, o AS (SELECT path, row_number() OVER (ORDER BY md5('42:' || path), path) - 1 AS p, count(*) OVER () AS n FROM tr)
+SELECT path, CAST(p // 16 AS BIGINT) AS batch, CAST(p % 16 AS INTEGER) AS pos FROM o WHERE p < (n // 16) * 16
+"""
+
+EPOCH_BATCHES_SQL = " UNION ALL ".join(
+    "(" + _TRAIN + _BALANCED.format(seed=42 + e) + f"""
+, draws AS (SELECT path, class_id, unnest(range(1, copies + 1)) AS copy FROM copies WHERE copies > 0),
+o AS (SELECT path, class_id,
+             row_number() OVER (ORDER BY md5('{42 + e}:' || path || ':' || copy), path || '#' || copy) - 1 AS p,
+             count(*) OVER () AS n
+      FROM draws)
+SELECT {e} AS epoch, CAST(p // 16 AS BIGINT) AS batch, CAST(p % 16 AS INTEGER) AS pos, path, class_id
+FROM o WHERE p < (n // 16) * 16)"""
+    for e in range(3)
+)

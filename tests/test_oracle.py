@@ -19,6 +19,13 @@ CASES = {
     "label_coverage": (dataset.label_coverage, dataset.LABEL_COVERAGE_SQL),
     "split_label_mismatch": (dataset.split_label_mismatch, dataset.SPLIT_LABEL_MISMATCH_SQL),
     "diagnosis_split_distribution": (dataset.diagnosis_split_distribution, dataset.DIAGNOSIS_SPLIT_DISTRIBUTION_SQL),
+    "stratified_split": (dataset.stratified_split, dataset.STRATIFIED_SPLIT_SQL),
+    "sample_per_class": (images.sample_per_class, images.SAMPLE_PER_CLASS_SQL),
+    "sample_classes": (images.sample_classes, images.SAMPLE_CLASSES_SQL),
+    "sample_rows": (images.sample_rows, images.SAMPLE_ROWS_SQL),
+    "balanced_resample": (images.balanced_resample, images.BALANCED_RESAMPLE_SQL),
+    "assign_batches": (images.assign_batches, images.ASSIGN_BATCHES_SQL),
+    "epoch_batches": (images.epoch_batches, images.EPOCH_BATCHES_SQL),
     "archive_summary": (reports.archive_summary, reports.ARCHIVE_SUMMARY_SQL),
     "value_counts": (reports.value_counts, reports.VALUE_COUNTS_SQL),
     "row_counts": (reports.row_counts, reports.ROW_COUNTS_SQL),
