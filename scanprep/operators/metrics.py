@@ -193,17 +193,17 @@ def class_members(scores: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(scores: DataFrame, num_classes: int = NUM_CLASSES, digits: int = 3) -> DataFrame:
+def roc_auc(scores: DataFrame, num_classes: int = NUM_CLASSES, steps_per_octave: int = 16) -> DataFrame:
     """One-vs-rest ROC AUC per class from softmax probabilities, and the macro mean.
 
     AUC is the Mann-Whitney statistic: for each positive, the negatives with a
     lower score plus half those with an equal one, over positives x negatives.
     Scores are first grouped to distinct values per class; the "negatives
-    below" running count is then computed in parallel per score bucket (the
-    leading digits of the probability) plus each bucket's offset, so one class
-    never funnels through a single task.
+    below" running count is then computed in parallel per score bucket plus
+    each bucket's offset, so one class never funnels through a single task.
+    Buckets are ``floor(steps_per_octave * log2(p))``: monotone in the score,
+    and spread over exponents, since softmax scores crowd close to 0.
     """
-    buckets = 16**digits
     s = scores.where(F.col("logits").isNotNull()).select(
         *GROUP, "target", F.posexplode(Sc.softmax("logits")).alias("class_id", "p")
     )
@@ -212,7 +212,8 @@ def roc_auc(scores: DataFrame, num_classes: int = NUM_CLASSES, digits: int = 3)
         F.sum("_pos").alias("pe"), F.sum(1 - F.col("_pos")).alias("ne")
     )
     by_value = by_value.withColumn(
-        "_b", F.least(F.floor(F.col("p") * buckets), F.lit(buckets - 1)).cast("int")
+        "_b",
+        F.when(F.col("p") > 0, F.floor(F.log2("p") * steps_per_octave)).otherwise(F.lit(-(1 << 20))).cast("int"),
     )
     keys = [*GROUP, "class_id"]
     per_bucket = by_value.groupBy(*keys, "_b").agg(F.sum("ne").alias("_nb"))
