@@ -19,6 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Rows per Arrow batch handed to Python: pixel buffers are large, so keep
+    # a batch to a few hundred images rather than the default 10,000 rows.
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
 }
 
 
