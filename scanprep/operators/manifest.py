@@ -10,21 +10,25 @@ from scanprep.functions.paths import EXPORT_FOLDER, basename, export_path, strip
 HEADER_COLUMNS = ["modality", "sop_class_uid", "laterality", "patient_name", "has_pixel_array", "ndim", "page"]
 
 
-def manifest_upsert(manifest: DataFrame) -> DataFrame:
-    """One current row per file name from all manifest rows of all runs.
+def _header_order() -> F.Column:
+    """Ordering key of a row's header: latest ``written_at`` first, then manifest file name.
 
-    Header values come from the latest row that has a modality (ties by
-    manifest file name), so a rerun's empty rows never erase metadata.
-    ``min_by`` skips rows whose ordering key is NULL, which is how rows
-    without a modality are left out; the aggregate combines map-side.
+    NULL for rows without a modality, which ``min_by`` skips: a rerun's empty
+    rows never replace metadata.
     """
-    order = F.when(
+    return F.when(
         F.col("modality").isNotNull(),
         F.struct((-F.unix_micros("written_at")).alias("t"), F.col("manifest_file").alias("f")),
     )
+
+
+def consolidate_manifest(manifest: DataFrame) -> DataFrame:
+    """One row per file name from raw manifest rows, keeping the header's ordering key ``_order``."""
+    order = _header_order()
     return manifest.groupBy("filename").agg(
         F.bool_or(F.col("manifest_file") == "meta.csv").alias("exported"),
         F.min_by(F.struct(*HEADER_COLUMNS), order).alias("h"),
+        F.min(order).alias("_order"),
         F.min("written_at").alias("first_written"),
         F.max("written_at").alias("last_written"),
         F.count(F.lit(1)).alias("rows"),
@@ -35,26 +39,43 @@ def manifest_upsert(manifest: DataFrame) -> DataFrame:
         "first_written",
         "last_written",
         "rows",
+        "_order",
     )
 
 
-def merge_manifest(stored: DataFrame | None, updates: DataFrame) -> DataFrame:
-    """Merge consolidated rows into a stored consolidated table by file name.
+def manifest_upsert(manifest: DataFrame) -> DataFrame:
+    """One current row per file name from all manifest rows of all runs.
 
-    Both sides have the ``manifest_upsert`` columns; a file's header values
-    come from the side with the later ``last_written`` that has a modality.
+    Header values come from the latest row that has a modality (ties by
+    manifest file name), so a rerun's empty rows never erase metadata. The
+    aggregate combines map-side.
     """
-    if stored is None:
-        return updates
-    both = stored.unionByName(updates)
-    order = F.when(F.col("modality").isNotNull(), -F.unix_micros("last_written"))
-    return both.groupBy("filename").agg(
+    return consolidate_manifest(manifest).drop("_order")
+
+
+def reduce_manifest(rows: DataFrame) -> DataFrame:
+    """Consolidated rows of several batches (a stored table plus new rows) -> one per file name.
+
+    The header with the smallest ``_order`` wins, exactly as if all raw rows
+    had been consolidated together; ``rows`` adds up, so each batch of raw
+    manifest rows is merged once.
+    """
+    return rows.groupBy("filename").agg(
         F.bool_or("exported").alias("exported"),
-        F.min_by(F.struct(*HEADER_COLUMNS), order).alias("h"),
+        F.min_by(F.struct(*HEADER_COLUMNS), F.col("_order")).alias("h"),
+        F.min("_order").alias("_order"),
         F.min("first_written").alias("first_written"),
         F.max("last_written").alias("last_written"),
         F.sum("rows").alias("rows"),
-    ).select("filename", "exported", *[F.col(f"h.{c}").alias(c) for c in HEADER_COLUMNS], "first_written", "last_written", "rows")
+    ).select(
+        "filename",
+        "exported",
+        *[F.col(f"h.{c}").alias(c) for c in HEADER_COLUMNS],
+        "first_written",
+        "last_written",
+        "rows",
+        "_order",
+    )
 
 
 def export_tally(manifest: DataFrame) -> DataFrame:

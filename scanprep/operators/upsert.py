@@ -4,9 +4,9 @@ The table is partitioned by ``_bucket = pmod(xxhash64(key), buckets)``. An
 upsert reads only the buckets its updates hash to, merges old and new rows with
 a caller's reduction, stages the result as a written table (which also
 separates the read from the write) and then overwrites just those bucket
-folders (dynamic partition overwrite). The reduction must be idempotent
-(merging the same updates twice gives the same rows), so a retried micro-batch
-is harmless.
+folders (dynamic partition overwrite). Streams use reductions that are
+idempotent (merging the same updates twice gives the same rows), so a
+replayed micro-batch is harmless.
 """
 
 from __future__ import annotations

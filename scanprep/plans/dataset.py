@@ -8,6 +8,8 @@ read back, which also cuts the lineage for anything built on it.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from scanprep.operators import catalog as C
@@ -17,6 +19,8 @@ from scanprep.operators import split as S
 from scanprep.session import materialize, run_dir
 from scanprep.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def parsed_labels(spark: SparkSession, root: str) -> DataFrame:
     return L.parse_label_sheet(tables.label_sheet(spark, root))
@@ -27,15 +31,17 @@ def labelled_files(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_archive(spark: SparkSession, root: str) -> DataFrame:
-    """Catalog every DICOM object, write it partitioned by route, return it.
+    """Catalog every DICOM object, write it partitioned by route, report counts, return it.
 
     The route folders ('route=op', 'route=opt_volume', 'route=opt_other') are
-    the per-route tables; the row count per route is a metadata-only read.
+    the per-route tables; objects with no route sit in the NULL partition.
     """
     cat = C.catalog(tables.scan_objects(spark, root))
     out = run_dir(spark, "catalog")
     C.write_catalog(cat, out)
     stored = spark.read.schema(cat.schema).parquet(out)
+    counts = {r["route"]: r["n"] for r in C.route_counts(stored).collect()}  # one row per route
+    log.info("catalog written to %s; rows per route: %s", out, counts)
     return stored.select(*C.CATALOG_COLUMNS)
 
 

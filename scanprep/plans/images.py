@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from scanprep.operators import sampling as Sa
 from scanprep.session import materialize, run_dir
 from scanprep.sources import tables
 
+log = logging.getLogger(__name__)
+
 
 def probe_pixels(spark: SparkSession, root: str) -> DataFrame:
     return Px.probe_pixels(tables.scan_objects(spark, root))
@@ -86,16 +90,25 @@ def to_tensor(spark: SparkSession, root: str) -> DataFrame:
 
 
 def organize_images(spark: SparkSession, root: str) -> DataFrame:
-    """Plan the split/label tree and report missing sources.
+    """Plan the split/label tree and warn about missing sources (the job goes on).
 
     Copying needs the exported files themselves; ``organize_and_copy`` runs
     the copy when a source folder is given.
     """
-    return Lo.organize_plan(tables.split_rows(spark, root), tables.image_listing(spark, root))
+    plan = materialize(Lo.organize_plan(tables.split_rows(spark, root), tables.image_listing(spark, root)), "organize")
+    _warn_missing(plan)
+    return plan
+
+
+def _warn_missing(plan: DataFrame) -> None:
+    missing = plan.where(F.col("status") == "missing").count()
+    if missing:
+        log.warning("%d split rows have no exported source image; they are reported as 'missing'", missing)
 
 
 def organize_and_copy(spark: SparkSession, root: str, src_root: str, dst_root: str) -> DataFrame:
-    plan = Lo.organize_plan(tables.split_rows(spark, root), tables.image_listing(spark, root))
+    plan = materialize(Lo.organize_plan(tables.split_rows(spark, root), tables.image_listing(spark, root)), "organize")
+    _warn_missing(plan)
     Lo.copy_images(plan, src_root, dst_root).count()
     return plan
 

@@ -12,6 +12,7 @@ from scanprep.operators import catalog as C
 from scanprep.operators import labels as L
 from scanprep.operators import manifest as M
 from scanprep.operators import training_log as TL
+from scanprep.operators import upsert as U
 from scanprep.plans.dataset import PARSED_LABELS_SQL
 from scanprep.session import run_dir
 from scanprep.sources import tables
@@ -111,12 +112,15 @@ def export_tally(spark: SparkSession, root: str) -> DataFrame:
 
 
 def manifest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Consolidate all manifest rows and merge them into a stored manifest table by file name."""
-    current = M.manifest_upsert(tables.export_manifest(spark, root))
-    out = run_dir(spark, "manifest")
-    merged = M.merge_manifest(None, current)
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.schema(merged.schema).parquet(out)
+    """Consolidate all manifest rows and merge them into a stored manifest table by file name.
+
+    The stored table is bucketed by file name; the merge rewrites only the
+    buckets the new rows touch.
+    """
+    current = M.consolidate_manifest(tables.export_manifest(spark, root))
+    base = run_dir(spark, "manifest")
+    U.upsert(spark, f"{base}/table", current, "filename", M.reduce_manifest, f"{base}/staging")
+    return U.read_table(spark, f"{base}/table").drop("_order")
 
 
 def output_reconcile(spark: SparkSession, root: str) -> DataFrame:
