@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanprep.functions.paths import split_name
+from scanprep.operators.ranking import broadcast_if_small
 from scanprep.sources.tables import SPLIT_ROWS
 
 STANDARD_SPLITS = ("train", "val", "test")
@@ -66,7 +67,7 @@ def caption(n: str = "n", pct: str = "pct") -> F.Column:
 def split_balance_report(split_rows: DataFrame, aliases: DataFrame) -> DataFrame:
     """Count, share, short name, caption and train-count rank per (split, label)."""
     grid = _with_shares(split_label_counts(with_split(split_rows), "split", "disease_en").withColumnRenamed("disease_en", "label"))
-    short = F.broadcast(aliases.select("label", "short_label"))  # fixed 21-row lookup
+    short = broadcast_if_small(aliases.select("label", "short_label"))
     rep = grid.join(short, "label", "left").withColumn("short_label", F.coalesce("short_label", "label"))
     has_train = F.max(F.when(F.col("split") == "train", 1).otherwise(0)).over(Window.partitionBy())
     train_n = F.max(F.when(F.col("split") == "train", F.col("n"))).over(Window.partitionBy("label"))

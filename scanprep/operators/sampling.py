@@ -46,6 +46,7 @@ def sample_classes(images: DataFrame, split: str = "train", max_classes: int = 1
     classes = s.select("class_id", "label").distinct()
     chosen = classes.orderBy(seeded_hash(seed, F.col("label")), "label").limit(int(max_classes))
     picks = (
+        # At most max_classes rows.
         s.join(F.broadcast(chosen.select("class_id")), "class_id", "left_semi")
         .withColumn("_h", seeded_hash(seed, F.col("path")))
         .groupBy("class_id", "label")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanprep.functions.paths import split_name
+from scanprep.operators.ranking import broadcast_if_small
 from scanprep.sources.tables import SCAN_OBJECTS, SPLIT_ROWS, WORK_LIST
 
 
@@ -183,7 +184,7 @@ def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
     # One row per file block.
     before = Window.orderBy("_f", "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_f", "_b", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return df.join(F.broadcast(offsets), ["_f", "_b"]).select(
+    return df.join(broadcast_if_small(offsets), ["_f", "_b"]).select(
         (F.col("_off") + F.col("_m") - F.col("_m0")).alias("line_no"), "line"
     )
 
