@@ -31,15 +31,22 @@ def expected_bytes() -> Column:
     )
 
 
-def has_pixels() -> Column:
-    return F.col("pixel_data").isNotNull()
+def pixel_length() -> Column:
+    """Byte length of ``pixel_data`` (NULL when absent)."""
+    return F.octet_length(F.col("pixel_data")).cast("long")
 
 
-def is_decodable() -> Column:
+def has_pixels(length: Column | None = None) -> Column:
+    """Pixel data present; ``length`` may stand in for the bytes once they are projected away."""
+    return (length if length is not None else F.col("pixel_data")).isNotNull()
+
+
+def is_decodable(length: Column | None = None) -> Column:
     """Raw little-endian samples whose length matches the header (False when absent)."""
+    n = length if length is not None else pixel_length()
     syntax_ok = F.coalesce(F.col("transfer_syntax_uid") != F.lit(JPEG_BASELINE_SYNTAX), F.lit(True))
-    length_ok = F.coalesce(F.octet_length(F.col("pixel_data")).cast("long") == expected_bytes(), F.lit(False))
-    return has_pixels() & syntax_ok & length_ok
+    length_ok = F.coalesce(n == expected_bytes(), F.lit(False))
+    return n.isNotNull() & syntax_ok & length_ok
 
 
 def shape() -> Column:
@@ -60,9 +67,13 @@ def rank() -> Column:
     ).cast("int")
 
 
-def probe_ndim() -> Column:
+def probe_ndim(length: Column | None = None) -> Column:
     """NULL without pixels, -1 when undecodable, else the rank."""
-    return F.when(~has_pixels(), F.lit(None).cast("int")).when(~is_decodable(), F.lit(-1)).otherwise(rank())
+    return (
+        F.when(~has_pixels(length), F.lit(None).cast("int"))
+        .when(~is_decodable(length), F.lit(-1))
+        .otherwise(rank())
+    )
 
 
 def middle_frame() -> Column:

@@ -36,11 +36,25 @@ def _sample_range(data: pd.Series, bits: pd.Series, signed: pd.Series) -> pd.Dat
 
 @pandas_udf(T.BinaryType())
 def grey_middle_frame(
-    data: pd.Series, frames: pd.Series, rows: pd.Series, cols: pd.Series, bits: pd.Series, signed: pd.Series
+    ok: pd.Series,
+    data: pd.Series,
+    frames: pd.Series,
+    rows: pd.Series,
+    cols: pd.Series,
+    bits: pd.Series,
+    signed: pd.Series,
 ) -> pd.Series:
-    """Normalised grey bytes (rows*cols) of the middle frame of a one-sample image."""
+    """Normalised grey bytes (rows*cols) of the middle frame of a one-sample image.
+
+    Rows whose ``ok`` flag is false (not exportable by their header) give NULL
+    without touching their bytes; Spark hands a Python UDF every row of a
+    batch, whatever condition surrounds it.
+    """
     out = []
-    for buf, f, r, c, b, s in zip(data, frames, rows, cols, bits, signed):
+    for flag, buf, f, r, c, b, s in zip(ok, data, frames, rows, cols, bits, signed):
+        if not flag:
+            out.append(None)
+            continue
         frame = imaging.frame_samples(buf, int(f) // 2, int(r), int(c), 1, int(b), bool(s == 1))[:, :, 0]
         out.append(imaging.normalize_to_bytes(frame).tobytes())
     return pd.Series(out, dtype=object)

@@ -78,8 +78,9 @@ def test_lookup_filter_reaches_the_scan(spark, root):
 def test_export_shuffles_no_pixel_bytes(spark, root):
     objects = tables.scan_objects(spark, root)
     done = tables.image_listing(spark, root).select("path").withColumnRenamed("path", "output_path")
-    text = formatted(E.export_middle_frames(objects, done))
-    # Every exchange's input list must be free of the raw pixel column.
+    text = formatted(E.export_middle_frames(E.decoded_stage(objects), done))
+    # The pixel column is read by one scan, and no exchange carries it.
+    assert len(re.findall(r"ReadSchema: struct<[^>]*pixel_data", text)) == 1
     for block in re.split(r"\n\(\d+\) ", text):
         if block.startswith("Exchange") or block.startswith("BroadcastExchange"):
             inputs = re.search(r"Input \[\d+\]: \[([^\]]*)\]", block)
