@@ -103,18 +103,19 @@ def balanced_resample(images: DataFrame, split: str = "train", seed: int = 42) -
 
 def assign_batches(images: DataFrame, split: str = "train", batch_size: int = 16, seed: int = 42) -> DataFrame:
     """Seeded order cut into full batches of ``batch_size``; the last partial batch is dropped."""
-    s = _split(images, split).select("path").withColumn("_h", seeded_hash(seed, F.col("path")))
-    positioned = rank_within(s.withColumn("_g", F.lit(0)), ["_g"], "_h", tie_col="path", rank_col="_r")
-    return _cut(positioned, ["_g"], batch_size).select("path", "batch", "pos")
+    s = _split(images, split).select("path").withColumn("_g", F.lit(0))
+    sizes = s.groupBy("_g").agg(F.count(F.lit(1)).alias("_size"))
+    keyed = s.withColumn("_h", seeded_hash(seed, F.col("path")))
+    positioned = rank_within(keyed, ["_g"], "_h", tie_col="path", rank_col="_r")
+    return _cut(positioned, sizes, ["_g"], batch_size).select("path", "batch", "pos")
 
 
-def _cut(ranked: DataFrame, group: list[str], batch_size: int) -> DataFrame:
+def _cut(ranked: DataFrame, sizes: DataFrame, group: list[str], batch_size: int) -> DataFrame:
     """Batch number and position in batch from the 1-based rank ``_r`` within each group.
 
-    Rows past the group's last full batch are dropped. Group sizes come from a
-    small per-group count table.
+    Rows past the group's last full batch are dropped. ``sizes`` holds each
+    group's row count (``_size``), one row per group, known before ranking.
     """
-    sizes = ranked.groupBy(*group).agg(F.count(F.lit(1)).alias("_size"))
     pos = F.col("_r") - 1
     full = F.floor(F.col("_size") / int(batch_size)) * int(batch_size)
     return (
@@ -140,6 +141,8 @@ def epoch_batches(images: DataFrame, epochs: int = 3, batch_size: int = 16, seed
         "_key", F.concat_ws("#", "path", F.col("copy").cast("string"))
     )
     ranked = rank_within(keyed, ["epoch"], "_h", tie_col="_key", rank_col="_r")
-    return _cut(ranked, ["epoch"], batch_size).select(
+    # Quotas add up to the split's image count, so every epoch has that many draws.
+    sizes = s.groupBy("epoch").agg(F.count(F.lit(1)).alias("_size"))
+    return _cut(ranked, sizes, ["epoch"], batch_size).select(
         F.col("epoch").cast("int").alias("epoch"), "batch", "pos", "path", "class_id"
     )
