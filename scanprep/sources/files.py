@@ -10,16 +10,24 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from scanprep.functions.paths import split_name
 from scanprep.operators.ranking import broadcast_if_small
 from scanprep.sources.tables import SCAN_OBJECTS, SPLIT_ROWS, WORK_LIST
 
 
+def _relative(path: F.Column, uri: str) -> F.Column:
+    """A listed path relative to ``uri`` (scheme and leading folders removed)."""
+    base = uri.rstrip("/") + "/"
+    return F.regexp_replace(path, r"^.*?" + _escape(base.split("://")[-1].lstrip("/")), "")
+
+
 def list_objects(spark: SparkSession, uri: str, recursive: bool = True, glob: str | None = None) -> DataFrame:
     """Objects under ``uri``: ``object_key`` (relative to ``uri``), ``size_bytes``, ``last_modified``.
 
@@ -31,10 +39,8 @@ def list_objects(spark: SparkSession, uri: str, recursive: bool = True, glob: st
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     df = reader.load(uri)
-    base = uri.rstrip("/") + "/"
-    key = F.regexp_replace(F.col("path"), r"^.*?" + _escape(base.split("://")[-1].lstrip("/")), "")
     return df.select(
-        key.alias("object_key"),
+        _relative(F.col("path"), uri).alias("object_key"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("last_modified"),
     )
@@ -194,3 +200,39 @@ def list_image_tree(spark: SparkSession, uri: str) -> DataFrame:
     return list_objects(spark, uri, recursive=True).select(
         F.col("object_key").alias("path"), "size_bytes", "last_modified"
     )
+
+
+@pandas_udf(T.BinaryType())
+def _bgr_to_rgb(data: pd.Series, channels: pd.Series) -> pd.Series:
+    out = []
+    for buf, c in zip(data, channels):
+        px = np.frombuffer(buf, dtype=np.uint8).reshape(-1, int(c))
+        if c == 1:
+            rgb = np.repeat(px, 3, axis=1)
+        else:
+            rgb = px[:, [2, 1, 0]]
+        out.append(np.ascontiguousarray(rgb).tobytes())
+    return pd.Series(out, dtype=object)
+
+
+def read_images(spark: SparkSession, uri: str, glob: str = "*.jpg") -> DataFrame:
+    """Decoded images under ``uri``: ``path`` (relative), ``pixel_rows``, ``pixel_columns``, RGB ``image``.
+
+    Uses Spark's image source, which decodes on the executors and gives BGR
+    bytes with a URL-encoded origin; both are turned into this package's
+    conventions (row-major RGB, plain relative path). Undecodable files are
+    dropped.
+    """
+    df = (
+        spark.read.format("image")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", glob)
+        .option("dropInvalid", "true")
+        .load(uri)
+    )
+    return df.select(
+        _relative(F.url_decode(F.col("image.origin")), uri).alias("path"),
+        F.col("image.height").alias("pixel_rows"),
+        F.col("image.width").alias("pixel_columns"),
+        _bgr_to_rgb(F.col("image.data"), F.col("image.nChannels")).alias("image"),
+    )

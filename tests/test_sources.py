@@ -80,3 +80,20 @@ def test_image_tree_from_copied_files(spark, data_dir, tmp_path):
     assert {r.path for r in tree} == want
     missing = plan.where(F.col("status") == "missing").count()
     assert missing == plan.count() - len(plan.where(F.col("status") == "copied").collect())
+
+
+def test_tree_images_decode_back_to_the_exported_pixels(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    export = str(tmp_path / "export")
+    manifest = images.run_export(spark, tables.scan_objects(spark, root), tables.image_listing(spark, root), export)
+    plan = Lo.organize_plan(tables.split_rows(spark, root), files.list_image_tree(spark, export))
+    tree_root = str(tmp_path / "organised")
+    Lo.copy_images(plan, export, tree_root).collect()
+    decoded = files.read_images(spark, tree_root)
+    tree = I.read_image_tree(files.list_image_tree(spark, tree_root)).join(decoded, "path")
+    saved = {r.filename: bytes(r.image) for r in manifest.where(F.col("status") == "saved").collect()}
+    rows = tree.collect()
+    assert rows and {r.path for r in rows} == {r.target_path for r in plan.where(F.col("status") == "copied").collect()}
+    for r in rows:
+        assert bytes(r.image) == saved[r.filename]
+        assert len(r.image) == r.pixel_rows * r.pixel_columns * 3
