@@ -50,3 +50,23 @@ def with_class_ids(images: DataFrame) -> DataFrame:
 def class_range(images: DataFrame, start: int = 0, end: int = 4) -> DataFrame:
     """Images whose class id lies in [start, end], both ends included."""
     return images.where(F.col("class_id").between(int(start), int(end))).select("path", "split", "label", "class_id")
+
+
+def class_id_drift(images: DataFrame, aliases: DataFrame) -> DataFrame:
+    """Per (split, label) of the tree: its folder-order class id against the model's class id.
+
+    Tree class ids number the labels present in one split, so a split that
+    lacks a class shifts the ids after it. ``status`` is 'match', 'shifted'
+    (both known, different) or 'unknown' (the model has no id for the label).
+    """
+    ids = images.select("split", "label", "class_id").distinct()
+    model = aliases.select("label", F.col("class_id").alias("model_class_id"))
+    j = ids.join(broadcast_if_small(model), "label", "left")
+    status = (
+        F.when(F.col("model_class_id").isNull(), F.lit("unknown"))
+        .when(F.col("model_class_id") == F.col("class_id"), F.lit("match"))
+        .otherwise(F.lit("shifted"))
+    )
+    return j.select(
+        "split", "label", F.col("class_id").alias("tree_class_id"), "model_class_id", status.alias("status")
+    )

@@ -310,3 +310,16 @@ SELECT {e} AS epoch, CAST(p // 16 AS BIGINT) AS batch, CAST(p % 16 AS INTEGER) A
 FROM o WHERE p < (n // 16) * 16)"""
     for e in range(3)
 )
+
+
+def class_id_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Tree class ids per split against the model's class ids, to catch shifted labels."""
+    return I.class_id_drift(image_tree(spark, root), tables.label_aliases(spark, root))
+
+
+CLASS_ID_DRIFT_SQL = _TREE + """
+SELECT c.split, c.label, c.class_id AS tree_class_id, a.class_id AS model_class_id,
+       CASE WHEN a.class_id IS NULL THEN 'unknown' WHEN a.class_id = c.class_id THEN 'match' ELSE 'shifted' END
+         AS status
+FROM c LEFT JOIN label_aliases a ON a.label = c.label
+"""

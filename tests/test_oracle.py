@@ -69,6 +69,7 @@ CASES = {
     "organize_images": (images.organize_images, images.ORGANIZE_IMAGES_SQL),
     "read_image_tree": (images.read_image_tree, images.READ_IMAGE_TREE_SQL),
     "class_range": (images.class_range, images.CLASS_RANGE_SQL),
+    "class_id_drift": (images.class_id_drift, images.CLASS_ID_DRIFT_SQL),
     "streaming_catalog": (streaming.streaming_catalog, dataset.CATALOG_ARCHIVE_SQL),
     "streaming_labelled_files": (streaming.streaming_labelled_files, dataset.LABELLED_FILES_SQL),
     "streaming_modality_counts": (streaming.streaming_modality_counts, streaming.STREAMING_MODALITY_COUNTS_SQL),
