@@ -48,14 +48,19 @@ def upsert(
         return
     try:
         current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
-        both = current.unionByName(upd)
     except Exception:  # first upsert: no table yet
-        both = upd
-    merged = merge(both.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets))
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
+        current = None
+    if current is None:
+        merged = merge(upd.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets))
+    else:
+        merged = merge(current.unionByName(upd).drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets))
+        # The table is read by this merge, so stage the result before overwriting it.
+        merged.write.mode("overwrite").parquet(staging)
+        merged = spark.read.parquet(staging)
+    # One writer per bucket: each touched bucket folder gets one file, not one per task.
     (
-        staged.write.mode("overwrite")
+        merged.repartition(BUCKET)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
         .parquet(path)

@@ -42,7 +42,6 @@ def streaming_labelled_files(spark: SparkSession, root: str) -> DataFrame:
         labels,
         f"{base}/labelled",
         f"{base}/checkpoint",
-        f"{base}/staging",
     )
     return S.read_labelled_files(spark, f"{base}/labelled")
 

@@ -9,8 +9,11 @@ idempotent per micro-batch, which makes the end-to-end result exactly-once:
   that was already committed;
 * modality counts live in the streaming aggregation's checkpointed state;
   each batch's updated totals are upserted by modality;
-* labelled files are upserted by file name with a "smallest (line, key) wins"
-  merge, so the order in which objects arrive does not matter;
+* labelled files go to a merge-on-read table: each micro-batch writes its
+  pairs (one per file name) into a folder named after the batch id, and
+  readers keep, per file name, the pair with the smallest (line, key); the
+  order in which objects arrive does not matter and a batch's write costs
+  only its own rows;
 * the export writes images, then the batch's manifest rows into a folder named
   after the batch id, which a replayed batch simply rewrites.
 
@@ -119,14 +122,16 @@ def labelled_files_stream(
     labels: DataFrame,
     table: str,
     checkpoint: str,
-    staging: str,
     wait: bool = True,
 ) -> StreamingQuery:
-    """Attach each arriving tomography file's earliest diagnosis; upsert one row per file name.
-
-    ``labels`` is the parsed diagnosis sheet (a static table). A file name's
-    row is replaced only by a pair with a smaller (label_ord, object_key), so
-    the table equals the batch result whatever order objects arrive in.
+    """Attach each arriving tomography file's earliest diagnosis; one current row per file name.
+
+    ``labels`` is the parsed diagnosis sheet (a static table). Each batch's
+    best pair per file name is written under ``batch_id=<id>`` (a replayed
+    batch rewrites its own folder); ``read_labelled_files`` reduces all
+    batches to the pair with the smallest (label_ord, object_key), so the
+    table equals the batch result whatever order objects arrive in.
+    ``compact_labelled_files`` folds the batches into one reduced table.
     """
     first = D.earliest_label(labels)
     files = D.volume_files(stream).where(F.col("patient_id").isNotNull())
@@ -143,7 +148,7 @@ def labelled_files_stream(
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        U.upsert(spark, table, batch, "filename", _earliest_pair, f"{staging}/{batch_id}")
+        _earliest_pair(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     q = (
         pairs.writeStream.outputMode("append")
@@ -156,7 +161,14 @@ def labelled_files_stream(
 
 
 def read_labelled_files(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select(*D.LABELLED_COLUMNS)
+    """The current labelled row of every file name: the smallest pair over all batches."""
+    return _earliest_pair(spark.read.parquet(table).drop("batch_id")).select(*D.LABELLED_COLUMNS)
+
+
+def compact_labelled_files(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """Write the reduced labelled table to ``out`` (one row per file name) and return it."""
+    read_labelled_files(spark, table).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
 
 
 def export_stream(

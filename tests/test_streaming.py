@@ -63,13 +63,15 @@ def test_labelled_stream_equals_batch_whatever_the_arrival_order(spark, data_dir
     landing, land = listing_parts
     root = os.path.join(data_dir, "sf0.01")
     labels = L.parse_label_sheet(tables.label_sheet(spark, root))
-    table, ck, stage = str(tmp_path / "lab"), str(tmp_path / "ck"), str(tmp_path / "stage")
+    table, ck = str(tmp_path / "lab"), str(tmp_path / "ck")
     land([0, 1])
-    S.labelled_files_stream(spark, S.archive_stream(spark, landing, max_files_per_trigger=1), labels, table, ck, stage)
+    S.labelled_files_stream(spark, S.archive_stream(spark, landing, max_files_per_trigger=1), labels, table, ck)
     land([2, 3])
-    S.labelled_files_stream(spark, S.archive_stream(spark, landing, max_files_per_trigger=1), labels, table, ck, stage)
-    got = rows_of_spark(S.read_labelled_files(spark, table))
-    assert got == rows_of_spark(dataset.labelled_files(spark, root))
+    S.labelled_files_stream(spark, S.archive_stream(spark, landing, max_files_per_trigger=1), labels, table, ck)
+    want = rows_of_spark(dataset.labelled_files(spark, root))
+    assert rows_of_spark(S.read_labelled_files(spark, table)) == want
+    compacted = S.compact_labelled_files(spark, table, str(tmp_path / "compacted"))
+    assert rows_of_spark(compacted) == want
 
 
 def test_export_stream_one_row_per_object_and_one_saved_per_name(spark, data_dir, listing_parts, tmp_path):
