@@ -42,17 +42,18 @@ def upsert(
 ) -> None:
     """Merge ``updates`` into the table at ``path``; ``merge`` reduces rows to one per key."""
     upd = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    # At most ``buckets`` small integers.
-    touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
     try:
-        current = spark.read.parquet(path).where(F.col(BUCKET).isin(touched))
+        stored = spark.read.parquet(path)
     except Exception:  # first upsert: no table yet
-        current = None
-    if current is None:
+        stored = None
+    if stored is None:
         merged = merge(upd.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets))
     else:
+        # At most ``buckets`` small integers.
+        touched = [r[0] for r in upd.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        current = stored.where(F.col(BUCKET).isin(touched))
         merged = merge(current.unionByName(upd).drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets))
         # The table is read by this merge, so stage the result before overwriting it.
         merged.write.mode("overwrite").parquet(staging)
