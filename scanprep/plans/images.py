@@ -49,7 +49,8 @@ def run_export(spark: SparkSession, objects: DataFrame, listing: DataFrame, out_
     done = _done_paths(listing)
     if earlier is not None:
         done = done.unionByName(earlier.where(F.col("status") == "saved").select("output_path"))
-    staged = E.export_middle_frames(E.decoded_stage(objects), done)
+    decoded = materialize(E.decoded_stage(objects), "export-decoded")
+    staged = E.export_middle_frames(decoded, done)
     if earlier is not None:
         staged = staged.join(earlier.select("object_key"), "object_key", "left_anti")
     stage_dir = run_dir(spark, "export-stage")
@@ -74,7 +75,7 @@ def export_middle_frames(spark: SparkSession, root: str) -> DataFrame:
 
 def export_status_counts(spark: SparkSession, root: str) -> DataFrame:
     """Export outcomes by status and reason (planned from metadata; no image is decoded)."""
-    stage = E.header_stage(tables.scan_objects(spark, root))
+    stage = materialize(E.header_stage(tables.scan_objects(spark, root)), "export-headers")
     plan = E.export_plan(stage, _done_paths(tables.image_listing(spark, root)))
     return plan.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n"))
 
@@ -82,7 +83,8 @@ def export_status_counts(spark: SparkSession, root: str) -> DataFrame:
 def saved_images(spark: SparkSession, root: str) -> DataFrame:
     """Saved export rows with their RGB image and frame size, built without writing files."""
     objects = tables.scan_objects(spark, root)
-    m = E.export_middle_frames(E.decoded_stage(objects), _done_paths(tables.image_listing(spark, root)))
+    decoded = materialize(E.decoded_stage(objects), "export-decoded")
+    m = E.export_middle_frames(decoded, _done_paths(tables.image_listing(spark, root)))
     return m.where(F.col("status") == "saved")
 
 

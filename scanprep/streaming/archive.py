@@ -199,7 +199,9 @@ def export_stream(
         if earlier is not None:
             done = done.unionByName(earlier.where(F.col("status") == "saved").select("output_path"))
             batch = batch.join(earlier.select("object_key"), "object_key", "left_anti")
-        rows = E.export_middle_frames(E.decoded_stage(batch), done)
+        decoded_dir = f"{out_root}/decoded/batch_id={batch_id}"
+        E.decoded_stage(batch).write.mode("overwrite").parquet(decoded_dir)
+        rows = E.export_middle_frames(spark.read.parquet(decoded_dir), done)
         stage = f"{out_root}/stage/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
