@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanprep.functions.paths import split_name
+from scanprep.operators.joins import skew_safe_join
 from scanprep.operators.ranking import broadcast_if_small
 from scanprep.sources.tables import SPLIT_ROWS
 
@@ -119,7 +120,7 @@ def split_row_counts(split_rows: DataFrame) -> DataFrame:
 def duplicate_file_rows(split_rows: DataFrame) -> DataFrame:
     """Every split row whose file name occurs in more than one row, with that count."""
     counts = split_rows.groupBy("filename").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-    return split_rows.join(counts, "filename", "inner").select(*SPLIT_ROWS.fieldNames(), "n")
+    return skew_safe_join(split_rows, counts, ["filename"], "inner").select(*SPLIT_ROWS.fieldNames(), "n")
 
 
 def patient_split_leakage(split_rows: DataFrame) -> DataFrame:

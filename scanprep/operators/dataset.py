@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from scanprep.functions import patients as P
 from scanprep.operators.catalog import dicom_objects
+from scanprep.operators.joins import skew_safe_join
 
 LABELLED_COLUMNS = [
     "filename",
@@ -53,20 +54,21 @@ def earliest_label(labels: DataFrame) -> DataFrame:
     )
 
 
-def build_labelled_dataset(objects: DataFrame, labels: DataFrame) -> DataFrame:
+def build_labelled_dataset(objects: DataFrame, labels: DataFrame, join_options: dict | None = None) -> DataFrame:
     """One row per labelled file name: earliest diagnosis, then smallest object key.
 
     NULL ids match nothing (SQL join semantics). Files without a label are absent.
+    ``join_options`` tune the skew-safe join of files to labels.
     """
     files = volume_files(objects).where(F.col("patient_id").isNotNull())
-    first = earliest_label(labels)
-    pairs = files.join(first, files["patient_id"] == first["studyid"], "inner")
+    first = earliest_label(labels).withColumnRenamed("studyid", "patient_id")
+    pairs = skew_safe_join(files, first, ["patient_id"], "inner", salt_cols=["object_key"], **(join_options or {}))
     best = pairs.groupBy("filename").agg(
         F.min(
             F.struct(
                 F.col("first.label_ord").alias("label_ord"),
                 F.col("object_key"),
-                F.col("studyid"),
+                F.col("patient_id").alias("studyid"),
                 F.col("first.label").alias("label"),
                 F.col("first.subdiscipline").alias("subdiscipline"),
                 F.col("sop_class_uid"),
@@ -103,8 +105,9 @@ def join_coverage(objects: DataFrame, labels: DataFrame) -> DataFrame:
     joined = per_patient_files.join(
         per_patient_labels, per_patient_files["patient_id"] == per_patient_labels["studyid"], "inner"
     ).agg(F.coalesce(F.sum(F.col("nf") * F.col("nl")), F.lit(0)))
-    labelled = files.join(
-        per_patient_labels.select("studyid"), files["patient_id"] == F.col("studyid"), "left_semi"
+    labelled = skew_safe_join(
+        files, per_patient_labels.select(F.col("studyid").alias("patient_id")), ["patient_id"], "left_semi",
+        salt_cols=["object_key"],
     ).agg(F.count_distinct("filename"))
     # Four independent one-row aggregates, each a scalar subquery.
     return files.sparkSession.range(1).select(
@@ -147,7 +150,7 @@ def label_coverage(objects: DataFrame, labels: DataFrame) -> DataFrame:
 def split_label_mismatch(split_rows: DataFrame, labelled: DataFrame) -> DataFrame:
     """Stored split rows whose file is now unlabelled or carries another label."""
     cur = labelled.select("filename", F.col("label").alias("current_label"))
-    j = split_rows.join(cur, "filename", "left")
+    j = skew_safe_join(split_rows, cur, ["filename"], "left")
     status = F.when(F.col("current_label").isNull(), F.lit("unlabelled")).when(
         F.col("disease_en") != F.col("current_label"), F.lit("changed")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanprep.functions.paths import EXPORT_FOLDER, basename, export_path, strip_image_suffix
+from scanprep.operators.joins import skew_safe_join
 
 HEADER_COLUMNS = ["modality", "sop_class_uid", "laterality", "patient_name", "has_pixel_array", "ndim", "page"]
 
@@ -120,7 +121,7 @@ def output_reconcile(listing: DataFrame, objects: DataFrame, manifest: DataFrame
         "path", strip_image_suffix(basename("path")).alias("filename"), "size_bytes"
     )
     names = objects.select(basename("object_key").alias("filename")).distinct()
-    known = exports.join(names.withColumn("_src", F.lit(True)), "filename", "left")
+    known = skew_safe_join(exports, names.withColumn("_src", F.lit(True)), ["filename"], "left", salt_cols=["path"])
     status = (
         F.when(F.col("_src").isNull(), F.lit("orphan"))
         .when(F.col("size_bytes") == 0, F.lit("empty"))
