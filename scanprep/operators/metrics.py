@@ -56,11 +56,15 @@ def _class_grid(groups: DataFrame, num_classes: int, name: str = "class_id", kee
     return groups.select(*GROUP, *(keep or []), ids)
 
 
+def pair_counts(scores: DataFrame) -> DataFrame:
+    """Scored rows per (run, split, target, pred): one pass, at most K^2 rows per group."""
+    return scored(scores).groupBy(*GROUP, "target", "pred").agg(F.count(F.lit(1)).alias("n"))
+
+
 def confusion_matrix(scores: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
     """Dense K x K counts per run and split, with each true class's row shares."""
-    s = scored(scores)
-    counts = s.groupBy(*GROUP, "target", "pred").agg(F.count(F.lit(1)).alias("n"))
-    groups = s.select(*GROUP).distinct()
+    counts = pair_counts(scores)
+    groups = counts.select(*GROUP).distinct()
     grid = _class_grid(_class_grid(groups, num_classes, "target"), num_classes, "pred", keep=["target"])
     dense = grid.join(counts, [*GROUP, "target", "pred"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     row_total = F.sum("n").over(Window.partitionBy(*GROUP, "target"))
@@ -74,19 +78,33 @@ def confusion_matrix(scores: DataFrame, num_classes: int = NUM_CLASSES) -> DataF
 
 
 def one_vs_rest(scores: DataFrame, num_classes: int = NUM_CLASSES) -> DataFrame:
-    """tp, fp, fn, tn of every class against the rest, per run and split."""
-    s = scored(scores)
-    per_target = s.groupBy(*GROUP, F.col("target").alias("class_id")).agg(
-        F.count(F.lit(1)).alias("actual"), F.count_if(F.col("pred") == F.col("target")).alias("tp")
+    """tp, fp, fn, tn of every class against the rest, per run and split.
+
+    Derived from the (target, pred) count table: each count adds to its
+    target's actual total (and true positives when pred = target) and to its
+    prediction's predicted total.
+    """
+    counts = pair_counts(scores)
+    zero = F.lit(0).cast("long")
+    parts = F.explode(
+        F.array(
+            F.struct(
+                F.col("target").alias("class_id"),
+                F.col("n").alias("actual"),
+                F.when(F.col("pred") == F.col("target"), F.col("n")).otherwise(zero).alias("tp"),
+                zero.alias("predicted"),
+            ),
+            F.struct(F.col("pred").alias("class_id"), zero.alias("actual"), zero.alias("tp"), F.col("n").alias("predicted")),
+        )
     )
-    per_pred = s.groupBy(*GROUP, F.col("pred").alias("class_id")).agg(F.count(F.lit(1)).alias("predicted"))
-    totals = s.groupBy(*GROUP).agg(F.count(F.lit(1)).alias("total"))
-    grid = _class_grid(totals, num_classes, keep=["total"])
-    j = (
-        grid.join(per_target, [*GROUP, "class_id"], "left")
-        .join(per_pred, [*GROUP, "class_id"], "left")
-        .na.fill(0, ["actual", "tp", "predicted"])
+    per_class = (
+        counts.select(*GROUP, parts.alias("x"))
+        .groupBy(*GROUP, F.col("x.class_id").alias("class_id"))
+        .agg(F.sum("x.actual").alias("actual"), F.sum("x.tp").alias("tp"), F.sum("x.predicted").alias("predicted"))
     )
+    totals = counts.groupBy(*GROUP).agg(F.sum("n").alias("total"))
+    grid = _class_grid(totals, num_classes, keep=["total"])
+    j = grid.join(per_class, [*GROUP, "class_id"], "left").na.fill(0, ["actual", "tp", "predicted"])
     return j.select(
         *GROUP,
         F.col("class_id").cast("int").alias("class_id"),
