@@ -5,10 +5,10 @@ fixed-size inputs are handed to the model's predict function a batch at a
 time, on every executor, with no driver round trip per image.
 
 Training fits a softmax-regression classifier by full-batch gradient descent.
-Each epoch broadcasts the current weights (classes x features, a few hundred
-KB), every task sums its partition's gradient, and Spark adds the partial sums
-with a map-side-combined aggregation keyed by weight index; only the summed
-gradient reaches the driver. The training and validation loss of every epoch
+Each pass broadcasts the current weights (classes x features, a few hundred
+KB), every task sums its partition's gradient and losses, and Spark adds the
+partial sums with a map-side-combined aggregation keyed by weight index; only
+the summed gradient reaches the driver. The training and validation loss of every epoch
 is logged in the shape of the project's loss history.
 """
 
@@ -87,8 +87,8 @@ def score_images(
 
 
 _GRAD = T.StructType([T.StructField("idx", T.IntegerType()), T.StructField("value", T.DoubleType())])
-# Extra indexes carried with the gradient: summed loss and row count.
-_LOSS, _COUNT = -1, -2
+# Extra indexes carried with the gradient: summed losses and row counts of both sets.
+_TRAIN_LOSS, _TRAIN_COUNT, _VAL_LOSS, _VAL_COUNT = -1, -2, -3, -4
 
 
 def _softmax_rows(x: np.ndarray, w: np.ndarray) -> np.ndarray:
@@ -99,44 +99,56 @@ def _softmax_rows(x: np.ndarray, w: np.ndarray) -> np.ndarray:
 
 
 def _partial(weights, with_grad: bool, scale: float):
+    """Per partition: gradient over training rows, summed losses and counts of both sets."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         w = weights.value
         grad = np.zeros_like(w)
-        loss, n = 0.0, 0
+        sums = {_TRAIN_LOSS: 0.0, _TRAIN_COUNT: 0.0, _VAL_LOSS: 0.0, _VAL_COUNT: 0.0}
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["features"].to_numpy()).astype(np.float64) * scale
             x = np.concatenate([x, np.ones((x.shape[0], 1))], axis=1)
             y = pdf["class_id"].to_numpy().astype(np.int64)
+            is_val = pdf["_val"].to_numpy().astype(bool)
             p = _softmax_rows(x, w)
-            loss += float(-np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None)).sum())
-            n += len(y)
+            nll = -np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None))
+            sums[_TRAIN_LOSS] += float(nll[~is_val].sum())
+            sums[_TRAIN_COUNT] += float((~is_val).sum())
+            sums[_VAL_LOSS] += float(nll[is_val].sum())
+            sums[_VAL_COUNT] += float(is_val.sum())
             if with_grad:
-                p[np.arange(len(y)), y] -= 1.0
-                grad += p.T @ x
+                t = ~is_val
+                pt = p[t]
+                pt[np.arange(len(y[t])), y[t]] -= 1.0
+                grad += pt.T @ x[t]
         idx = np.arange(grad.size, dtype=np.int32) if with_grad else np.zeros(0, dtype=np.int32)
         vals = grad.ravel() if with_grad else np.zeros(0)
         yield pd.DataFrame(
             {
-                "idx": np.concatenate([idx, np.array([_LOSS, _COUNT], dtype=np.int32)]),
-                "value": np.concatenate([vals, np.array([loss, float(n)])]),
+                "idx": np.concatenate([idx, np.array(list(sums), dtype=np.int32)]),
+                "value": np.concatenate([vals, np.array(list(sums.values()))]),
             }
         )
 
     return run
 
 
-def _epoch_pass(spark: SparkSession, data: DataFrame, w: np.ndarray, with_grad: bool, scale: float) -> dict[int, float]:
+def _pass(spark: SparkSession, data: DataFrame, w: np.ndarray, with_grad: bool, scale: float) -> dict[int, float]:
     bw = spark.sparkContext.broadcast(w)
     try:
         sums = data.mapInPandas(_partial(bw, with_grad, scale), _GRAD).groupBy("idx").agg(F.sum("value").alias("v"))
-        # classes x features + 2 rows: the summed gradient and loss.
+        # classes x features + 4 rows: the summed gradient, losses and counts.
         return {r["idx"]: r["v"] for r in sums.collect()}
     finally:
         bw.unpersist()
 
 
+def _mean(sums: dict[int, float], loss: int, count: int) -> float:
+    return sums[loss] / sums[count] if sums.get(count) else float("nan")
+
+
 def train_softmax(
     spark: SparkSession,
     train: DataFrame,
@@ -149,24 +161,34 @@ def train_softmax(
 ) -> tuple[np.ndarray, DataFrame]:
     """Fit softmax regression on ``features``/``class_id``; returns weights and the loss log.
 
-    Features are scaled by 1/sqrt(dim) while training, which keeps a fixed
-    step size stable whatever the input size; the returned weights apply to
-    the unscaled features.
+    Each epoch is one pass over the training and validation rows together:
+    with the current weights it yields the training gradient and loss and
+    the validation loss of the previous epoch's update, so E epochs take E + 1
+    passes. Features are scaled by 1/sqrt(dim) while training, which keeps a
+    fixed step size stable whatever the input size; the returned weights
+    apply to the unscaled features.
     """
     scale = 1.0 / np.sqrt(max(dim, 1))
+    data = train.select("features", "class_id", F.lit(False).alias("_val")).unionByName(
+        val.select("features", "class_id", F.lit(True).alias("_val"))
+    )
     w = np.zeros((num_classes, dim + 1))
     log = []
-    for epoch in range(int(epochs)):
-        t = _epoch_pass(spark, train, w, True, scale)
-        n = max(t.get(_COUNT, 0.0), 1.0)
-        grad = np.array([t.get(i, 0.0) for i in range(w.size)]).reshape(w.shape) / n
-        train_loss = t.get(_LOSS, float("nan")) / n if t.get(_COUNT) else float("nan")
-        w = w - lr * grad
-        v = _epoch_pass(spark, val, w, False, scale)
-        val_loss = v.get(_LOSS, float("nan")) / v[_COUNT] if v.get(_COUNT) else float("nan")
+    pending_train = None
+    for epoch in range(int(epochs) + 1):
+        last = epoch == int(epochs)
+        sums = _pass(spark, data, w, not last, scale)
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        log.append((run_id, "train", epoch, train_loss, now))
-        log.append((run_id, "val", epoch, val_loss, now))
+        if pending_train is not None:
+            # Validation loss of the weights the previous epoch produced.
+            log.append((run_id, "train", epoch - 1, pending_train, now))
+            log.append((run_id, "val", epoch - 1, _mean(sums, _VAL_LOSS, _VAL_COUNT), now))
+        if last:
+            break
+        n = max(sums.get(_TRAIN_COUNT, 0.0), 1.0)
+        grad = np.array([sums.get(i, 0.0) for i in range(w.size)]).reshape(w.shape) / n
+        pending_train = _mean(sums, _TRAIN_LOSS, _TRAIN_COUNT)
+        w = w - lr * grad
     schema = "run_id long, series string, epoch int, loss double, logged_at timestamp"
     w[:, :dim] *= scale
     return w, spark.createDataFrame(log, schema)
