@@ -22,6 +22,11 @@ RECOMMENDED_CONF = {
     # Rows per Arrow batch handed to Python: pixel buffers are large, so keep
     # a batch to a few hundred images rather than the default 10,000 rows.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
+    # Streaming state (e.g. the catalog's seen object keys) grows with the
+    # archive: keep it in RocksDB on local disk rather than on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
 }
 
 

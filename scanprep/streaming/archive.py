@@ -57,7 +57,9 @@ def catalog_stream(stream: DataFrame, out_path: str, checkpoint: str, wait: bool
     """Append each new DICOM object's catalog row to the Parquet table at ``out_path``.
 
     Object keys are de-duplicated in state, so an object listed again in a
-    later file is not catalogued twice.
+    later file is not catalogued twice. That state holds every key seen, so
+    it grows with the archive; sessions from ``build_session`` keep it in
+    RocksDB.
     """
     rows = C.catalog(stream).dropDuplicates(["object_key"])
     q = (
