@@ -19,7 +19,8 @@ plain shuffles, which is not the case when the small side is an aggregate
    ``salts`` tasks; other keys keep salt 0 and join as usual.
 
 The result equals the plain join for inner, left, left-semi and left-anti
-joins, with the big side on the left.
+joins, with the big side on the left. The small side is evaluated for the
+row count and again for the join: pass a written table when it is costly.
 """
 
 from __future__ import annotations

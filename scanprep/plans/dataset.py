@@ -104,7 +104,9 @@ def label_coverage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_label_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return D.split_label_mismatch(tables.split_rows(spark, root), labelled_files(spark, root))
+    # The labelled files are counted, then joined: compute them once.
+    labelled = materialize(labelled_files(spark, root), "labelled")
+    return D.split_label_mismatch(tables.split_rows(spark, root), labelled)
 
 
 def multi_label_patients(spark: SparkSession, root: str) -> DataFrame:
