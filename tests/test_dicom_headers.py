@@ -1,0 +1,92 @@
+"""Reading DICOM headers on the executors, with a stand-in decoder library.
+
+The stand-in module below is made up for the test: it reads a toy file
+layout (4-byte header length, JSON header, raw pixel bytes) through the same
+calls the job makes on the real decoder, so the job's own work (opening only
+the named files on executors, building typed rows, keeping unreadable files
+with a NULL header) is what is tested.
+"""
+
+import json
+import os
+import textwrap
+
+from scanprep.sources import files
+
+STAND_IN = textwrap.dedent(
+    '''
+    import json
+
+
+    class _Element:
+        def __init__(self, keyword, value):
+            self.keyword, self.value, self.VR = keyword, value, "LO"
+
+
+    class _Meta:
+        def __init__(self, syntax):
+            self.TransferSyntaxUID = syntax
+
+        def __contains__(self, name):
+            return name == "TransferSyntaxUID" and self.TransferSyntaxUID is not None
+
+
+    class _Dataset:
+        def __init__(self, header, pixels):
+            self._header = header
+            self.PixelData = pixels
+            self.file_meta = _Meta(header.pop("TransferSyntaxUID", None))
+
+        def get(self, tag):
+            return self._header.get(tag)
+
+        def __contains__(self, tag):
+            return (tag == "PixelData" and self.PixelData is not None) or tag in self._header
+
+        def __iter__(self):
+            return iter([_Element(k, v) for k, v in self._header.items()])
+
+
+    def dcmread(stream, force=False):
+        data = stream.read()
+        n = int.from_bytes(data[:4], "little")
+        header = json.loads(data[4 : 4 + n].decode("utf-8"))
+        return _Dataset(header, data[4 + n :] or None)
+    '''
+)
+
+
+def toy_file(header, pixels=b""):
+    body = json.dumps(header).encode("utf-8")
+    return len(body).to_bytes(4, "little") + body + pixels
+
+
+def test_headers_are_read_for_named_objects_only(spark, tmp_path):
+    stub = tmp_path / "stub"
+    stub.mkdir()
+    (stub / "pydicom.py").write_text(STAND_IN)
+    spark.sparkContext.addPyFile(str(stub / "pydicom.py"))
+    archive = tmp_path / "archive" / "dev"
+    archive.mkdir(parents=True)
+    # Made-up header values for the test.
+    one = {"PatientName": "P1^D1", "Modality": "OPT", "SOPClassUID": "1.2.3", "Laterality": "L",
+           "TransferSyntaxUID": "1.2.840.10008.1.2.1", "NumberOfFrames": "2", "Rows": "1", "Columns": "2",
+           "SamplesPerPixel": "1", "BitsAllocated": "8", "PixelRepresentation": "0", "Manufacturer": "Acme"}
+    (archive / "a.dcm").write_bytes(toy_file(one, bytes([1, 2, 3, 4])))
+    (archive / "b.dcm").write_bytes(toy_file({"Modality": "OT"}))
+    (archive / "c.dcm").write_bytes(b"not a header")
+    (archive / "skip.dcm").write_bytes(toy_file({"Modality": "OP"}))
+    root = str(tmp_path / "archive")
+    keys = spark.createDataFrame([("dev/a.dcm",), ("dev/b.dcm",), ("dev/c.dcm",)], "object_key string")
+    rows = {r.object_key: r for r in files.read_dicom_headers(spark, root, keys).collect()}
+    assert set(rows) == {"dev/a.dcm", "dev/b.dcm", "dev/c.dcm"}
+    a = rows["dev/a.dcm"]
+    assert (a.patient_name, a.modality, a.sop_class_uid, a.laterality) == ("P1^D1", "OPT", "1.2.3", "L")
+    assert (a.number_of_frames, a.pixel_rows, a.pixel_columns, a.bits_allocated) == (2, 1, 2, 8)
+    assert a.transfer_syntax_uid == "1.2.840.10008.1.2.1" and bytes(a.pixel_data) == bytes([1, 2, 3, 4])
+    assert a.attributes == {"Manufacturer": "Acme", "NumberOfFrames": "2", "Rows": "1", "Columns": "2",
+                            "SamplesPerPixel": "1", "BitsAllocated": "8", "PixelRepresentation": "0"}
+    assert a.size_bytes == os.path.getsize(archive / "a.dcm")
+    assert rows["dev/b.dcm"].modality == "OT" and rows["dev/b.dcm"].pixel_data is None
+    c = rows["dev/c.dcm"]  # unreadable: listing fields kept, header NULL
+    assert c.modality is None and c.attributes is None and c.size_bytes == len(b"not a header")
