@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
@@ -178,8 +178,6 @@ def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
     each line's position is its block's offset (from a small per-block
     table) plus its distance from the block's first id.
     """
-    from pyspark.sql import Window
-
     df = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("_f"),
         F.col("_metadata.file_block_start").alias("_b"),
