@@ -79,3 +79,19 @@ def copy_images(plan: DataFrame, src_root: str, dst_root: str) -> DataFrame:
     """Copy every 'copied' row's source image to its target path; returns bytes per target."""
     todo = plan.where(F.col("status") == "copied").select("source_path", "target_path").distinct()
     return todo.mapInPandas(_copier(src_root, dst_root), _COPIED)
+
+
+def split_image_coverage(plan: DataFrame) -> DataFrame:
+    """Per (split, label) of an ``organize_plan``: rows, rows with a source image, missing, share found."""
+    out = plan.groupBy("split", "label").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("status") == "copied").alias("with_image"),
+    )
+    return out.select(
+        "split",
+        "label",
+        "rows",
+        "with_image",
+        (F.col("rows") - F.col("with_image")).alias("missing"),
+        (F.col("with_image") / F.col("rows")).alias("share_found"),
+    )

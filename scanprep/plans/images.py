@@ -325,3 +325,20 @@ SELECT c.split, c.label, c.class_id AS tree_class_id, a.class_id AS model_class_
          AS status
 FROM c LEFT JOIN label_aliases a ON a.label = c.label
 """
+
+
+def split_image_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How many split rows of each split and label have an exported image to train on."""
+    return Lo.split_image_coverage(Lo.organize_plan(tables.split_rows(spark, root), tables.image_listing(spark, root)))
+
+
+SPLIT_IMAGE_COVERAGE_SQL = """
+WITH r AS (
+  SELECT regexp_replace(split_file, '\\.csv$', '') AS split, disease_en AS label,
+         'exports/middle/' || filename || '_middle_slice_rgb.jpg' IN
+           (SELECT path FROM image_listing WHERE size_bytes > 0) AS found
+  FROM split_rows)
+SELECT split, label, count(*) AS rows, count(*) FILTER (WHERE found) AS with_image,
+       count(*) FILTER (WHERE NOT found) AS missing, (count(*) FILTER (WHERE found))::DOUBLE / count(*) AS share_found
+FROM r GROUP BY split, label
+"""

@@ -67,6 +67,7 @@ CASES = {
     "volume_candidates": (images.volume_candidates, images.VOLUME_CANDIDATES_SQL),
     "export_status_counts": (images.export_status_counts, images.EXPORT_STATUS_COUNTS_SQL),
     "organize_images": (images.organize_images, images.ORGANIZE_IMAGES_SQL),
+    "split_image_coverage": (images.split_image_coverage, images.SPLIT_IMAGE_COVERAGE_SQL),
     "read_image_tree": (images.read_image_tree, images.READ_IMAGE_TREE_SQL),
     "class_range": (images.class_range, images.CLASS_RANGE_SQL),
     "class_id_drift": (images.class_id_drift, images.CLASS_ID_DRIFT_SQL),
