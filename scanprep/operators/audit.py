@@ -9,6 +9,7 @@ from scanprep.functions import patients as P
 from scanprep.functions import pixels as X
 from scanprep.functions.labels import strip
 from scanprep.functions.paths import basename, export_path, is_dicom, split_name
+from scanprep.operators.joins import skew_safe_join
 from scanprep.operators.split import check_ratios
 
 
@@ -81,15 +82,23 @@ def validate_inputs(
 
 
 def resolve_work_list(work: DataFrame, objects: DataFrame) -> DataFrame:
-    """Each work-list entry with the archive objects it names; 'missing' when none."""
-    objs = objects.select("object_key", basename("object_key").alias("_name"))
-    j = work.join(objs, work["filename"] == objs["_name"], "left")
-    return j.select(
-        "row_index",
-        "filename",
-        "object_key",
-        F.when(F.col("object_key").isNull(), F.lit("missing")).otherwise(F.lit("found")).alias("status"),
+    """Each work-list entry with the archive objects it names; 'missing' when none.
+
+    Matches are found with the archive as the big side of a skew-safe join
+    (the work list is broadcast when small, and a base name copied many
+    times is salted), and entries naming nothing by an anti join against the
+    archive's distinct base names.
+    """
+    objs = objects.select("object_key", basename("object_key").alias("filename"))
+    entries = work.select("row_index", "filename")
+    found = skew_safe_join(objs, entries, ["filename"], "inner", salt_cols=["object_key"]).select(
+        "row_index", "filename", "object_key", F.lit("found").alias("status")
+    )
+    names = objs.select("filename").distinct()
+    missing = skew_safe_join(entries, names, ["filename"], "left_anti").select(
+        "row_index", "filename", F.lit(None).cast("string").alias("object_key"), F.lit("missing").alias("status")
     )
+    return found.unionByName(missing)
 
 
 def allow_list(objects: DataFrame, work: DataFrame) -> DataFrame:
