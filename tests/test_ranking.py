@@ -48,3 +48,25 @@ def test_broadcast_if_small_checks_the_size(spark):
     big = spark.range(1000)
     assert "ResolvedHint" in small.join(broadcast_if_small(small, 100), "id")._jdf.queryExecution().analyzed().toString()
     assert broadcast_if_small(big, 100) is big
+
+
+keys = st.sampled_from(["hot", "hot", "hot", "a", "b", "c", None])
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    big=st.lists(keys, min_size=0, max_size=120),
+    small=st.lists(st.tuples(keys, st.integers(0, 3)), min_size=0, max_size=12),
+    how=st.sampled_from(["inner", "left", "left_semi", "left_anti"]),
+)
+def test_salted_join_equals_plain_join(spark, big, small, how):
+    from collections import Counter
+
+    from scanprep.operators.joins import skew_safe_join
+
+    b = spark.createDataFrame([(k, i) for i, k in enumerate(big)], "k string, i int")
+    s = spark.createDataFrame(small, "k string, v int")
+    forced = skew_safe_join(b, s, ["k"], how, salt_cols=["i"], max_broadcast_rows=-1, hot_rows=2, salts=4)
+    plain = b.join(s, ["k"], how)
+    cols = plain.columns
+    assert Counter(map(tuple, forced.select(*cols).collect())) == Counter(map(tuple, plain.collect()))
