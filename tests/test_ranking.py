@@ -43,7 +43,7 @@ def test_largest_remainder_shares_exactly(spark, sizes, total):
         assert exact - 1 < rows[f"c{i:02d}"] < exact + 1
 
 
-def test_broadcast_if_small_checks_the_size(spark):
+def test_broadcast_if_small_verifies_the_size(spark):
     small = spark.range(10)
     big = spark.range(1000)
     assert "ResolvedHint" in small.join(broadcast_if_small(small, 100), "id")._jdf.queryExecution().analyzed().toString()
