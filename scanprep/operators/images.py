@@ -70,3 +70,18 @@ def class_id_drift(images: DataFrame, aliases: DataFrame) -> DataFrame:
     return j.select(
         "split", "label", F.col("class_id").alias("tree_class_id"), "model_class_id", status.alias("status")
     )
+
+
+def tree_paths(listing: DataFrame) -> DataFrame:
+    """Every listed path under ``tree/`` with its split and label, no class ids.
+
+    Unlike ``read_image_tree`` it keeps paths without a label folder
+    (``tree/<split>/<image>``); their label is ''.
+    """
+    prefix = TREE_FOLDER + "/"
+    return listing.where(F.col("path").startswith(prefix)).select(
+        "path",
+        F.split_part(F.col("path"), F.lit("/"), F.lit(2)).alias("split"),
+        F.regexp_extract(F.col("path"), r"^[^/]*/[^/]*/(.*)/[^/]*$", 1).alias("label"),
+        "size_bytes",
+    )

@@ -137,7 +137,7 @@ def sample_classes(spark: SparkSession, root: str, split: str = "train", max_cla
 
 
 def sample_rows(spark: SparkSession, root: str, split: str = "train", i: int = 3, seed: int = 42) -> DataFrame:
-    return Sa.sample_rows(image_tree(spark, root), split, i, seed)
+    return Sa.sample_rows(I.tree_paths(tables.image_listing(spark, root)), split, i, seed)
 
 
 def _stored_tree(spark: SparkSession, root: str) -> DataFrame:
@@ -150,7 +150,8 @@ def balanced_resample(spark: SparkSession, root: str, seed: int = 42) -> DataFra
 
 
 def assign_batches(spark: SparkSession, root: str, split: str = "train", batch_size: int = 16, seed: int = 42) -> DataFrame:
-    return Sa.assign_batches(_stored_tree(spark, root), split, batch_size, seed)
+    paths = materialize(I.tree_paths(tables.image_listing(spark, root)), "tree-paths")
+    return Sa.assign_batches(paths, split, batch_size, seed)
 
 
 def epoch_batches(spark: SparkSession, root: str, epochs: int = 3, batch_size: int = 16, seed: int = 42) -> DataFrame:
@@ -274,8 +275,13 @@ SELECT class_id, label, path FROM (
 WHERE r = 1
 """
 
-SAMPLE_ROWS_SQL = _TRAIN + """
-SELECT path, label FROM tr ORDER BY md5('42:' || path), path LIMIT 3
+_TREE_PATHS = """
+WITH p AS (SELECT path, regexp_extract(path, '^[^/]*/[^/]*/(.*)/[^/]*$', 1) AS label FROM image_listing
+           WHERE starts_with(path, 'tree/') AND split_part(path, '/', 2) = 'train')
+"""
+
+SAMPLE_ROWS_SQL = _TREE_PATHS + """
+SELECT path, label FROM p ORDER BY md5('42:' || path), path LIMIT 3
 """
 
 _BALANCED = """
@@ -296,8 +302,8 @@ BALANCED_RESAMPLE_SQL = _TRAIN + _BALANCED.format(seed=42) + """
 SELECT path, class_id, copies FROM copies WHERE copies > 0
 """
 
-ASSIGN_BATCHES_SQL = _TRAIN + """
-, o AS (SELECT path, row_number() OVER (ORDER BY md5('42:' || path), path) - 1 AS p, count(*) OVER () AS n FROM tr)
+ASSIGN_BATCHES_SQL = _TREE_PATHS + """
+, o AS (SELECT path, row_number() OVER (ORDER BY md5('42:' || path), path) - 1 AS p, count(*) OVER () AS n FROM p)
 SELECT path, CAST(p // 16 AS BIGINT) AS batch, CAST(p % 16 AS INTEGER) AS pos FROM o WHERE p < (n // 16) * 16
 """
 

@@ -94,3 +94,14 @@ def test_epoch_batches_balanced(tree):
         ep = [r for r in rows if r.epoch == e]
         assert Counter((r.batch, r.pos) for r in ep).most_common(1)[0][1] == 1
         assert len(ep) % 16 == 0
+
+
+def test_paths_without_label_folder_are_drawn_and_batched(spark):
+    listing = spark.createDataFrame(
+        [("tree/train/a.jpg", 1), ("tree/train/L/b.jpg", 1), ("tree/train/L/M/c.jpg", 1), ("tree/val/L/d.jpg", 1)],
+        "path string, size_bytes long",
+    )
+    paths = I.tree_paths(listing)
+    rows = {(r.path, r.label) for r in Sa.sample_rows(paths, "train", 10).collect()}
+    assert rows == {("tree/train/a.jpg", ""), ("tree/train/L/b.jpg", "L"), ("tree/train/L/M/c.jpg", "L/M")}
+    assert len(Sa.assign_batches(paths, "train", 2).collect()) == 2
