@@ -9,12 +9,14 @@ from scanprep.operators import model as Mo
 from scanprep.plans import model
 
 
-def test_training_logs_decreasing_train_loss(spark, data_dir):
+def test_training_lowers_train_and_held_out_loss(spark, data_dir):
     log = model.train_image_classifier(spark, os.path.join(data_dir, "sf0.01"), epochs=4).collect()
     train = [r.loss for r in sorted(log, key=lambda r: r.epoch) if r.series == "train"]
-    val = [r.loss for r in log if r.series == "val"]
+    val = [r.loss for r in sorted(log, key=lambda r: r.epoch) if r.series == "val"]
     assert len(train) == 4 and len(val) == 4
     assert train[-1] < train[0]
+    # Held-out rows: the validation loss falls too.
+    assert val[-1] < val[0]
 
 
 def test_scores_match_the_linear_model(spark, data_dir):
