@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanprep.session import read_parquet_or_none
+
 BUCKET = "_bucket"
 
 
@@ -25,10 +27,8 @@ def bucket_of(key: str, buckets: int) -> F.Column:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame | None:
     """The stored table without its bucket column, or None before the first upsert."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except Exception:  # nothing written yet
-        return None
+    stored = read_parquet_or_none(spark, path)
+    return None if stored is None else stored.drop(BUCKET)
 
 
 def upsert(
@@ -42,10 +42,7 @@ def upsert(
 ) -> None:
     """Merge ``updates`` into the table at ``path``; ``merge`` reduces rows to one per key."""
     upd = updates.withColumn(BUCKET, bucket_of(key, buckets))
-    try:
-        stored = spark.read.parquet(path)
-    except Exception:  # first upsert: no table yet
-        stored = None
+    stored = read_parquet_or_none(spark, path)
     if stored is None:
         merged = merge(upd.drop(BUCKET)).withColumn(BUCKET, bucket_of(key, buckets))
     else:

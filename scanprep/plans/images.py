@@ -13,7 +13,7 @@ from scanprep.operators import images as I
 from scanprep.operators import layout as Lo
 from scanprep.operators import pixels as Px
 from scanprep.operators import sampling as Sa
-from scanprep.session import materialize, run_dir
+from scanprep.session import materialize, read_parquet_or_none, run_dir
 from scanprep.sources import tables
 
 log = logging.getLogger(__name__)
@@ -62,10 +62,7 @@ def run_export(spark: SparkSession, objects: DataFrame, listing: DataFrame, out_
 
 
 def _read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(manifest_dir)
-    except Exception:  # no manifest yet: first run into this folder
-        return None
+    return read_parquet_or_none(spark, manifest_dir)
 
 
 def export_middle_frames(spark: SparkSession, root: str) -> DataFrame:

@@ -28,10 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanprep.functions import patients as P
+from scanprep.functions.paths import basename
 from scanprep.operators import catalog as C
 from scanprep.operators import dataset as D
 from scanprep.operators import export as E
 from scanprep.operators import upsert as U
+from scanprep.session import read_parquet_or_none
 from scanprep.sources.tables import SCAN_OBJECTS
 
 
@@ -180,25 +182,29 @@ def export_stream(
     out_root: str,
     checkpoint: str,
     wait: bool = True,
+    name_buckets: int = 64,
 ) -> StreamingQuery:
     """Middle-frame export over newly listed objects, each object handled once.
 
     A batch counts as done the images listed in ``listing`` and those saved
     by earlier batches (read from the manifest, not from the output folder,
-    so a replayed batch sees exactly what it saw the first time). Images are
-    written before the batch's manifest rows.
+    so a replayed batch sees exactly what it saw the first time). Manifest
+    rows are partitioned by a hash bucket of the file name, and a batch reads
+    only the buckets of its own file names, so what it reads from the history
+    shrinks with the batch instead of growing with every batch before it.
+    Images are written before the batch's manifest rows.
     """
     manifest = f"{out_root}/manifest"
     base_done = listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("output_path"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         done = base_done
-        earlier = None
-        try:
-            earlier = spark.read.parquet(manifest).where(F.col("batch_id") < batch_id)
-        except Exception:  # first batch: no manifest yet
-            pass
+        # At most name_buckets small integers.
+        names = batch.select(basename("object_key").alias("filename"))
+        touched = [r[0] for r in names.select(U.bucket_of("filename", name_buckets)).distinct().collect()]
+        earlier = read_parquet_or_none(spark, manifest)
         if earlier is not None:
+            earlier = earlier.where((F.col("batch_id") < batch_id) & F.col(U.BUCKET).isin(touched))
             done = done.unionByName(earlier.where(F.col("status") == "saved").select("output_path"))
             batch = batch.join(earlier.select("object_key"), "object_key", "left_anti")
         decoded_dir = f"{out_root}/decoded/batch_id={batch_id}"
@@ -208,7 +214,13 @@ def export_stream(
         rows.write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)
         E.write_images(staged, out_root).count()
-        staged.select(*E.MANIFEST_COLUMNS).write.mode("overwrite").parquet(f"{manifest}/batch_id={batch_id}")
+        (
+            staged.select(*E.MANIFEST_COLUMNS)
+            .withColumn(U.BUCKET, U.bucket_of("filename", name_buckets))
+            .write.mode("overwrite")
+            .partitionBy(U.BUCKET)
+            .parquet(f"{manifest}/batch_id={batch_id}")
+        )
 
     q = (
         stream.writeStream.foreachBatch(write)

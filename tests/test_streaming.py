@@ -99,3 +99,26 @@ def test_export_stream_one_row_per_object_and_one_saved_per_name(spark, data_dir
         else:
             assert (r.status, r.reason) == (b.status, b.reason) or (r.status, b.status) == ("saved", "skipped")
     assert len(saved_names) == sum(1 for b in batch.values() if b.status == "saved")
+
+
+def test_resent_copies_in_a_later_batch_are_not_saved_again(spark, data_dir, tmp_path):
+    import pyarrow as pa
+
+    root = os.path.join(data_dir, "sf0.01")
+    src = pq.read_table(os.path.join(root, "scan_objects.parquet"))
+    base = [k.rsplit("/", 1)[-1] for k in src["object_key"].to_pylist()]
+    # Made-up re-sent copies: same base name and bytes under another folder, arriving later.
+    copies = src.set_column(0, "object_key", pa.array([f"archive/resent-test/{b}" for b in base]))
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(src, str(landing / "part-0.parquet"))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    listing = tables.image_listing(spark, root)
+    S.export_stream(spark, S.archive_stream(spark, str(landing), max_files_per_trigger=1), listing, out, ck)
+    pq.write_table(copies, str(landing / "part-1.parquet"))
+    S.export_stream(spark, S.archive_stream(spark, str(landing), max_files_per_trigger=1), listing, out, ck)
+    got = S.read_export_manifest(spark, out).collect()
+    saved = [r.filename for r in got if r.status == "saved"]
+    assert saved and len(saved) == len(set(saved))
+    assert all(r.status != "saved" for r in got if r.object_key.startswith("archive/resent-test/"))
+    assert len(got) == 2 * sum(1 for b in base if b.lower().endswith(".dcm"))
