@@ -61,13 +61,40 @@ def distinct_values(labels: DataFrame) -> DataFrame:
     )
 
 
-def head_rows(sheet: DataFrame, k: int = 0, n: int = 5) -> DataFrame:
-    """Lines at zero-based positions k..k+n-1 in line_no order (a top-(k+n) sort)."""
-    top = sheet.orderBy("line_no").limit(int(k) + int(n))
-    # At most k + n rows reach this window.
-    w = Window.orderBy("line_no")
+def head_rows(sheet: DataFrame, k: int = 0, n: int = 5, top_k_limit: int = 100_000, buckets: int = 4096) -> DataFrame:
+    """Lines at zero-based positions k..k+n-1 in line_no order.
+
+    A window near the top (k + n up to ``top_k_limit``) is a top-(k+n) sort.
+    Deeper windows are found without one task holding k rows: lines are cut
+    into ``buckets`` ranges of line_no, a small per-bucket count gives each
+    range's first position, and only the ranges overlapping the window are
+    numbered.
+    """
+    k, n = int(k), int(n)
+    if k + n <= top_k_limit:
+        top = sheet.orderBy("line_no").limit(k + n)
+        # At most k + n rows reach this window.
+        w = Window.orderBy("line_no")
+        return (
+            top.withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
+            .where(F.col("pos") >= k)
+            .select("pos", "line_no", "line")
+        )
+    lo, hi = sheet.agg(F.min("line_no"), F.max("line_no")).first()
+    if lo is None:
+        return sheet.select(F.lit(0).cast("long").alias("pos"), "line_no", "line").limit(0)
+    width = (hi - lo) // buckets + 1
+    b = sheet.withColumn("_b", F.expr(f"(line_no - {int(lo)}) div {int(width)}"))
+    counts = b.groupBy("_b").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per bucket.
+    before = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    needed = offsets.where((F.col("_off") < k + n) & (F.col("_off") + F.col("_n") > k)).select("_b", "_off")
+    # The ranges overlapping the window: at most ``buckets`` rows.
+    rows = b.join(F.broadcast(needed), "_b")
+    pos = F.col("_off") + F.row_number().over(Window.partitionBy("_b").orderBy("line_no")) - 1
     return (
-        top.withColumn("pos", (F.row_number().over(w) - 1).cast("long"))
-        .where(F.col("pos") >= int(k))
+        rows.withColumn("pos", pos.cast("long"))
+        .where((F.col("pos") >= k) & (F.col("pos") < k + n))
         .select("pos", "line_no", "line")
     )

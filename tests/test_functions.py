@@ -248,3 +248,14 @@ def test_loss_history_example_gives_ten_rows(spark):
     losses = spark.createDataFrame(rows, "run_id long, series string, epoch int, loss double, logged_at timestamp")
     curves = training_log.loss_curves(losses).orderBy("epoch").collect()
     assert [(r.train_loss, r.val_loss) for r in curves] == list(zip(train, val))
+
+
+def test_deep_head_window_matches_the_top_k_path(spark):
+    # Made-up sheet with uneven gaps in line numbers.
+    lines = [(i * 7 + (i % 5) * 3, f"line {i}") for i in range(3000)]
+    sheet = spark.createDataFrame(lines, "line_no long, line string")
+    for k, n in [(0, 5), (1234, 50), (2990, 20), (5000, 3)]:
+        deep = labels.head_rows(sheet, k, n, top_k_limit=0, buckets=64).orderBy("pos").collect()
+        top = labels.head_rows(sheet, k, n).orderBy("pos").collect()
+        assert [tuple(r) for r in deep] == [tuple(r) for r in top]
+        assert [r.pos for r in deep] == list(range(k, min(k + n, 3000)))
