@@ -17,17 +17,31 @@ from scanprep.session import run_dir
 from scanprep.sources import tables
 
 
+def load_weights(spark: SparkSession, path: str) -> np.ndarray:
+    """Weights written by ``train_image_classifier`` (one row per class: a few KB each)."""
+    rows = spark.read.parquet(path).orderBy("class_id").collect()
+    return np.array([r.weights for r in rows], dtype=np.float64)
+
+
 def score_images(
     spark: SparkSession,
     root: str,
     make_predict_fn: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None,
     batch_size: int = 16,
+    weights_path: str | None = None,
 ) -> DataFrame:
     """Class scores of every exported middle frame from a given model (batches of ``batch_size``).
 
-    Without a model factory, fixed seeded linear weights stand in for one.
+    The model is ``make_predict_fn``, or the linear classifier saved at
+    ``weights_path`` by ``train_image_classifier``; without either, fixed
+    seeded linear weights stand in for one.
     """
-    fn = make_predict_fn or Mo.linear_predict_fn(Mo.seeded_linear_weights())
+    if make_predict_fn is not None:
+        fn = make_predict_fn
+    elif weights_path is not None:
+        fn = Mo.linear_predict_fn(load_weights(spark, weights_path))
+    else:
+        fn = Mo.linear_predict_fn(Mo.seeded_linear_weights())
     saved = PI.saved_images(spark, root).select("object_key", "filename", "image", "pixel_rows", "pixel_columns")
     return Mo.score_images(saved, fn, batch_size=batch_size).select("object_key", "filename", "logits")
 
@@ -49,17 +63,20 @@ def training_images(spark: SparkSession, root: str, out: str) -> tuple[DataFrame
     return stored.where(F.col("split") == "train"), stored.where(F.col("split") == "val"), int(k)
 
 
-def train_image_classifier(spark: SparkSession, root: str, epochs: int = 5, lr: float = 0.5) -> DataFrame:
+def train_image_classifier(
+    spark: SparkSession, root: str, epochs: int = 5, lr: float = 0.5, weights_dir: str | None = None
+) -> DataFrame:
     """Fit a softmax classifier on the training split's images; log train and validation loss.
 
-    The weights are written next to the log (``weights`` folder) for scoring.
+    The weights are written to ``weights_dir`` (default: a ``weights`` folder
+    in the run's folder), ready for ``score_images(weights_path=...)``.
     """
     out = run_dir(spark, "train")
     train, val, k = training_images(spark, root, out)
     w, log = Mo.train_softmax(spark, train, val, max(k, 1), Mo.INPUT_SIZE * Mo.INPUT_SIZE, epochs, lr)
     spark.createDataFrame(
         [(i, w[i].tolist()) for i in range(w.shape[0])], "class_id int, weights array<double>"
-    ).write.mode("overwrite").parquet(f"{out}/weights")
+    ).write.mode("overwrite").parquet(weights_dir or f"{out}/weights")
     return log
 
 

@@ -55,3 +55,12 @@ def test_default_augmentation_keeps_shape_and_range():
     img = np.arange(2 * 5 * 3, dtype=np.uint8).reshape(2, 5, 3)
     out = Au.flip_and_jitter(img, np.random.default_rng(0))
     assert out.shape == img.shape and out.dtype == np.uint8
+
+
+def test_scoring_with_trained_weights(spark, data_dir, tmp_path):
+    root = os.path.join(data_dir, "sf0.01")
+    weights = str(tmp_path / "weights")
+    model.train_image_classifier(spark, root, epochs=2, weights_dir=weights).collect()
+    w = model.load_weights(spark, weights)
+    rows = model.score_images(spark, root, weights_path=weights).collect()
+    assert rows and all(len(r.logits) == w.shape[0] for r in rows)
