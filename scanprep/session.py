@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -45,36 +45,36 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and written intermediate tables.
+    """The cluster-wide folder for checkpoints and written intermediate tables, as a full URI.
 
-    It is read from ``spark.checkpoint.dir`` (or the context's checkpoint
-    folder). Only a local-mode session without one gets a fresh temporary
-    folder; on a cluster a machine-local folder would not be shared, so the
-    setting is required there.
+    It is read from ``spark.checkpoint.dir``, else from the context's
+    checkpoint folder. A path without a scheme means what it means to Spark:
+    a folder of the default file system. Only a local-mode session without
+    either setting gets a fresh temporary folder; on a cluster a machine-local
+    folder would not be shared, so the setting is required there.
     """
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    ctx_dir = sc.getCheckpointDir()
-    if conf_dir:
-        if not ctx_dir:
-            sc.setCheckpointDir(conf_dir)
-        return conf_dir.rstrip("/")
-    if ctx_dir:
-        return ctx_dir.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
-    local = tempfile.mkdtemp(prefix="scanprep-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    sc.setCheckpointDir(local)
-    return local
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        folder = f"file://{tempfile.mkdtemp(prefix='scanprep-')}"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(folder)
+    return qualified(spark, folder)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme, resolved against Spark's default file system (``file:///...`` when local)."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs.Path(path)
+    full = hadoop.getFileSystem(sc._jsc.hadoopConfiguration()).makeQualified(hadoop).toString()
+    return re.sub("^file:/+", "file:///", full)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared folder for one job run."""
-    path = f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique folder name under the shared folder for one job run; the first write creates it."""
+    return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def materialize(df: DataFrame, name: str) -> DataFrame:
