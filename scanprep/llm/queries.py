@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanprep.llm import exact, mixing, packing, pii, token_store
+from scanprep.llm import exact, minhash, mixing, packing, pii, quality, token_store, toxicity
 from scanprep.session import run_dir
 
 
@@ -72,3 +72,31 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words each document gives to a mix of its sources weighted 5, 2, 1 in turn."""
     sized = documents(spark, root).select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
     return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _scores(docs: DataFrame, labels: DataFrame, held_out: Column, column: str, operator) -> DataFrame:
+    """Fit ``operator`` on the labels of documents that aren't held out and score every document."""
+    known = labels.where(~held_out).select("doc_id", F.col(column).alias("label"))
+    name = operator.__name__.rsplit(".", 1)[-1]
+    scored = operator.score(docs.select("doc_id", "text"), operator.fit(docs, known))
+    found = scored.select("doc_id", held_out.alias("held_out"), F.col(name).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def _fold(n: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from 0 to 1; a third of the ids are held out of the labels for evaluation."""
+    return _scores(documents(spark, root), labels(spark, root), _fold(3) == 1, "quality", quality)
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document from 0 to 1; a fifth of the ids are held out of the labels for evaluation."""
+    return _scores(documents(spark, root), labels(spark, root), _fold(5) == 0, "toxic", toxicity)
+
+
+def near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose four-word shingles agree to 80 percent or more."""
+    return minhash.near_groups(documents(spark, root), words=4)
