@@ -137,3 +137,21 @@ def exact_groups(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         (alone | (F.col("row") == F.col("first.row"))).alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"),
     )
+
+
+def distinct_texts(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The rows of ``docs`` that ``exact_groups`` keeps, with all their columns."""
+    groups = materialize(exact_groups(docs, key), "exact-groups")
+    digest = F.sha2(normalised(F.col("text")), 256)
+
+    def matching(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        others = others.select(F.col(key).alias("_key"), F.col("text_sha256").alias("_sha"))
+        return rows.join(others, F.col(key).eqNullSafe(F.col("_key")) & (digest == F.col("_sha")), how)
+
+    copies = groups.where(~F.col("kept") & ~F.col("keep_id").eqNullSafe(F.col(key)))
+    kept = matching(docs, copies, "left_anti")
+    repeated = groups.where(~F.col("kept") & F.col("keep_id").eqNullSafe(F.col(key)))
+    if repeated.isEmpty():
+        return kept
+    once = matching(kept, repeated, "left_semi").withColumn("_sha", digest).dropDuplicates([key, "_sha"]).drop("_sha")
+    return matching(kept, repeated, "left_anti").unionByName(once)

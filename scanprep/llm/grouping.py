@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def in_blocks(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
+def in_blocks(rows: DataFrame, group: list[str], key: str, size: int) -> DataFrame:
     """Deal the rows of each ``group`` so that every two of them meet in one run of at most about twice ``size`` rows.
 
     ``rows`` has the group's number of rows as ``n``. A group that fits is one
@@ -23,7 +23,7 @@ def in_blocks(rows: DataFrame, group: str, key: str, size: int) -> DataFrame:
     other = F.explode(F.sequence(F.lit(0), F.col("_blocks").cast("int") - 1))
     met = cut.withColumn("_other", other).drop("_blocks")
     met = met.withColumn("first", F.least("block", "_other")).withColumn("second", F.greatest("block", "_other"))
-    run = [group, "first", "second"]
+    run = [*group, "first", "second"]
     return met.drop("_other").repartition(*run).sortWithinPartitions(*run, "block")
 
 

@@ -221,7 +221,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     ends = parts.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     mixed = parts.join(ends.where("low < high").select("bucket"), "bucket").where("id <> leader")
     mixed = mixed.join(different.select("id", "signature"), "id")
-    apart = in_blocks(mixed, "bucket", "id", BLOCK).mapInArrow(_rest, "a long, b long").distinct()
+    apart = in_blocks(mixed, ["bucket"], "id", BLOCK).mapInArrow(_rest, "a long, b long").distinct()
     more = confirmed(texts, apart.join(tried, ["a", "b"], "left_anti"), words, percent)
     final = materialize(components(links.unionAll(more)), "near-components")
 

@@ -115,8 +115,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Neigh
     return Neighbours(weights, mean, axes, model.project(counts), rows["label"].to_numpy(np.float64))
 
 
-def score(docs: DataFrame, model: Neighbours) -> DataFrame:
-    """Add ``quality``: 0 to 1, higher when documents labelled 1 are nearer.
+def score(docs: DataFrame, model: Neighbours, into: str = "score") -> DataFrame:
+    """Add ``into``: 0 to 1, higher when documents labelled 1 are nearer.
 
     Only ``text`` matters. Null and empty texts are scored like any other, by
     their empty description. Other columns and all rows stay.
@@ -130,4 +130,4 @@ def score(docs: DataFrame, model: Neighbours) -> DataFrame:
             found = [shared.value.score(np.array([features(t) for t in block])) for block in blocks]
             yield pd.Series(np.concatenate(found) if found else [], dtype="float64")
 
-    return docs.withColumn("quality", scored("text"))
+    return docs.withColumn(into, scored("text"))

@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanprep.llm import exact, minhash, mixing, packing, pii, quality, token_store, toxicity
-from scanprep.session import run_dir
+from scanprep.llm import exact, minhash, mixing, packing, pii, quality, token_store, toxicity, vectors
+from scanprep.session import materialize, run_dir
 
 
 def documents(spark: SparkSession, root: str) -> DataFrame:
@@ -71,15 +71,14 @@ def exact_copies(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """How many words each document gives to a mix of its sources weighted 5, 2, 1 in turn."""
     sized = documents(spark, root).select("doc_id", "source", mixing.n_words(F.col("text")).alias("size"))
-    return mixing.mix(sized).select("doc_id", "size", "source_size", "target", "taken")
+    return mixing.mix(materialize(sized, "sizes")).select("doc_id", "size", "source_size", "target", "taken")
 
 
 def _scores(docs: DataFrame, labels: DataFrame, held_out: Column, column: str, operator) -> DataFrame:
     """Fit ``operator`` on the labels of documents that aren't held out and score every document."""
     known = labels.where(~held_out).select("doc_id", F.col(column).alias("label"))
-    name = operator.__name__.rsplit(".", 1)[-1]
     scored = operator.score(docs.select("doc_id", "text"), operator.fit(docs, known))
-    found = scored.select("doc_id", held_out.alias("held_out"), F.col(name).alias("score"))
+    found = scored.select("doc_id", held_out.alias("held_out"), "score")
     return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
@@ -100,3 +99,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose four-word shingles agree to 80 percent or more."""
     return minhash.near_groups(documents(spark, root), words=4)
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings whose cosine is 0.95 or more."""
+    return vectors.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))

@@ -141,8 +141,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Dista
     return model
 
 
-def score(docs: DataFrame, model: Distance) -> DataFrame:
-    """Add ``toxicity``: 0 to 1, higher when the toxic dictionary compresses ``text`` better.
+def score(docs: DataFrame, model: Distance, into: str = "score") -> DataFrame:
+    """Add ``into``: 0 to 1, higher when the toxic dictionary compresses ``text`` better.
 
     Null and empty texts have no windows and get the curve's lowest value; a
     model fitted without both labels gives 0.5 to all. Other columns and all
@@ -155,4 +155,4 @@ def score(docs: DataFrame, model: Distance) -> DataFrame:
         for batch in texts:
             yield pd.Series([shared.value.score(t) for t in batch], dtype="float64")
 
-    return docs.withColumn("toxicity", scored("text"))
+    return docs.withColumn(into, scored("text"))
