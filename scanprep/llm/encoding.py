@@ -1,26 +1,49 @@
 """Tokenizing whole texts with a public tokenizer, remembering the words met before.
 
-A tokenizer of the byte-pair kind never joins two tokens across a place where
-a non-blank character is followed by one space and another non-blank
-character. Texts are cut there, each piece is tokenized once per worker and
-its ids are looked up from then on. ``tests/llm/test_encoding.py`` compares
-this with tokenizing the uncut text.
+A tokenizer of the byte-pair kind treats a space as the start of the word that
+follows. So a text is cut at its spaces, each word is tokenized once per worker
+together with the space before it, and its ids are looked up from then on. Runs
+of several spaces can be one token; texts that hold them are cut only where a
+single space stands between other characters. Words of Latin letters, by far
+the most, go straight to the tokenizer's model; its normaliser and splitter
+have nothing to decide there. The tests compare all this with tokenizing the
+uncut text.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
+from string import ascii_letters
 
 import numpy as np
 
 _cut = re.compile(r"(?<=\S)(?= \S)").split
-# Pieces remembered by one worker process, about 200 bytes each; beyond it the memory starts afresh.
+_plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
+# Words remembered by one worker process, about 200 bytes each; beyond it the memory starts afresh.
 MAX_REMEMBERED = 800_000
-# Longer pieces (text without spaces) are tokenized anew each time.
+# Longer ones (text without spaces) are tokenized anew each time.
 LONGEST_REMEMBERED = 64
 
 
+class _Spelling(dict):
+    """How the tokenizer's model spells a character, by code point; learnt from its normaliser and splitter."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def of(self, text: str) -> str:
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        return "".join(part for part, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(text))
+
+    def __missing__(self, code: int) -> str:
+        self[code] = self.of(chr(code))
+        return self[code]
+
+
 class Encoder:
     """Texts to token ids as little-endian unsigned 32-bit integers."""
 
@@ -29,28 +52,64 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        self.known: dict[str, bytes] = {}
+        self.spelling = _Spelling(self.tokenizer)
+        self.space = self.spelling.of(" a").removesuffix(self.spelling.of("a"))
+        self.model = self.tokenizer.model.tokenize
+        spelled = self.spelling.of(ascii_letters)
+        self.ascii = {ascii_letters: str, ascii_letters.lower(): str.lower}.get(spelled)  # a shortcut for most words
+        self.known: dict[str, bytes] = {}  # by word, with the space before it
+        self.signs: dict[str, bytes] = {}
 
-    def _fresh(self, pieces: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
 
+    def _letters(self, word: str) -> bytes:
+        """A space and a word of Latin letters."""
+        ids = self.known.get(word)
+        if ids is None:
+            spelled = self.ascii(word) if self.ascii and word.isascii() else word.translate(self.spelling)
+            ids = array("I", [t.id for t in self.model(self.space + spelled)]).tobytes()
+            if len(word) <= LONGEST_REMEMBERED:
+                self.known[word] = ids
+        return ids
+
+    def _learn(self, words: set[str]) -> dict[str, bytes]:
+        found, other = {}, []
+        for word in words:
+            match = _plain(word)
+            if match is None:
+                other.append(word)
+            elif match[2]:
+                found[word] = self._letters(match[1]) + self._sign(match[2])
+            else:
+                found[word] = self._letters(word)
+        found.update(zip(other, self._whole([f" {w}" for w in other])))
+        self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_REMEMBERED)
+        return found
+
+    def _sign(self, signs: str) -> bytes:
+        """Punctuation after a word."""
+        if signs not in self.signs:
+            if len(self.signs) > 1000:
+                self.signs.clear()
+            self.signs[signs] = self._whole([signs])[0]
+        return self.signs[signs]
+
     def __call__(self, text: str | None) -> bytes:
         """The ids of one text, joined; a null or empty text has none."""
         if not text:
             return b""
-        pieces = _cut(text)
-        known = self.known
-        new = list({p for p in pieces if p not in known})
-        if not new:
-            return b"".join([known[p] for p in pieces])
-        if len(known) > MAX_REMEMBERED:
-            known.clear()
-            new = list(set(pieces))
-        found = dict(zip(new, self._fresh(new)))
-        ids = b"".join([found[p] if p in found else known[p] for p in pieces])
-        known.update((p, i) for p, i in found.items() if len(p) <= LONGEST_REMEMBERED)
-        return ids
+        first, *words = _cut(text) if "  " in text else text.split(" ")
+        if "  " in text:
+            words = [w[1:] for w in words]
+        if len(self.known) > MAX_REMEMBERED:
+            self.known.clear()
+        ids = list(map(self.known.get, words))
+        if None in ids:
+            found = self._learn({w for w, i in zip(words, ids) if i is None})
+            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
+        return self._whole([first])[0] + b"".join(ids)
 
 
 @lru_cache(maxsize=4)
