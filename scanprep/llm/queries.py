@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanprep.llm import exact, minhash, mixing, packing, pii, quality, token_store, toxicity, vectors
+from scanprep.llm import exact, minhash, mixing, packing, pii, quality, repeats, token_store, toxicity, vectors
 from scanprep.session import materialize, run_dir
 
 
@@ -104,3 +104,9 @@ def near_copies(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings whose cosine is 0.95 or more."""
     return vectors.near_vectors(spark.read.parquet(f"{root}/embeddings.parquet"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What each document has left without the 50-byte strings that documents with smaller ids hold too."""
+    found = repeats.repeated_passages(documents(spark, root))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
