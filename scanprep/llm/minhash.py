@@ -143,15 +143,19 @@ def _sets(words: int):
     return sets
 
 
+def _share(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share at least ``percent`` percent of their union."""
+    both = np.sort(np.concatenate([a, b]), kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= percent * (len(both) - shared)
+
+
 def _similar(percent: int):
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for a, b in zip(batch.column(2), batch.column(3)):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                both = np.sort(np.concatenate([a, b]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
+                keep.append(_share(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), percent))
             yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
 
     return similar
@@ -164,27 +168,51 @@ def _with(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
     return pairs.select("a", "b", f"{column}_a", f"{column}_b")
 
 
-def _apart(rows: dict[str, np.ndarray]) -> np.ndarray:
-    """Likely pairs among a bucket's rows that different components hold; pairs with the leader are known."""
+def _open_pairs(rows: dict[str, np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places of likely pairs in a bucket's run whose texts belong to different components."""
     ids, parts, block = rows["id"], rows["component_id"], rows["block"]
     words = np.frombuffer(b"".join(rows["signature"]), np.uint64).reshape(len(ids), -1)
-    found = []
     for at in range(0, len(ids), 64):
         own = slice(at, at + 64)
-        open_pairs = (parts[own, None] != parts[None]) & (ids[own, None] < ids[None])
+        apart = (parts[own, None] != parts[None]) & (ids[own, None] < ids[None])
         if block[0] != block[-1]:
-            open_pairs &= block[own, None] != block[None]
-        a, b = np.nonzero(open_pairs)
+            apart &= block[own, None] != block[None]
+        a, b = np.nonzero(apart)
         likely = estimates(words[own][a], words[b]) >= LEAST_ESTIMATE
-        found.append(np.column_stack([ids[own][a[likely]], ids[b[likely]]]))
-    return np.concatenate(found)
+        yield a[likely] + at, b[likely]
 
 
-def _rest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hopeful(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows that are part of such a pair."""
     for rows in runs(batches, ["bucket", "first", "second"]):
-        pairs = _apart(rows)
-        if len(pairs):
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+        found = np.unique(np.concatenate([x for pair in _open_pairs(rows) for x in pair]))
+        if len(found):
+            names = ["bucket", "id", "component_id", "n", "signature"]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[name][found]) for name in names], names)
+
+
+def _connecting(percent: int):
+    def connecting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between components, confirmed on full sets; pairs that earlier links connect are passed over."""
+        for rows in runs(batches, ["bucket", "first", "second"]):
+            above: dict[int, int] = {}
+
+            def top(part: int, above: dict[int, int] = above) -> int:
+                while part in above:
+                    part = above[part]
+                return part
+
+            links, items = [], [np.frombuffer(x, np.uint64) for x in rows["items"]]
+            for pairs in _open_pairs(rows):
+                for a, b in zip(*pairs):
+                    one, other = top(rows["component_id"][a]), top(rows["component_id"][b])
+                    if one != other and _share(items[a], items[b], percent):
+                        above[one] = other
+                        links.append((rows["id"][a], rows["id"][b]))
+            if links:
+                yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["a", "b"])
+
+    return connecting
 
 
 def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id") -> DataFrame:
@@ -221,8 +249,12 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     ends = parts.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
     mixed = parts.join(ends.where("low < high").select("bucket"), "bucket").where("id <> leader")
     mixed = mixed.join(different.select("id", "signature"), "id")
-    apart = in_blocks(mixed, ["bucket"], "id", BLOCK).mapInArrow(_rest, "a long, b long").distinct()
-    more = confirmed(texts, apart.join(tried, ["a", "b"], "left_anti"), words, percent)
+    schema = "bucket long, id long, component_id long, n long, signature binary"
+    hopeful = in_blocks(mixed.select("bucket", "id", "component_id", "n", "signature"), ["bucket"], "id", BLOCK)
+    hopeful = materialize(hopeful.mapInArrow(_hopeful, schema).distinct(), "open-buckets")
+    sets = shingle_sets(texts, hopeful.select("id"), words)
+    dealt = in_blocks(hopeful.join(sets, "id"), ["bucket"], "id", BLOCK)
+    more = dealt.mapInArrow(_connecting(percent), "a long, b long")
     final = materialize(components(links.unionAll(more)), "near-components")
 
     found = sketches.select("id", "n_shingles", "digest").join(equal, "digest", "left")
@@ -234,9 +266,14 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     )
 
 
+def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, items) of the texts with the given ids; others aren't read beyond their id."""
+    sets = texts.join(ids.distinct(), "id", "left_semi").mapInArrow(_sets(words), "id long, items binary")
+    return materialize(sets, "shingle-sets")
+
+
 def confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose full shingle sets are similar enough; only their texts are read."""
+    """The pairs (a, b) of ids whose full shingle sets are similar enough."""
     pairs = materialize(pairs, "likely-pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(ids, "id", "left_semi").mapInArrow(_sets(words), "id long, items binary")
-    return _with(pairs, materialize(sets, "shingle-sets"), "items").mapInArrow(_similar(percent), "a long, b long")
+    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
+    return _with(pairs, sets, "items").mapInArrow(_similar(percent), "a long, b long")
