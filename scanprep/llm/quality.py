@@ -106,13 +106,17 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Neigh
     counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, FEATURES)
     if not len(rows):
         return Neighbours(*(np.zeros(0, np.float32),) * 5)
-    weights = (np.log((1 + len(rows)) / (1 + (counts > 0).sum(0))) + 0.3).astype(np.float32)
+    labels = rows["label"].to_numpy(np.float64)
+    del rows
+    weights = (np.log((1 + len(counts)) / (1 + np.count_nonzero(counts, axis=0))) + 0.3).astype(np.float32)
     weighted = _weighted(counts, weights)
-    mean = weighted.mean(0)
-    spread = (weighted - mean).T @ (weighted - mean)
-    axes = np.linalg.eigh(spread)[1][:, : -DIMENSIONS - 1 : -1].astype(np.float32)
+    mean, met = weighted.mean(0), np.flatnonzero(counts.any(axis=0))  # most class pairs never occur
+    weighted = weighted[:, met] - mean[met]
+    axes = np.zeros((FEATURES, min(DIMENSIONS, len(met))), np.float32)
+    axes[met] = np.linalg.eigh(weighted.T @ weighted)[1][:, : -DIMENSIONS - 1 : -1]
+    del weighted
     model = Neighbours(weights, mean, axes, np.zeros(0), np.zeros(0))
-    return Neighbours(weights, mean, axes, model.project(counts), rows["label"].to_numpy(np.float64))
+    return Neighbours(weights, mean, axes, model.project(counts), labels)
 
 
 def score(docs: DataFrame, model: Neighbours, into: str = "score") -> DataFrame:
