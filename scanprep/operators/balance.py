@@ -44,12 +44,11 @@ def read_splits(split_rows: DataFrame) -> DataFrame:
 def split_label_counts(rows: DataFrame, split_col: str = "split", label_col: str = "label") -> DataFrame:
     """Dense (split, label, n) grid: every split present x every label present, zeros filled."""
     counts = rows.groupBy(split_col, label_col).agg(F.count(F.lit(1)).alias("n"))
-    wide = counts.groupBy(label_col).pivot(split_col).agg(F.first("n"))
-    split_cols = [c for c in wide.columns if c != label_col]
-    if not split_cols:
-        return counts.select(split_col, label_col, "n")
-    long = wide.na.fill(0, subset=split_cols).unpivot(label_col, split_cols, split_col, "n")
-    return long.select(split_col, label_col, F.col("n").cast("long").alias("n"))
+    # Both sides hold one row per split or label, so their product is as small as the report.
+    grid = counts.select(split_col).distinct().crossJoin(counts.select(label_col).distinct())
+    found = counts.select(F.col(split_col).alias("_split"), F.col(label_col).alias("_label"), "n")
+    same = F.col(split_col).eqNullSafe(F.col("_split")) & F.col(label_col).eqNullSafe(F.col("_label"))
+    return grid.join(found, same, "left").select(split_col, label_col, F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
 
 def _with_shares(grid: DataFrame) -> DataFrame:

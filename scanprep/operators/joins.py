@@ -43,7 +43,6 @@ def skew_safe_join(
     max_broadcast_rows: int = 200_000,
     hot_rows: int = 1_000_000,
     salts: int = 32,
-    max_hot_keys: int = 10_000,
 ) -> DataFrame:
     """``big.join(small, on, how)`` that neither funnels a hot key into one task nor broadcasts blindly."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
@@ -55,11 +54,9 @@ def skew_safe_join(
         .groupBy(*on)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") >= int(hot_rows))
-        .orderBy(F.desc("_n"))
-        .limit(int(max_hot_keys))
         .select(*on)
     )
-    hot_rows_list = hot.collect()  # at most max_hot_keys keys
+    hot_rows_list = hot.collect()  # no more than the table's rows divided by hot_rows
     if not hot_rows_list:
         return big.join(small, on, how)
     hot_keys = F.broadcast(big.sparkSession.createDataFrame(hot_rows_list, hot.schema).withColumn(_HOT, F.lit(True)))

@@ -77,16 +77,35 @@ def export_status_counts(spark: SparkSession, root: str) -> DataFrame:
     return plan.groupBy("status", "reason").agg(F.count(F.lit(1)).alias("n"))
 
 
-def saved_images(spark: SparkSession, root: str) -> DataFrame:
-    """Saved export rows with their RGB image and frame size, built without writing files."""
+def _objects(spark: SparkSession, root: str, names: DataFrame | None) -> DataFrame:
+    """The archive's objects, or only those whose file name is in the column ``filename`` of ``names``."""
     objects = tables.scan_objects(spark, root)
-    decoded = materialize(E.decoded_stage(objects), "export-decoded")
-    m = E.export_middle_frames(decoded, _done_paths(tables.image_listing(spark, root)))
-    return m.where(F.col("status") == "saved")
+    if names is None:
+        return objects
+    wanted = names.select(F.col("filename").alias("_wanted")).distinct()
+    return objects.join(wanted, basename("object_key") == F.col("_wanted"), "left_semi")
+
+
+def frames(spark: SparkSession, root: str, names: DataFrame | None = None, only_new: bool = False) -> DataFrame:
+    """Every exportable object's RGB middle frame and its size, built without writing image files.
+
+    ``names`` restricts decoding to some file names; ``only_new`` leaves out
+    images that earlier exports have already written.
+    """
+    decoded = materialize(E.decoded_stage(_objects(spark, root, names)), "export-decoded")
+    done = _done_paths(tables.image_listing(spark, root))
+    return E.export_middle_frames(decoded, done if only_new else done.limit(0)).where(F.col("status") == "saved")
+
+
+def frame_names(spark: SparkSession, root: str) -> DataFrame:
+    """File names of the objects that have an exportable frame, planned from headers; no image is decoded."""
+    stage = materialize(E.header_stage(tables.scan_objects(spark, root)), "export-headers")
+    plan = E.export_plan(stage, _done_paths(tables.image_listing(spark, root)).limit(0))
+    return plan.where(F.col("status") == "saved").select("filename")
 
 
 def to_tensor(spark: SparkSession, root: str) -> DataFrame:
-    return Px.to_tensor(saved_images(spark, root))
+    return Px.to_tensor(frames(spark, root, only_new=True))
 
 
 def organize_images(spark: SparkSession, root: str) -> DataFrame:
@@ -155,12 +174,19 @@ def epoch_batches(spark: SparkSession, root: str, epochs: int = 3, batch_size: i
     return Sa.epoch_batches(_stored_tree(spark, root), epochs, batch_size, seed)
 
 
-def sampled_images(spark: SparkSession, root: str, samples: DataFrame) -> DataFrame:
-    """Sampled tree paths paired with the exported image of the same file name."""
-    saved = saved_images(spark, root).select(
-        F.concat(F.col("filename"), F.lit("_middle_slice_rgb.jpg")).alias("_name"), "image", "pixel_rows", "pixel_columns"
-    )
-    return samples.withColumn("_name", basename("path")).join(saved, "_name", "inner").drop("_name")
+IMAGE_ENDING = "_middle_slice_rgb.jpg"
+
+
+def source_name(path: str = "path") -> F.Column:
+    """File name of the object that a tree image was made from."""
+    return F.regexp_replace(basename(path), f"{IMAGE_ENDING}$", "")
+
+
+def sampled_images(spark: SparkSession, root: str, samples: DataFrame, only_new: bool = False) -> DataFrame:
+    """Sampled tree paths paired with the frame of the same file name; only these frames are decoded."""
+    samples = materialize(samples.withColumn("filename", source_name()), "samples")
+    found = frames(spark, root, samples, only_new).select("filename", "image", "pixel_rows", "pixel_columns")
+    return samples.join(found, "filename").drop("filename")
 
 
 # DuckDB SQL over the same tables, stating what the jobs above return.

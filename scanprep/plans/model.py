@@ -42,7 +42,7 @@ def score_images(
         fn = Mo.linear_predict_fn(load_weights(spark, weights_path))
     else:
         fn = Mo.linear_predict_fn(Mo.seeded_linear_weights())
-    saved = PI.saved_images(spark, root).select("object_key", "filename", "image", "pixel_rows", "pixel_columns")
+    saved = PI.frames(spark, root).select("object_key", "filename", "image", "pixel_rows", "pixel_columns")
     return Mo.score_images(saved, fn, batch_size=batch_size).select("object_key", "filename", "logits")
 
 
@@ -51,7 +51,7 @@ def training_images(spark: SparkSession, root: str, out: str) -> tuple[DataFrame
     splits = B.read_splits(tables.split_rows(spark, root))
     ids = B.class_index(tables.split_rows(spark, root))
     k = ids.count()
-    saved = PI.saved_images(spark, root).select("filename", "image", "pixel_rows", "pixel_columns")
+    saved = PI.frames(spark, root, splits).select("filename", "image", "pixel_rows", "pixel_columns")
     rows = (
         splits.where(F.col("split").isin("train", "val"))
         .join(ids, "label", "inner")
@@ -90,7 +90,9 @@ def augment_samples(
     split: str = "train",
 ) -> DataFrame:
     """``j`` augmented copies of each of ``i`` sampled tree images (matched to exported frames)."""
-    samples = Sa.sample_rows(PI.image_tree(spark, root), split, i, seed)
+    tree = PI.image_tree(spark, root).withColumn("filename", PI.source_name())
+    usable = tree.join(PI.frame_names(spark, root), "filename", "left_semi").drop("filename")
+    samples = Sa.sample_rows(usable, split, i, seed)
     paired = PI.sampled_images(spark, root, samples)
     return Au.augment(paired, j, augmentation, seed).select("path", "label", "rep", "image", "pixel_rows", "pixel_columns")
 
@@ -105,5 +107,5 @@ def transform_grid(
 ) -> DataFrame:
     """Each named transform applied to one sampled image per chosen class."""
     samples = Sa.sample_classes(PI.image_tree(spark, root), split, max_classes, seed)
-    paired = PI.sampled_images(spark, root, samples)
+    paired = PI.sampled_images(spark, root, samples, only_new=True)
     return Au.transform_grid(paired, transforms).select("path", "class_id", "name", "image")

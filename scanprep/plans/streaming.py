@@ -16,19 +16,28 @@ from scanprep.session import run_dir
 from scanprep.sources import tables
 from scanprep.streaming import archive as S
 
-LISTING_FILE = "scan_objects.parquet"
+LISTING = "scan_objects.parquet"
+
+
+def listing_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The archive listing as a stream, whether the table is one file or a folder of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{root}/{LISTING}")
+    store = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if store.getFileStatus(path).isDirectory():
+        return S.archive_stream(spark, f"{root}/{LISTING}")
+    return S.archive_stream(spark, root, LISTING)
 
 
 def streaming_catalog(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream-catalog")
-    S.catalog_stream(S.archive_stream(spark, root, LISTING_FILE), f"{base}/catalog", f"{base}/checkpoint")
+    S.catalog_stream(listing_stream(spark, root), f"{base}/catalog", f"{base}/checkpoint")
     return spark.read.parquet(f"{base}/catalog").select(*C.CATALOG_COLUMNS)
 
 
 def streaming_modality_counts(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream-counts")
     S.modality_counts_stream(
-        spark, S.archive_stream(spark, root, LISTING_FILE), f"{base}/counts", f"{base}/checkpoint", f"{base}/staging"
+        spark, listing_stream(spark, root), f"{base}/counts", f"{base}/checkpoint", f"{base}/staging"
     )
     return S.read_modality_counts(spark, f"{base}/counts")
 
@@ -38,7 +47,7 @@ def streaming_labelled_files(spark: SparkSession, root: str) -> DataFrame:
     labels = L.parse_label_sheet(tables.label_sheet(spark, root))
     S.labelled_files_stream(
         spark,
-        S.archive_stream(spark, root, LISTING_FILE),
+        listing_stream(spark, root),
         labels,
         f"{base}/labelled",
         f"{base}/checkpoint",
@@ -49,7 +58,7 @@ def streaming_labelled_files(spark: SparkSession, root: str) -> DataFrame:
 def incremental_export(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream-export")
     S.export_stream(
-        spark, S.archive_stream(spark, root, LISTING_FILE), tables.image_listing(spark, root), f"{base}/out", f"{base}/checkpoint"
+        spark, listing_stream(spark, root), tables.image_listing(spark, root), f"{base}/out", f"{base}/checkpoint"
     )
     return S.read_export_manifest(spark, f"{base}/out")
 

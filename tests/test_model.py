@@ -26,7 +26,7 @@ def test_scores_match_the_linear_model(spark, data_dir):
     assert rows and all(len(r.logits) == 20 for r in rows)
     from scanprep.plans import images
 
-    saved = {r.object_key: r for r in images.saved_images(spark, root).collect()}
+    saved = {r.object_key: r for r in images.frames(spark, root).collect()}
     for r in rows[:10]:
         s = saved[r.object_key]
         x = Mo._resize_grey(bytes(s.image), s.pixel_rows, s.pixel_columns, Mo.INPUT_SIZE)
@@ -43,7 +43,7 @@ def test_augmentation_is_seeded_and_identity_grid_keeps_bytes(spark, data_dir):
     assert {r.name for r in grid} == {"Original", "Flip"}
     from scanprep.plans import images
 
-    saved = {r.filename + "_middle_slice_rgb.jpg": r for r in images.saved_images(spark, root).collect()}
+    saved = {r.filename + "_middle_slice_rgb.jpg": r for r in images.frames(spark, root).collect()}
     for r in grid:
         s = saved[r.path.rsplit("/", 1)[-1]]
         img = np.frombuffer(bytes(s.image), dtype=np.uint8).reshape(s.pixel_rows, s.pixel_columns, 3)
