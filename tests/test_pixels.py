@@ -146,7 +146,7 @@ def test_export_round_trip(spark, data_dir, folder, tmp_path):
 
 def test_to_tensor_layout(spark, data_dir):
     root = os.path.join(data_dir, "sf0.01")
-    saved = {r.object_key: r for r in images.saved_images(spark, root).collect()}
+    saved = {r.object_key: r for r in images.frames(spark, root, only_new=True).collect()}
     rows = images.to_tensor(spark, root).collect()
     assert len(rows) == len(saved) > 0
     for r in rows[:25]:
