@@ -104,13 +104,15 @@ def resolve_work_list(work: DataFrame, objects: DataFrame) -> DataFrame:
 def allow_list(objects: DataFrame, work: DataFrame) -> DataFrame:
     """DICOM objects whose base name is on the work list (a semi-join: no repeats)."""
     objs = objects.where(is_dicom("object_key")).select("object_key", basename("object_key").alias("filename"))
-    return objs.join(work.select("filename"), "filename", "left_semi").select("object_key", "filename")
+    names = work.select("filename").distinct()
+    return skew_safe_join(objs, names, ["filename"], "left_semi", ["object_key"]).select("object_key", "filename")
 
 
 def pending_exports(objects: DataFrame, listing: DataFrame) -> DataFrame:
     """DICOM objects whose exported image is not listed with a non-zero size."""
-    done = listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("output_path"))
+    done = listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("output_path")).distinct()
     objs = objects.where(is_dicom("object_key")).select(
         "object_key", basename("object_key").alias("filename"), export_path("object_key").alias("output_path")
     )
-    return objs.join(done, "output_path", "left_anti").select("object_key", "filename", "output_path")
+    left = skew_safe_join(objs, done, ["output_path"], "left_anti", ["object_key"])
+    return left.select("object_key", "filename", "output_path")

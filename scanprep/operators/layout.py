@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanprep.functions.paths import EXPORT_FOLDER, IMAGE_SUFFIX, TREE_FOLDER, escape_label, split_name
+from scanprep.operators.joins import skew_safe_join
 
 
 def organize_plan(split_rows: DataFrame, listing: DataFrame) -> DataFrame:
@@ -33,8 +34,8 @@ def organize_plan(split_rows: DataFrame, listing: DataFrame) -> DataFrame:
         "target_path",
         F.concat_ws("/", F.lit(TREE_FOLDER), F.col("split"), escape_label("label"), F.concat(F.col("filename"), F.lit(IMAGE_SUFFIX))),
     )
-    found = listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("source_path")).withColumn("_ok", F.lit(True))
-    j = rows.join(found, "source_path", "left")
+    found = listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("source_path")).distinct()
+    j = skew_safe_join(rows, found.withColumn("_ok", F.lit(True)), ["source_path"], "left")
     status = F.when(F.col("_ok").isNotNull(), F.lit("copied")).otherwise(F.lit("missing"))
     return j.select("split", "label", "filename", "source_path", "target_path", status.alias("status"))
 
@@ -76,7 +77,7 @@ def _copier(src_root: str, dst_root: str):
 
 
 def copy_images(plan: DataFrame, src_root: str, dst_root: str) -> DataFrame:
-    """Copy every 'copied' row's source image to its target path; returns bytes per target."""
+    """Copy every 'copied' row's source image to its target path; returns bytes per target, -1 for a source that is gone."""
     todo = plan.where(F.col("status") == "copied").select("source_path", "target_path").distinct()
     return todo.mapInPandas(_copier(src_root, dst_root), _COPIED)
 

@@ -54,12 +54,45 @@ def manifest_upsert(manifest: DataFrame) -> DataFrame:
     return consolidate_manifest(manifest).drop("_order")
 
 
+def run_headers(manifest: DataFrame, new: bool) -> DataFrame:
+    """A run's consolidated manifest as input of ``merge_run``; ``new`` marks the run that is merged into the others."""
+    rows = consolidate_manifest(manifest).drop("rows", "_order")
+    return rows.withColumns({"header_from": F.lit(None).cast("string"), "_new": F.lit(new)})
+
+
+def merge_run(rows: DataFrame) -> DataFrame:
+    """Stored rows and those of a new run -> one per file name; the new run's header wins when it has a modality.
+
+    ``header_from`` tells which side gave the header when a run last named the
+    file. The result can be stored and merged again; merging the same run a
+    second time changes nothing.
+    """
+    order = F.when(F.col("modality").isNotNull(), F.when(F.col("_new"), 0).otherwise(1))
+    merged = rows.groupBy("filename").agg(
+        F.bool_or("exported").alias("exported"),
+        F.min_by(F.struct(*HEADER_COLUMNS, "_new"), order).alias("h"),
+        F.bool_or("_new").alias("_named"),
+        F.max("header_from").alias("_before"),
+        F.min("first_written").alias("first_written"),
+        F.max("last_written").alias("last_written"),
+    )
+    side = F.when(F.col("h._new"), "new").when(F.col("_named"), "stored").otherwise(F.coalesce("_before", F.lit("stored")))
+    return merged.select(
+        "filename",
+        "exported",
+        *[F.col(f"h.{c}").alias(c) for c in HEADER_COLUMNS],
+        F.when(F.col("h").isNotNull(), side).alias("header_from"),
+        "first_written",
+        "last_written",
+        F.lit(False).alias("_new"),
+    )
+
+
 def reduce_manifest(rows: DataFrame) -> DataFrame:
     """Consolidated rows of several batches (a stored table plus new rows) -> one per file name.
 
     The header with the smallest ``_order`` wins, exactly as if all raw rows
-    had been consolidated together; ``rows`` adds up, so each batch of raw
-    manifest rows is merged once.
+    had been consolidated together; ``rows`` adds up.
     """
     return rows.groupBy("filename").agg(
         F.bool_or("exported").alias("exported"),

@@ -36,20 +36,26 @@ def rank_within(
     tie_col: str | None = None,
     digits: int = 3,
     rank_col: str = "rank",
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Add ``rank_col``: 1-based position of each row in its group by ``order_col`` (a hex hash).
 
-    ``tie_col`` breaks equal hashes. Group columns must not be NULL.
+    ``tie_col`` breaks equal hashes. With ``weight_col`` the position is the
+    running sum of the weights, the row's own included. Group columns must not
+    be NULL.
     """
     order = [F.col(order_col)] + ([F.col(tie_col)] if tie_col else [])
     b = df.withColumn("_bucket", hash_bucket(F.col(order_col), digits))
-    counts = b.groupBy(*group_cols, "_bucket").agg(F.count(F.lit(1)).alias("_nb"))
+    size = F.sum(weight_col) if weight_col else F.count(F.lit(1))
+    counts = b.groupBy(*group_cols, "_bucket").agg(size.alias("_nb"))
     # groups x 16^digits rows at most: small enough for one window per group.
     w_prev = Window.partitionBy(*group_cols).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group_cols, "_bucket", F.coalesce(F.sum("_nb").over(w_prev), F.lit(0)).alias("_off"))
     w_in = Window.partitionBy(*group_cols, "_bucket").orderBy(*order)
+    so_far = w_in.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = F.sum(weight_col).over(so_far) if weight_col else F.row_number().over(w_in)
     joined = b.join(offsets, [*group_cols, "_bucket"], "inner")
-    return joined.withColumn(rank_col, F.row_number().over(w_in) + F.col("_off")).drop("_bucket", "_off")
+    return joined.withColumn(rank_col, within + F.col("_off")).drop("_bucket", "_off")
 
 
 def largest_remainder(

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanprep.functions.hashing import seeded_hash
+from scanprep.operators.joins import skew_safe_join
 from scanprep.operators.ranking import broadcast_if_small, largest_remainder, rank_within
 
 SPLITS = ("train", "val", "test")
@@ -110,6 +111,36 @@ def stratified_split(
     return ranked.withColumn("split", split).drop("t_c", "v_c", "_h", "_rank")
 
 
+def split_by_group(
+    df: DataFrame,
+    group_col: str = "studyid",
+    label_col: str = "label",
+    key_col: str = "filename",
+    train_ratio: float = 0.7,
+    val_ratio: float = 0.15,
+    test_ratio: float = 0.15,
+    min_samples: int = 30,
+    seed: int = 42,
+) -> DataFrame:
+    """Rows of kept labels with a ``split`` column that is the same for all rows of a group.
+
+    Within a label, groups line up by seeded hash, each as long as its number
+    of rows, and fall in the split that holds their middle. So a split misses
+    its share of a label by at most the label's largest group. A group with
+    several labels counts under the first of them in code-point order.
+    """
+    check_ratios(train_ratio, val_ratio, test_ratio)
+    kept = df.join(broadcast_if_small(min_support(df, label_col, min_samples).select(label_col)), label_col, "left_semi")
+    groups = kept.groupBy(group_col).agg(F.min(label_col).alias("_label"), F.count(F.lit(1)).alias("_rows"))
+    groups = groups.withColumn("_h", seeded_hash(seed, F.col(group_col)))
+    totals = groups.groupBy("_label").agg(F.sum("_rows").alias("_total"))
+    lined = rank_within(groups, ["_label"], "_h", group_col, rank_col="_end", weight_col="_rows")
+    middle = (F.col("_end") - F.col("_rows") / 2) / F.col("_total")
+    split = F.when(middle < train_ratio, "train").when(middle < train_ratio + val_ratio, "val").otherwise("test")
+    chosen = lined.join(broadcast_if_small(totals), "_label").select(group_col, split.alias("split"))
+    return skew_safe_join(kept, chosen, [group_col], "inner", [key_col])
+
+
 def split_distribution(quotas: DataFrame, label_col: str = "label") -> DataFrame:
     """Files per (split, label) and their share of the split, from the quota table.
 

@@ -89,6 +89,26 @@ def stratified_split(
     )
 
 
+def split_by_patient(
+    spark: SparkSession,
+    root: str,
+    train_ratio: float = 0.7,
+    val_ratio: float = 0.15,
+    test_ratio: float = 0.15,
+    min_samples: int = 30,
+    seed: int = 42,
+) -> DataFrame:
+    """Split labelled files so that no patient is in two splits; write one table per split."""
+    S.check_ratios(train_ratio, val_ratio, test_ratio)
+    labelled = materialize(labelled_files(spark, root), "labelled")
+    ratios = {"train_ratio": train_ratio, "val_ratio": val_ratio, "test_ratio": test_ratio}
+    split = S.split_by_group(labelled, **ratios, min_samples=min_samples, seed=seed)
+    split = split.select("filename", "studyid", "label", "subdiscipline", "split")
+    out = run_dir(spark, "patient-splits")
+    split.write.partitionBy("split").parquet(out)
+    return spark.read.schema(split.schema).parquet(out).select(*split.columns)
+
+
 def diagnosis_split_distribution(spark: SparkSession, root: str) -> DataFrame:
     """Files of each kept diagnosis per split and their share, from the split's sizing rule."""
     quotas = S.split_quotas(labelled_files(spark, root), "label")

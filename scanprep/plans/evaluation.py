@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scanprep.operators import labels as L
 from scanprep.operators import metrics as Me
+from scanprep.operators import patient_metrics as Pm
+from scanprep.plans.dataset import PARSED_LABELS_SQL
+from scanprep.session import materialize
 from scanprep.sources import tables
 
 
@@ -60,6 +65,29 @@ def class_members(spark: SparkSession, root: str) -> DataFrame:
     return Me.class_members(_scores(spark, root))
 
 
+def _scores_with_patients(spark: SparkSession, root: str) -> DataFrame:
+    scores = _scores(spark, root)
+    patients = materialize(Pm.file_patients(tables.scan_objects(spark, root), scores), "file-patients")
+    return Pm.with_patients(scores, patients)
+
+
+def leakage_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy on files and patients that the training split holds, against that on unseen patients."""
+    training = tables.split_rows(spark, root).where(F.col("split_file") == "train.csv")
+    return Pm.leakage_effect(_scores_with_patients(spark, root), training)
+
+
+def any_diagnosis_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy accepting every diagnosis that the sheet gives a patient."""
+    labels = L.parse_label_sheet(tables.label_sheet(spark, root))
+    return Pm.any_diagnosis_accuracy(_scores_with_patients(spark, root), labels, tables.label_aliases(spark, root))
+
+
+def patient_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """Diagnoses of patients from all their images."""
+    return Pm.patient_predictions(_scores_with_patients(spark, root))
+
+
 # DuckDB SQL over the same tables, stating what the jobs above return.
 
 _SCORED = """
@@ -195,3 +223,49 @@ UNION ALL SELECT run_id, split, NULL, avg(auc), NULL, NULL FROM a GROUP BY run_i
 CLASS_MEMBERS_SQL = """
 SELECT target, list(sample_id ORDER BY sample_id) AS sample_ids, count(*) AS n FROM model_scores GROUP BY target
 """
+
+_FILE_PATIENTS = f"""
+fp AS (SELECT regexp_extract(object_key, '[^/]*$') AS filename, split_part(arg_min(ROW(patient_name), object_key)[1], '^', 1) AS patient
+       FROM scan_objects GROUP BY 1),
+s AS (SELECT x.*, fp.patient FROM {_SCORED} x LEFT JOIN fp ON fp.filename = x.filename)
+"""
+
+LEAKAGE_EFFECT_SQL = f"""
+WITH {_FILE_PATIENTS},
+t AS (SELECT * FROM split_rows WHERE split_file = 'train.csv'),
+seen AS (
+  SELECT s.*, CASE WHEN filename IN (SELECT filename FROM t WHERE filename IS NOT NULL) THEN 'file'
+                   WHEN patient IS NULL THEN 'unknown'
+                   WHEN patient IN (SELECT studyid FROM t WHERE studyid IS NOT NULL) THEN 'patient' ELSE 'unseen' END AS seen
+  FROM s)
+SELECT run_id, split, seen, count(*), count(*) FILTER (pred = target), count(*) FILTER (pred = target) / count(*)
+FROM seen GROUP BY run_id, split, seen
+"""
+
+ANY_DIAGNOSIS_ACCURACY_SQL = f"""
+WITH {_FILE_PATIENTS},
+sheet AS ({PARSED_LABELS_SQL}),
+known AS (SELECT DISTINCT studyid, class_id FROM sheet JOIN label_aliases USING (label) WHERE class_id IS NOT NULL),
+c AS (
+  SELECT s.*, coalesce(pred = target, false) AS hit,
+         coalesce(pred <> target, false) AND EXISTS (SELECT 1 FROM known WHERE studyid = patient AND class_id = pred) AS near
+  FROM s)
+SELECT run_id, split, count(*), count(*) FILTER (hit), count(*) FILTER (near), count(*) FILTER (hit) / count(*),
+       count(*) FILTER (hit OR near) / count(*)
+FROM c GROUP BY run_id, split
+"""
+
+PATIENT_PREDICTIONS_SQL = f"""
+WITH {_FILE_PATIENTS},
+p AS (
+  SELECT run_id, split, patient, k,
+         avg(exp(logits[k + 1]::DOUBLE) / list_sum(list_transform(logits, lambda y: exp(y::DOUBLE)))) AS mean
+  FROM s, range(20) t(k) WHERE patient IS NOT NULL GROUP BY ALL),
+best AS (SELECT *, row_number() OVER (PARTITION BY run_id, split, patient ORDER BY round(mean, 12) DESC, k) AS rn FROM p),
+targets AS (
+  SELECT run_id, split, patient, target, sum(count(*)) OVER (PARTITION BY run_id, split, patient) AS images,
+         row_number() OVER (PARTITION BY run_id, split, patient ORDER BY count(*) DESC, target) AS rn
+  FROM s WHERE patient IS NOT NULL GROUP BY run_id, split, patient, target)
+SELECT b.run_id, b.split, b.patient, CAST(images AS BIGINT), CAST(k AS INTEGER), mean, target
+FROM best b JOIN targets t ON b.run_id = t.run_id AND b.split = t.split AND b.patient = t.patient AND b.rn = 1 AND t.rn = 1
+"""

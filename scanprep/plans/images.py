@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scanprep.functions.paths import basename
+from scanprep.functions.paths import basename, tree_path
 from scanprep.operators import export as E
 from scanprep.operators import images as I
 from scanprep.operators import layout as Lo
 from scanprep.operators import pixels as Px
 from scanprep.operators import sampling as Sa
-from scanprep.session import materialize, read_parquet_or_none, run_dir
+from scanprep.operators.ranking import broadcast_if_small
+from scanprep.plans import dataset
+from scanprep.session import materialize, qualified, read_parquet_or_none, run_dir
 from scanprep.sources import tables
+from scanprep.sources.files import list_files
 
 log = logging.getLogger(__name__)
 
@@ -49,10 +52,10 @@ def run_export(spark: SparkSession, objects: DataFrame, listing: DataFrame, out_
     done = _done_paths(listing)
     if earlier is not None:
         done = done.unionByName(earlier.where(F.col("status") == "saved").select("output_path"))
+        # What the manifest has is settled: it is neither read for pixels nor decoded again.
+        objects = objects.join(earlier.select("object_key"), "object_key", "left_anti")
     decoded = materialize(E.decoded_stage(objects), "export-decoded")
     staged = E.export_middle_frames(decoded, done)
-    if earlier is not None:
-        staged = staged.join(earlier.select("object_key"), "object_key", "left_anti")
     stage_dir = run_dir(spark, "export-stage")
     staged.write.mode("overwrite").parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
@@ -65,8 +68,9 @@ def _read_manifest(spark: SparkSession, manifest_dir: str) -> DataFrame | None:
     return read_parquet_or_none(spark, manifest_dir)
 
 
-def export_middle_frames(spark: SparkSession, root: str) -> DataFrame:
-    out = run_dir(spark, "export")
+def export_middle_frames(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Export into the folder ``out``, going on where earlier runs into it stopped; by default into a new one."""
+    out = qualified(spark, out) if out else run_dir(spark, "export")
     return run_export(spark, tables.scan_objects(spark, root), tables.image_listing(spark, root), out)
 
 
@@ -108,28 +112,47 @@ def to_tensor(spark: SparkSession, root: str) -> DataFrame:
     return Px.to_tensor(frames(spark, root, only_new=True))
 
 
-def organize_images(spark: SparkSession, root: str) -> DataFrame:
-    """Plan the split/label tree and warn about missing sources (the job goes on).
+def organize_images(spark: SparkSession, root: str, source: str | None = None, target: str | None = None) -> DataFrame:
+    """Lay exported images out by split and label, and warn about missing sources (the job goes on).
 
-    Copying needs the exported files themselves; ``organize_and_copy`` runs
-    the copy when a source folder is given.
+    Images are copied from the folder ``source`` to the folder ``target``, in
+    both of which the plan's paths are relative; without them it is a plan only.
     """
     plan = materialize(Lo.organize_plan(tables.split_rows(spark, root), tables.image_listing(spark, root)), "organize")
-    _warn_missing(plan)
-    return plan
-
-
-def _warn_missing(plan: DataFrame) -> None:
     missing = plan.where(F.col("status") == "missing").count()
     if missing:
         log.warning("%d split rows have no exported source image; they are reported as 'missing'", missing)
+    if source and target:
+        copies = materialize(Lo.copy_images(plan, qualified(spark, source), qualified(spark, target)), "copies")
+        gone = copies.where(F.col("copied_bytes") < 0).count()
+        if gone:
+            log.warning("%d listed images are gone from %s and were not copied", gone, source)
+    return plan
 
 
-def organize_and_copy(spark: SparkSession, root: str, src_root: str, dst_root: str) -> DataFrame:
-    plan = materialize(Lo.organize_plan(tables.split_rows(spark, root), tables.image_listing(spark, root)), "organize")
-    _warn_missing(plan)
-    Lo.copy_images(plan, src_root, dst_root).count()
-    return plan
+def build_training_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every labelled tomography file that has an image, with its split, class and image.
+
+    The images are also written under ``out`` (default: a new folder), in one
+    folder per split and label. Labelled files without an image are counted in
+    the log.
+    """
+    split = dataset.stratified_split(spark, root)
+    every = split.select("label").distinct()
+    ids = every.withColumn("class_id", F.row_number().over(Window.orderBy("label")) - 1)  # one row per class
+    images = frames(spark, root, split).select("filename", "object_key", "image", "pixel_rows", "pixel_columns")
+    found = split.join(broadcast_if_small(ids), "label").join(images, "filename")
+    found = materialize(found, "training-set")
+    log.info("%d labelled files have no image", split.count() - found.count())
+    placed = found.withColumns({"status": F.lit("saved"), "output_path": tree_path("split", "label", "filename")})
+    E.write_images(placed, qualified(spark, out) if out else run_dir(spark, "training-images")).count()
+    height, width = F.col("pixel_rows").alias("height"), F.col("pixel_columns").alias("width")
+    return found.select("filename", "split", "label", "class_id", "object_key", height, width, "image")
+
+
+def refresh_listing(spark: SparkSession, folder: str) -> DataFrame:
+    """The files really in an output folder, stored and returned in the form of ``image_listing``."""
+    return materialize(list_files(spark, qualified(spark, folder)), "image-listing")
 
 
 def image_tree(spark: SparkSession, root: str) -> DataFrame:

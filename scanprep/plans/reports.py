@@ -111,16 +111,35 @@ def export_tally(spark: SparkSession, root: str) -> DataFrame:
     return M.export_tally(tables.export_manifest(spark, root))
 
 
-def manifest_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Consolidate all manifest rows and merge them into a stored manifest table by file name.
+def manifest_upsert(spark: SparkSession, root: str, table: str | None = None, run: str = "first") -> DataFrame:
+    """Consolidate all manifest rows and merge them into the stored manifest at ``table`` by file name.
 
-    The stored table is bucketed by file name; the merge rewrites only the
-    buckets the new rows touch.
+    The table keeps each run's consolidated rows in a folder of their own and
+    is reduced when read, so storing a run again replaces it and changes
+    nothing. Without ``table`` a new one is made.
     """
-    current = M.consolidate_manifest(tables.export_manifest(spark, root))
-    base = run_dir(spark, "manifest")
-    U.upsert(spark, f"{base}/table", current, "filename", M.reduce_manifest, f"{base}/staging")
-    return U.read_table(spark, f"{base}/table").drop("_order")
+    current = M.consolidate_manifest(tables.export_manifest(spark, root)).withColumn("run", F.lit(run))
+    table = table or run_dir(spark, "manifest")
+    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(table)
+    return M.reduce_manifest(spark.read.schema(current.schema).parquet(table)).drop("_order")
+
+
+def manifest_merge(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merge the manifest of a later export run into the stored one, whose headers it replaces where it has any.
+
+    ``table`` is a stored manifest that earlier calls made; without it one is
+    made from the earlier runs' rows first. Only the buckets of file names
+    that the run touches are rewritten.
+    """
+    staging = run_dir(spark, "manifest-staging")
+    if table is None:
+        table = run_dir(spark, "merged-manifest")
+        stored = M.run_headers(tables.export_manifest(spark, root), new=False)
+        U.upsert(spark, table, stored, "filename", M.merge_run, f"{staging}/stored")
+    rerun = M.run_headers(tables.rerun_manifest(spark, root), new=True)
+    U.upsert(spark, table, rerun, "filename", M.merge_run, f"{staging}/new")
+    merged = spark.read.schema(rerun.schema).parquet(table)
+    return merged.select("filename", "exported", *M.HEADER_COLUMNS, "header_from", "first_written", "last_written")
 
 
 def output_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -300,6 +319,18 @@ SELECT a.filename, a.exported, h.modality, h.sop_class_uid, h.laterality, h.pati
 FROM a LEFT JOIN h ON a.filename = h.filename
 """
 
+def _manifest_sql(table: str) -> str:
+    return f"({MANIFEST_UPSERT_SQL.replace('export_manifest', table)})"
+
+
+MANIFEST_MERGE_SQL = f"""
+SELECT filename, coalesce(o.exported, false) OR coalesce(n.exported, false) AS exported,
+       {", ".join(f"CASE WHEN n.modality IS NOT NULL THEN n.{c} ELSE o.{c} END AS {c}" for c in M.HEADER_COLUMNS)},
+       CASE WHEN n.modality IS NOT NULL THEN 'new' WHEN o.modality IS NOT NULL THEN 'stored' END AS header_from,
+       least(o.first_written, n.first_written) AS first_written, greatest(o.last_written, n.last_written) AS last_written
+FROM {_manifest_sql("export_manifest")} o FULL JOIN {_manifest_sql("rerun_manifest")} n USING (filename)
+"""
+
 OUTPUT_RECONCILE_SQL = """
 WITH ex AS (
   SELECT path, size_bytes,

@@ -9,9 +9,11 @@ on the session; nothing here handles credentials.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 
 from scanprep.functions.paths import split_name
 from scanprep.operators.ranking import broadcast_if_small
+from scanprep.session import materialize
 from scanprep.sources.tables import SCAN_OBJECTS, SPLIT_ROWS, WORK_LIST
 
 
@@ -46,6 +49,36 @@ def list_objects(spark: SparkSession, uri: str, recursive: bool = True, glob: st
     )
 
 
+def list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """Every file at any depth under ``uri``: ``path`` relative to it, ``size_bytes`` and ``last_modified``.
+
+    Names are those on disk, unescaped; empty files and names that start with
+    '.' or '_', which Spark's own listing skips, count too. Folders of one
+    depth are listed in parallel, then those of the next.
+    """
+
+    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from pyarrow import fs as pafs
+
+        fs, base = pafs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for folder in batch.column(0).to_pylist():
+                found = fs.get_file_info(pafs.FileSelector(f"{base}/{folder}".rstrip("/")))
+                rows = [(f"{folder}/{i.base_name}".lstrip("/"), i.size, i.mtime, i.type == pafs.FileType.Directory) for i in found]
+                columns = zip(*rows) if rows else ([],) * 4
+                types = (pa.string(), pa.int64(), pa.timestamp("us", "UTC"), pa.bool_())
+                names = ["path", "size_bytes", "last_modified", "folder"]
+                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+    schema = "path string, size_bytes long, last_modified timestamp, folder boolean"
+    folders, levels = spark.createDataFrame([("",)], "path string"), []
+    while not levels or not folders.isEmpty():
+        spread = folders.repartition(F.col("path"))
+        levels.append(materialize(spread.mapInArrow(children, schema), "folder-level"))
+        folders = levels[-1].where("folder").select("path")
+    return reduce(DataFrame.unionAll, levels).where(~F.col("folder")).drop("folder")
+
+
 def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 

@@ -123,6 +123,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "label_aliases": LABEL_ALIASES,
     "work_list": WORK_LIST,
     "export_manifest": EXPORT_MANIFEST,
+    "rerun_manifest": EXPORT_MANIFEST,
     "image_listing": IMAGE_LISTING,
     "split_rows": SPLIT_ROWS,
     "model_scores": MODEL_SCORES,
@@ -159,6 +160,10 @@ def export_manifest(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "export_manifest")
 
 
+def rerun_manifest(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "rerun_manifest")
+
+
 def image_listing(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "image_listing")
 

@@ -14,6 +14,7 @@ TABLES = [
     "label_aliases",
     "work_list",
     "export_manifest",
+    "rerun_manifest",
     "image_listing",
     "split_rows",
     "model_scores",

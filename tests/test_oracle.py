@@ -41,6 +41,7 @@ CASES = {
     "group_sizes": (reports.group_sizes, reports.GROUP_SIZES_SQL),
     "export_tally": (reports.export_tally, reports.EXPORT_TALLY_SQL),
     "manifest_upsert": (reports.manifest_upsert, reports.MANIFEST_UPSERT_SQL),
+    "manifest_merge": (reports.manifest_merge, reports.MANIFEST_MERGE_SQL),
     "output_reconcile": (reports.output_reconcile, reports.OUTPUT_RECONCILE_SQL),
     "read_splits": (reports.read_splits, reports.READ_SPLITS_SQL),
     "split_balance_report": (reports.split_balance_report, reports.SPLIT_BALANCE_REPORT_SQL),
@@ -62,6 +63,9 @@ CASES = {
     "sample_accuracy": (evaluation.sample_accuracy, evaluation.SAMPLE_ACCURACY_SQL),
     "top_k_accuracy": (evaluation.top_k_accuracy, evaluation.TOP_K_ACCURACY_SQL),
     "roc_auc": (evaluation.roc_auc, evaluation.ROC_AUC_SQL),
+    "leakage_effect": (evaluation.leakage_effect, evaluation.LEAKAGE_EFFECT_SQL),
+    "any_diagnosis_accuracy": (evaluation.any_diagnosis_accuracy, evaluation.ANY_DIAGNOSIS_ACCURACY_SQL),
+    "patient_predictions": (evaluation.patient_predictions, evaluation.PATIENT_PREDICTIONS_SQL),
     "class_members": (evaluation.class_members, evaluation.CLASS_MEMBERS_SQL),
     "probe_pixels": (images.probe_pixels, images.PROBE_PIXELS_SQL),
     "volume_candidates": (images.volume_candidates, images.VOLUME_CANDIDATES_SQL),
