@@ -12,6 +12,7 @@ uncut text.
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from functools import lru_cache
@@ -48,6 +49,8 @@ class Encoder:
     """Texts to token ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
+        # Spark already runs a task on every core; a pool of threads for a few words at a time only burns them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
