@@ -15,23 +15,24 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import cached_property
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanprep.llm.labelled import labelled_sample
 
 PER_CLASS = 1000  # labelled texts of each class that the dictionaries and the curve are fitted on
+BACKGROUND = 30_000  # ordinary texts that telling words are held against
 COMMON_WORDS = 1500
 PHRASE_WORDS = 6
 LEVEL = 9
-SHORTEST, LONGEST = 4, 12  # letters of a telling word beginning
-LEAST_SHARE = 0.005  # of the toxic texts that a word beginning must account for
+LONGEST = 12  # letters of a telling word beginning
 TIMES_RARER = 20  # in ordinary texts
 WINDOW_CHARS = 32
 MAX_REMEMBERED = 1_000_000  # windows whose savings a worker remembers, about 100 bytes each
@@ -47,26 +48,75 @@ def windows(text: str | None) -> list[str]:
     return [w[at : at + WINDOW_CHARS] for w in words for at in range(0, len(w), WINDOW_CHARS)]
 
 
-def telling_beginnings(toxic: list[set[str]], ordinary: list[set[str]]) -> list[str]:
-    """Few word beginnings that account for most toxic texts, found by taking the most telling one again and again."""
+def beginnings(word: str) -> list[str]:
+    """Up to ``LONGEST`` letters; the blank after a short word tells it from longer ones."""
+    return [f"{word} "[:n] for n in range(1, min(len(word) + 1, LONGEST) + 1)]
 
-    def beginnings(words: set[str]) -> set[str]:
-        return {w[:n] for w in words for n in range(SHORTEST, min(len(w), LONGEST) + 1)}
 
-    usual = Counter(b for words in ordinary for b in beginnings(words))
-    left = [beginnings(words) for words in toxic]
-    spread = Counter(b for own in left for b in own)
-    least = max(2, LEAST_SHARE * len(toxic))
-    rare = {b: n for b, n in spread.items() if n >= least and n * len(ordinary) > TIMES_RARER * usual[b] * len(toxic)}
-    odds = {b: math.log((n + 0.5) / (usual[b] + 0.5)) for b, n in rare.items()}
-    left, found = [own & rare.keys() for own in left], []
-    while counts := Counter(b for own in left for b in own):
-        best = max(counts, key=lambda b: (counts[b] * odds[b], len(b), b))
-        if counts[best] < least:
-            break
+def fresh_words(texts: list[str]) -> list[set[str]]:
+    """The words of each text, without those that an earlier text has in the same run of five words, as copies do."""
+    seen, out = set(), []
+    for text in texts:
+        words = windows(text)
+        padded = ["", "", *words, "", ""]
+        places = [hash(tuple(padded[at : at + 5])) for at in range(len(words))]
+        out.append({w for w, place in zip(words, places) if place not in seen})
+        seen.update(places)
+    return out
+
+
+def telling_beginnings(toxic: list[set[str]], usual: Callable[[set[str]], tuple[Counter, int]]) -> list[str]:
+    """Every word beginning that is much rarer in ordinary texts, and in more toxic ones than chance explains.
+
+    ``usual`` counts the ordinary texts that have each of some beginnings, and
+    all ordinary texts. The most telling beginning is taken first; the words
+    that it begins no longer count for others, while their texts do.
+    """
+    spread = Counter(b for words in toxic for b in {b for w in words for b in beginnings(w)})
+    common, texts = usual({b for b, n in spread.items() if n > 1})
+    share = len(toxic) / max(1, len(toxic) + texts)
+
+    def telling(b: str, n: int) -> bool:
+        u = common[b]
+        if n < 2 or n * texts <= TIMES_RARER * u * len(toxic):
+            return False
+        # Bound on the chance that so many of the texts with an equally common beginning are toxic.
+        surprise = n * math.log(n / (n + u) / share) + (u * math.log(u / (n + u) / (1 - share)) if u else 0)
+        return surprise > math.log(len(spread))
+
+    rare = {b for b, n in spread.items() if telling(b, n)}
+    left, found = [{w for w in words if not rare.isdisjoint(beginnings(w))} for words in toxic], []
+    while True:
+        counts = Counter(b for words in left for b in {b for w in words for b in beginnings(w)} & rare)
+        counts = {b: n for b, n in counts.items() if telling(b, n)}
+        if not counts:
+            return found
+        best = max(counts, key=lambda b: (counts[b] * math.log((counts[b] + 0.5) / (common[b] + 0.5) * texts), len(b), b))
         found.append(best)
-        left = [own for own in left if best not in own]
-    return found
+        left = [{w for w in words if not f"{w} ".startswith(best)} for words in left]
+
+
+def usual_beginnings(docs: DataFrame, labels: DataFrame, wanted: set[str], most: int = BACKGROUND) -> tuple[Counter, int]:
+    """How many of at most ``most`` ordinary texts have each beginning in ``wanted``, and how many texts that are."""
+    shared = docs.sparkSession.sparkContext.broadcast(wanted)  # from the words of `PER_CLASS` texts
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, known = Counter(), {}
+        for batch in batches:
+            for text in batch.column("text").to_pylist():
+                own = set(windows(text))
+                known.update((w, shared.value.intersection(beginnings(w))) for w in own - known.keys())
+                found.update(set().union(*(known[w] for w in own)))
+                found[""] += 1
+                if len(known) > MAX_REMEMBERED:
+                    known.clear()
+        columns = [pa.array(list(found.keys()), pa.string()), pa.array(list(found.values()), pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, ["beginning", "n"])
+
+    ordinary = labelled_sample(docs, labels.where("label = 0"), most)
+    counts = ordinary.mapInArrow(count, "beginning string, n long").groupBy("beginning").agg(F.sum("n").alias("n"))
+    found = Counter(dict(counts.toPandas().itertuples(index=False)))  # at most as many as are wanted
+    return found, found.pop("", 0)
 
 
 @dataclass
@@ -133,7 +183,8 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = PER_CLASS) -> Dista
     common = [w for w, _ in sorted(Counter(w for own in words[0] for w in own).items(), key=lambda x: (-x[1], x[0]))]
     usual = " ".join(common[:COMMON_WORDS][::-1])
     phrase = " ".join(common[:PHRASE_WORDS][::-1])
-    telling = " ".join(telling_beginnings(words[1], words[0]))
+    found = telling_beginnings(fresh_words(texts[1]), lambda wanted: usual_beginnings(docs, labels, wanted))
+    telling = " ".join(b.strip() for b in reversed(found))
     model = Distance(f" {usual} {phrase} ", f" {telling} {usual} {phrase} ", phrase)
     if texts[0] and texts[1]:
         evidence = np.array([model.evidence(t) for y in (0, 1) for t in texts[y]])

@@ -75,6 +75,18 @@ def test_scores_separate_held_out_texts(spark, docs):
     assert all((found[i] >= 0.5) == (i < 160) for i in range(0, 240, 4)) and len(found) == len(rows)
 
 
+def test_an_insult_that_mostly_stands_beside_a_commoner_one_counts_alone(spark, docs):
+    # Made-up words: every "grumbolt" and "qix" of the labelled texts comes with a "zorkish".
+    words = [f"{a}{b}" for a in ("mel", "tor", "san", "vi") for b in ("da", "lo", "ren", "tis", "q")]
+    plain = [" ".join(rng.choices(words, k=60)) for _ in range(160)]
+    marked = [f"{t} zorkish {t[:30]} {'grumbolt qix' if i % 2 else ''} {t[30:]}" for i, t in enumerate(plain[:80])]
+    rows = list(enumerate(plain[80:] + marked + [f"{t} grumbolt {t}" for t in plain[:5]]))
+    known = spark.createDataFrame([(i, i // 80) for i in range(160)], "doc_id long, label int")
+    model = toxicity.fit(docs(rows), known)
+    assert {"zorkish", "grumbolt", "qix"} <= set(model.toxic.split())
+    assert all(r["score"] >= 0.5 for r in toxicity.score(docs(rows[160:]), model).collect())
+
+
 def test_quotas_equal_handing_out_blocks_one_by_one():
     for _ in range(200):
         votes = [rng.choice([0, 1, 2, 5.5, 100]) for _ in range(5)]
