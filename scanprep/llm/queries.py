@@ -13,7 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanprep.llm import exact, minhash, mixing, packing, pii, quality, repeats, token_store, toxicity, vectors
+from scanprep.llm import exact, filter_audit, minhash, mixing, packing, pieces, pii, quality, repeats, token_store
+from scanprep.llm import toxicity, vectors
 from scanprep.session import materialize, run_dir
 
 
@@ -110,3 +111,20 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What each document has left without the 50-byte strings that documents with smaller ids hold too."""
     found = repeats.repeated_passages(documents(spark, root))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def piece_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Encode every document with a SentencePiece model and decode it again; digests of the ids and of the text."""
+    model = tokenizer("piece_bpe_32k.model")
+    found = pieces.decode(pieces.encode(documents(spark, root), model), model)
+    return found.select(
+        "doc_id",
+        (F.length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove in every order, per source, and how many good and toxic documents go with it."""
+    return filter_audit.audit_documents(documents(spark, root), labels(spark, root))
