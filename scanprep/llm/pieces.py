@@ -34,14 +34,21 @@ LATIN = "A-Za-zÀ-ÖØ-öø-ʯ"
 _parts = re.compile(rf"{SPACE}*[{LATIN}]+|{SPACE}*[^{LATIN}{SPACE}\n\t]+|{SPACE}+|[\n\t]").findall
 
 
+@lru_cache(maxsize=2)
+def processor(path: str):
+    """The library's own reading of a model file, once per worker process."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_file=path)
+
+
 class PieceEncoder:
     """Texts to ids as little-endian unsigned 32-bit integers."""
 
     def __init__(self, path: str):
         import ahocorasick
-        from sentencepiece import SentencePieceProcessor
 
-        self.model = model = SentencePieceProcessor(model_file=path)
+        self.model = model = processor(path)
         pieces = [model.id_to_piece(i) for i in range(model.get_piece_size())]
         if not model.is_byte(model.piece_to_id("<0x00>")):
             raise ValueError(f"{path} cannot spell unknown characters as bytes")
@@ -148,7 +155,7 @@ def decode(encoded: DataFrame, path: str, key: str = "doc_id") -> DataFrame:
     """Turn ``ids`` back into texts: one row (``key``, ``ids``, ``text``) per row; without ids the text is empty."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = encoder(path).model
+        model = processor(path)
         for batch in batches:
             ids = (np.frombuffer(i.as_py() or b"", "<u4").tolist() for i in batch.column(1))
             texts = pa.array([model.decode(i) if i else "" for i in ids], pa.string())

@@ -25,6 +25,7 @@ from scanprep.session import materialize
 LETTER = "A-Za-zÀ-ÿ"
 # The sample that places the cuts between cells: it decides how even the cells are, never what is found.
 SAMPLED_WORDS = 200_000
+SAMPLED_PER_CELL = 50
 WORDS_PER_CELL = 8_000
 # Words that a task counts before it hands the counts on.
 COUNTED_WORDS = 500_000
@@ -112,20 +113,14 @@ def _latin(words) -> list[bytes]:
 
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """For each word looked up in a cell: how many near words are there, and the most frequent of them."""
-    cell = None
-    for run in runs(batches, ["cell", "looked_up"]):
+    cell, place = None, None
+    for run in runs(batches, ["cell", "length"]):
         words = _latin(run["word"])
-        if not run["looked_up"][0]:
+        if not run["length"][0]:
             cell, stored, place = Cell(words, run["n"]), np.array(words, object), run["cell"][0]
-            continue
-        if cell is None or place != run["cell"][0]:  # nothing is stored in this cell
-            continue
-        words.sort(key=len)
-        lengths = np.fromiter(map(len, words), np.int64, len(words))
-        for length in np.unique(lengths).tolist():
-            first, last = np.searchsorted(lengths, [length, length + 1]).tolist()
-            for at in range(first, last, QUERIES_AT_ONCE):
-                asked = words[at : min(at + QUERIES_AT_ONCE, last)]
+        elif place == run["cell"][0]:  # else nothing is stored in this cell
+            for at in range(0, len(words), QUERIES_AT_ONCE):
+                asked = words[at : at + QUERIES_AT_ONCE]
                 i, j = cell.near(asked)
                 order = np.lexsort((stored[j].astype("S"), -cell.n[j], i)) if len(i) else i
                 i, j = i[order], j[order]
@@ -148,26 +143,28 @@ def near_words(words: DataFrame) -> DataFrame:
     equally frequent ones the first in code-point order counts.
     """
     total = words.count()
-    sample = words.select("word").orderBy(F.xxhash64("word"), "word").limit(SAMPLED_WORDS).toPandas()["word"]
-    counts = letter_counts(_latin(sample))
-    cells = -(-total // WORDS_PER_CELL)
-    tree = build(counts, max(1, len(sample) // max(1, cells)), whole=True)
+    chosen = F.pmod(F.xxhash64("word"), F.lit(max(total, 1))) < SAMPLED_WORDS
+    counts = letter_counts(_latin(words.where(chosen).toPandas()["word"]))
+    cells = min(-(-total // WORDS_PER_CELL), SAMPLED_WORDS // SAMPLED_PER_CELL)
+    tree = build(counts, max(1, len(counts) // max(1, cells)), whole=True)
     for number, leaf in enumerate(leaves(tree)):
         leaf.number, leaf.rows = number, leaf.rows[:0]
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                points = letter_counts(_latin(batch.column(0).to_pylist()))
+                words = _latin(batch.column(0).to_pylist())
+                lengths, points = np.array([len(w) for w in words], np.int32), letter_counts(words)
                 for reach in (0, 2):  # a word is stored in the cell that holds it
                     for leaf, at in search(tree, points, reach):
-                        own = batch.take(pa.array(at))
-                        place = pa.array(np.full(len(at), leaf.number, np.int32))
-                        looked_up = pa.array(np.full(len(at), reach > 0))
-                        yield pa.RecordBatch.from_arrays([place, looked_up, *own.columns], ["cell", "looked_up", "word", "n"])
-
-    placed = words.select("word", "n").mapInArrow(dealt, "cell int, looked_up boolean, word string, n long")
-    placed = placed.repartition("cell").sortWithinPartitions("cell", "looked_up")
+                        place = np.full(len(at), leaf.number, np.int32)
+                        length = lengths[at] if reach else np.zeros(len(at), np.int32)
+                        columns = [pa.array(place), pa.array(length), *batch.take(pa.array(at)).columns]
+                        yield pa.RecordBatch.from_arrays(columns, ["cell", "length", "word", "n"])
+
+    # Length 0 marks stored words: they come first in their cell, then those to look up, one length after the other.
+    placed = words.select("word", "n").mapInArrow(dealt, "cell int, length int, word string, n long")
+    placed = placed.repartition("cell").sortWithinPartitions("cell", "length")
     found = placed.mapInArrow(_compared, "word string, n_near long, form string, form_n long")
     best = F.min(F.struct((-F.col("form_n")).alias("n"), "form")).alias("best")
     found = found.groupBy("word").agg(F.sum("n_near").alias("n_near"), best)
