@@ -22,7 +22,7 @@ from pyspark.sql.functions import pandas_udf
 from scanprep.functions.paths import split_name
 from scanprep.operators.ranking import broadcast_if_small
 from scanprep.session import materialize
-from scanprep.sources.tables import SCAN_OBJECTS, SPLIT_ROWS, WORK_LIST
+from scanprep.sources.tables import SPLIT_ROWS, WORK_LIST
 
 
 def _relative(path: F.Column, uri: str) -> F.Column:
@@ -83,72 +83,6 @@ def _escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?{}[]\|()" else ch for ch in text)
 
 
-def read_dicom_headers(spark: SparkSession, uri: str, keys: DataFrame) -> DataFrame:
-    """Parsed headers and pixel bytes of the DICOM objects named in ``keys.object_key``.
-
-    Files are opened on the executors, only those named (list, filter and
-    join on metadata first, then read). Decoding needs pydicom; an object it
-    cannot read keeps its key and gets NULL header columns.
-    """
-    base = uri.rstrip("/")
-
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import pydicom
-        from pyarrow import fs as pafs
-
-        fs, root = pafs.FileSystem.from_uri(base) if "://" in base else (pafs.LocalFileSystem(), base)
-        for pdf in batches:
-            out = []
-            for key in pdf["object_key"]:
-                out.append(_header_row(pydicom, fs, f"{root}/{key}", key))
-            yield pd.DataFrame(out, columns=SCAN_OBJECTS.fieldNames())
-
-    return keys.select("object_key").repartition(max(1, spark.sparkContext.defaultParallelism)).mapInPandas(
-        read, SCAN_OBJECTS
-    )
-
-
-def _header_row(pydicom, fs, path: str, key: str) -> dict:
-    row = {name: None for name in SCAN_OBJECTS.fieldNames()}
-    row["object_key"] = key
-    try:
-        info = fs.get_file_info(path)
-        row["size_bytes"] = info.size
-        row["last_modified"] = info.mtime
-        with fs.open_input_stream(path) as f:
-            ds = pydicom.dcmread(f, force=True)
-    except Exception:  # unreadable object: keep the key, no header
-        return row
-    fixed = {
-        "patient_name": "PatientName",
-        "modality": "Modality",
-        "sop_class_uid": "SOPClassUID",
-        "laterality": "Laterality",
-        "photometric": "PhotometricInterpretation",
-    }
-    for col, tag in fixed.items():
-        v = ds.get(tag)
-        row[col] = None if v is None else str(v)
-    meta = getattr(ds, "file_meta", None)
-    row["transfer_syntax_uid"] = str(meta.TransferSyntaxUID) if meta is not None and "TransferSyntaxUID" in meta else None
-    for col, tag in {
-        "number_of_frames": "NumberOfFrames",
-        "pixel_rows": "Rows",
-        "pixel_columns": "Columns",
-        "samples_per_pixel": "SamplesPerPixel",
-        "bits_allocated": "BitsAllocated",
-        "pixel_representation": "PixelRepresentation",
-    }.items():
-        v = ds.get(tag)
-        row[col] = None if v is None else int(v)
-    row["pixel_data"] = bytes(ds.PixelData) if "PixelData" in ds else None
-    skip = set(fixed.values()) | {"PixelData"}
-    row["attributes"] = {
-        el.keyword: str(el.value) for el in ds if el.keyword and el.keyword not in skip and el.VR not in ("SQ", "OB", "OW")
-    }
-    return row
-
-
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A CSV table with a header row, read with a declared schema (no inference).
 

@@ -33,6 +33,13 @@ SCAN_OBJECTS = T.StructType(
     ]
 )
 
+DICOM_FILES = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
+
 LABEL_SHEET = T.StructType(
     [
         T.StructField("line_no", T.LongType()),
@@ -124,6 +131,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "work_list": WORK_LIST,
     "export_manifest": EXPORT_MANIFEST,
     "rerun_manifest": EXPORT_MANIFEST,
+    "dicom_files": DICOM_FILES,
     "image_listing": IMAGE_LISTING,
     "split_rows": SPLIT_ROWS,
     "model_scores": MODEL_SCORES,
@@ -178,3 +186,7 @@ def model_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def loss_history(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "loss_history")
+
+
+def dicom_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "dicom_files")
