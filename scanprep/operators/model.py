@@ -4,27 +4,29 @@ Scoring runs a caller's model through ``predict_batch_udf``: Arrow batches of
 fixed-size inputs are handed to the model's predict function a batch at a
 time, on every executor, with no driver round trip per image.
 
-Training fits a softmax-regression classifier by full-batch gradient descent.
-Each pass broadcasts the current weights (classes x features, a few hundred
-KB), every task sums its partition's gradient and losses, and Spark adds the
-partial sums with a map-side-combined aggregation keyed by weight index; only
-the summed gradient reaches the driver. The training and validation loss of every epoch
-is logged in the shape of the project's loss history.
+Training fits Spark ML's perceptron classifier without hidden layers (softmax
+regression) on the same inputs. An epoch is one short fit that starts from the
+weights of the one before, so training can stop after any epoch and go on later
+from a stored model, or from one that was trained on other images.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
+from pyspark.ml.functions import predict_batch_udf, vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-NUM_CLASSES = 20
+from scanprep.functions.scores import argmax
+
 INPUT_SIZE = 32
 
 
@@ -61,10 +63,11 @@ def linear_predict_fn(weights: np.ndarray) -> Callable[[], Callable[[np.ndarray]
     return make
 
 
-def seeded_linear_weights(num_classes: int = NUM_CLASSES, size: int = INPUT_SIZE, seed: int = 42) -> np.ndarray:
-    """Fixed random weights standing in for a trained model where none is given."""
-    rng = np.random.default_rng(seed)
-    return rng.normal(0.0, 0.05, size=(num_classes, size * size + 1))
+def linear_weights(model: MultilayerPerceptronClassificationModel) -> np.ndarray:
+    """A trained classifier's weights as ``linear_predict_fn`` takes them, one row per class."""
+    _, classes = model.getLayers()
+    weights = model.weights.toArray()
+    return weights.reshape(-1, classes).T
 
 
 def score_images(
@@ -74,8 +77,6 @@ def score_images(
     batch_size: int = 16,
 ) -> DataFrame:
     """Raw class scores (``logits``) per image from a model run in Arrow batches."""
-    from pyspark.ml.functions import predict_batch_udf
-
     model = predict_batch_udf(
         make_predict_fn,
         return_type=T.ArrayType(T.FloatType()),
@@ -86,109 +87,67 @@ def score_images(
     return feats.withColumn("logits", model(F.col("features"))).drop("features")
 
 
-_GRAD = T.StructType([T.StructField("idx", T.IntegerType()), T.StructField("value", T.DoubleType())])
-# Extra indexes carried with the gradient: summed losses and row counts of both sets.
-_TRAIN_LOSS, _TRAIN_COUNT, _VAL_LOSS, _VAL_COUNT = -1, -2, -3, -4
-
-
-def _softmax_rows(x: np.ndarray, w: np.ndarray) -> np.ndarray:
-    z = x @ w.T
-    z -= z.max(axis=1, keepdims=True)
-    e = np.exp(z)
-    return e / e.sum(axis=1, keepdims=True)
-
-
-def _partial(weights, with_grad: bool, scale: float):
-    """Per partition: gradient over training rows, summed losses and counts of both sets."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        w = weights.value
-        grad = np.zeros_like(w)
-        sums = {_TRAIN_LOSS: 0.0, _TRAIN_COUNT: 0.0, _VAL_LOSS: 0.0, _VAL_COUNT: 0.0}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            x = np.stack(pdf["features"].to_numpy()).astype(np.float64) * scale
-            x = np.concatenate([x, np.ones((x.shape[0], 1))], axis=1)
-            y = pdf["class_id"].to_numpy().astype(np.int64)
-            is_val = pdf["_val"].to_numpy().astype(bool)
-            p = _softmax_rows(x, w)
-            nll = -np.log(np.clip(p[np.arange(len(y)), y], 1e-300, None))
-            sums[_TRAIN_LOSS] += float(nll[~is_val].sum())
-            sums[_TRAIN_COUNT] += float((~is_val).sum())
-            sums[_VAL_LOSS] += float(nll[is_val].sum())
-            sums[_VAL_COUNT] += float(is_val.sum())
-            if with_grad:
-                t = ~is_val
-                pt = p[t]
-                pt[np.arange(len(y[t])), y[t]] -= 1.0
-                grad += pt.T @ x[t]
-        idx = np.arange(grad.size, dtype=np.int32) if with_grad else np.zeros(0, dtype=np.int32)
-        vals = grad.ravel() if with_grad else np.zeros(0)
-        yield pd.DataFrame(
-            {
-                "idx": np.concatenate([idx, np.array(list(sums), dtype=np.int32)]),
-                "value": np.concatenate([vals, np.array(list(sums.values()))]),
-            }
-        )
-
-    return run
-
-
-def _pass(spark: SparkSession, data: DataFrame, w: np.ndarray, with_grad: bool, scale: float) -> dict[int, float]:
-    bw = spark.sparkContext.broadcast(w)
-    try:
-        sums = data.mapInPandas(_partial(bw, with_grad, scale), _GRAD).groupBy("idx").agg(F.sum("value").alias("v"))
-        # classes x features + 4 rows: the summed gradient, losses and counts.
-        return {r["idx"]: r["v"] for r in sums.collect()}
-    finally:
-        bw.unpersist()
-
-
-def _mean(sums: dict[int, float], loss: int, count: int) -> float:
-    return sums[loss] / sums[count] if sums.get(count) else float("nan")
-
-
-def train_softmax(
-    spark: SparkSession,
-    train: DataFrame,
-    val: DataFrame,
-    num_classes: int,
-    dim: int,
-    epochs: int = 5,
-    lr: float = 0.5,
-    run_id: int = 0,
-) -> tuple[np.ndarray, DataFrame]:
-    """Fit softmax regression on ``features``/``class_id``; returns weights and the loss log.
-
-    Each epoch is one pass over the training and validation rows together:
-    with the current weights it yields the training gradient and loss and
-    the validation loss of the previous epoch's update, so E epochs take E + 1
-    passes. Features are scaled by 1/sqrt(dim) while training, which keeps a
-    fixed step size stable whatever the input size; the returned weights
-    apply to the unscaled features.
+def fit_epoch(
+    train: DataFrame, classes: int, start: DenseVector | None = None, steps: int = 5, seed: int = 42, size: int = INPUT_SIZE
+) -> MultilayerPerceptronClassificationModel:
+    """One epoch: ``steps`` passes over ``train`` (``features`` vectors, ``class_id``), beginning with the weights ``start``.
+
+    Without ``start`` they begin at small random values that ``seed`` fixes. No
+    steps give a model with the weights it starts from.
     """
-    scale = 1.0 / np.sqrt(max(dim, 1))
-    data = train.select("features", "class_id", F.lit(False).alias("_val")).unionByName(
-        val.select("features", "class_id", F.lit(True).alias("_val"))
-    )
-    w = np.zeros((num_classes, dim + 1))
-    log = []
-    pending_train = None
-    for epoch in range(int(epochs) + 1):
-        last = epoch == int(epochs)
-        sums = _pass(spark, data, w, not last, scale)
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        if pending_train is not None:
-            # Validation loss of the weights the previous epoch produced.
-            log.append((run_id, "train", epoch - 1, pending_train, now))
-            log.append((run_id, "val", epoch - 1, _mean(sums, _VAL_LOSS, _VAL_COUNT), now))
-        if last:
-            break
-        n = max(sums.get(_TRAIN_COUNT, 0.0), 1.0)
-        grad = np.array([sums.get(i, 0.0) for i in range(w.size)]).reshape(w.shape) / n
-        pending_train = _mean(sums, _TRAIN_LOSS, _TRAIN_COUNT)
-        w = w - lr * grad
-    schema = "run_id long, series string, epoch int, loss double, logged_at timestamp"
-    w[:, :dim] *= scale
-    return w, spark.createDataFrame(log, schema)
+    fitter = MultilayerPerceptronClassifier(labelCol="class_id", layers=[size * size, classes], maxIter=steps, seed=seed)
+    return (fitter.setInitialWeights(start) if start else fitter).fit(train)
+
+
+def share_weights(train: DataFrame, classes: int, size: int = INPUT_SIZE) -> DenseVector:
+    """Weights that give every image the classes' shares of ``train``, whatever it shows."""
+    counts = dict(train.groupBy("class_id").count().collect())  # one row per class
+    shares = np.array([counts.get(k, 0) for k in range(classes)]) / max(1, sum(counts.values()))
+    return DenseVector(np.concatenate([np.zeros(size * size * classes), np.log(np.maximum(shares, 1e-9))]))
+
+
+def mean_losses(model: MultilayerPerceptronClassificationModel, samples: DataFrame) -> dict[str, float]:
+    """Mean cross-entropy of ``model`` over the samples of each ``split``."""
+    right = F.element_at(vector_to_array("probability"), F.col("class_id").cast("int") + 1)
+    loss = F.avg(-F.log(F.greatest(right, F.lit(1e-300))))
+    rows = model.transform(samples).groupBy("split").agg(loss.alias("loss")).collect()  # one row per split
+    # Sums differ in their last digits from run to run, as tasks end in another order.
+    return {r["split"]: round(r["loss"], 12) for r in rows}
+
+
+def train_epochs(
+    samples: DataFrame,
+    classes: int,
+    epochs: int,
+    start: MultilayerPerceptronClassificationModel | None = None,
+    seed: int = 42,
+) -> Iterator[tuple[MultilayerPerceptronClassificationModel, dict[str, float], dict[str, float]]]:
+    """Train on the samples whose ``split`` is 'train'; after each epoch the model and the losses before and after it."""
+    train = samples.where("split = 'train'")
+    model = fit_epoch(train, classes, start and start.weights, 0, seed)
+    before = mean_losses(model, samples)
+    for _ in range(epochs):
+        model = fit_epoch(train, classes, model.weights, seed=seed)
+        after = mean_losses(model, samples)
+        yield model, before, after
+        before = after
+
+
+def cross_validate(samples: DataFrame, classes: int, folds: int, steps: int = 10, seed: int = 42) -> DataFrame:
+    """Class probabilities of every sample from a classifier that was trained without the sample's ``fold``.
+
+    Each classifier starts from the class shares of its own training samples.
+    Adds ``probs``, ``pred`` (the first of the likeliest classes) and
+    ``train_loss``, the mean cross-entropy over those training samples. A fold
+    with nothing outside to train on gives no rows.
+    """
+    found = []
+    for fold in range(folds):
+        train = samples.where(F.col("fold") != fold).withColumn("split", F.lit("train"))
+        if not train.isEmpty():
+            model = fit_epoch(train, classes, share_weights(train, classes), steps, seed)
+            loss = F.lit(mean_losses(model, train)["train"]).alias("train_loss")
+            scored = model.transform(samples.where(F.col("fold") == fold))
+            found.append(scored.select(*samples.columns, vector_to_array("probability").alias("probs"), loss))
+    none = samples.limit(0).select("*", F.lit(None).cast("array<double>").alias("probs"), F.lit(0.0).alias("train_loss"))
+    return reduce(DataFrame.unionAll, found, none).withColumn("pred", argmax("probs"))

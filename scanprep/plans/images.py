@@ -130,12 +130,10 @@ def organize_images(spark: SparkSession, root: str, source: str | None = None, t
     return plan
 
 
-def build_training_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Every labelled tomography file that has an image, with its split, class and image.
+def labelled_images(spark: SparkSession, root: str) -> DataFrame:
+    """Every labelled tomography file that has an image, with its patient, split, class and image; written once.
 
-    The images are also written under ``out`` (default: a new folder), in one
-    folder per split and label. Labelled files without an image are counted in
-    the log.
+    Labelled files without an image are counted in the log.
     """
     split = dataset.stratified_split(spark, root)
     every = split.select("label").distinct()
@@ -144,6 +142,16 @@ def build_training_set(spark: SparkSession, root: str, out: str | None = None) -
     found = split.join(broadcast_if_small(ids), "label").join(images, "filename")
     found = materialize(found, "training-set")
     log.info("%d labelled files have no image", split.count() - found.count())
+    return found
+
+
+def build_training_set(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every labelled tomography file that has an image, with its split, class and image.
+
+    The images are also written under ``out`` (default: a new folder), in one
+    folder per split and label.
+    """
+    found = labelled_images(spark, root)
     placed = found.withColumns({"status": F.lit("saved"), "output_path": tree_path("split", "label", "filename")})
     E.write_images(placed, qualified(spark, out) if out else run_dir(spark, "training-images")).count()
     height, width = F.col("pixel_rows").alias("height"), F.col("pixel_columns").alias("width")
@@ -167,8 +175,17 @@ def class_range(spark: SparkSession, root: str, start: int = 0, end: int = 4) ->
     return I.class_range(image_tree(spark, root), start, end)
 
 
-def sample_per_class(spark: SparkSession, root: str, split: str = "train", i: int = 1, seed: int = 42) -> DataFrame:
-    return Sa.sample_per_class(image_tree(spark, root), split, i, None, None, seed)
+def sample_per_class(
+    spark: SparkSession,
+    root: str,
+    split: str = "train",
+    i: int = 1,
+    start: int | None = None,
+    end: int | None = None,
+    seed: int = 42,
+) -> DataFrame:
+    """``i`` images of each class of ``split`` with ids from ``start`` to ``end``, both included; all classes by default."""
+    return Sa.sample_per_class(image_tree(spark, root), split, i, start, end, seed)
 
 
 def sample_classes(spark: SparkSession, root: str, split: str = "train", max_classes: int = 10, seed: int = 42) -> DataFrame:
