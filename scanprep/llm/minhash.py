@@ -8,8 +8,9 @@ bits of each minimum are packed into a signature; the share of equal pairs of
 bits, corrected for chance, estimates the similarity of candidates, and those
 that may reach the threshold are confirmed on their full sets.
 
-Candidates first meet only one member of their bucket, a different one in each
-band, so a group of thousands of copies costs no more per text than a pair.
+Candidates first meet only the member of their bucket with the smallest id, which
+is mostly the same one in every band, so a group of thousands of copies costs no
+more per text than a pair.
 What these links connect is then one component, and only texts of different
 components still have to be compared within a bucket, in blocks.
 """
@@ -150,13 +151,20 @@ def _share(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * shared >= percent * (len(both) - shared)
 
 
-def _similar(percent: int):
+def _similar(words: int, percent: int):
+    """Pairs of a leader, whose text comes first in its group, and the members that are similar enough."""
+
     def similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, items = None, None
         for batch in batches:
-            keep = []
-            for a, b in zip(batch.column(2), batch.column(3)):
-                keep.append(_share(*(np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b)), percent))
-            yield batch.filter(pa.array(keep, pa.bool_())).select([0, 1])
+            links = []
+            for a, part, b, text in zip(*(c.to_pylist() for c in batch.columns)):
+                own = shingles(text, words)
+                if (a, part) != group:
+                    group, items = (a, part), own
+                elif _share(items, own, percent):
+                    links.append((a, b))
+            yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in links], pa.int64()) for i in (0, 1)], ["a", "b"])
 
     return similar
 
@@ -233,11 +241,10 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
     different = materialize(different.select("id", "bands", "signature"), "different-sets")
 
     members = different.select("id", F.explode("bands").alias("bucket"))
-    leader = F.min(F.struct(F.xxhash64("id", "bucket").alias("order"), "id"))["id"]
-    shared = members.groupBy("bucket").agg(leader.alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = materialize(members.join(shared, "bucket"), "buckets")
 
-    pairs = shared.where("id <> leader").select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    pairs = shared.where("id <> leader").select(F.col("leader").alias("a"), F.col("id").alias("b"))
     tried = materialize(pairs.distinct(), "pairs")
     likely = _with(tried, different, "signature").mapInArrow(_likely, "a long, b long")
     links = materialize(confirmed(texts, likely, words, percent), "near-links")
@@ -273,7 +280,15 @@ def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 
 def confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of ids whose full shingle sets are similar enough."""
+    """The pairs (a, b) of ids, a the leader of many b, whose full shingle sets are similar enough.
+
+    A leader's members are dealt in parts of about ``BLOCK``, and its text goes
+    to each part once.
+    """
     pairs = materialize(pairs, "likely-pairs")
-    sets = shingle_sets(texts, pairs.select(F.explode(F.array("a", "b")).alias("id")), words)
-    return _with(pairs, sets, "items").mapInArrow(_similar(percent), "a long, b long")
+    parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
+    members = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), F.col("b").alias("id"))
+    leaders = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("id"))
+    rows = members.unionAll(leaders).join(texts, "id").select("a", "part", "id", "text")
+    dealt = rows.repartition("a", "part").sortWithinPartitions("a", "part", "id")  # the leader has the smallest id
+    return dealt.mapInArrow(_similar(words, percent), "a long, b long")
