@@ -275,7 +275,7 @@ def near_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "
 
 def shingle_sets(texts: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     """(id, items) of the texts with the given ids; others aren't read beyond their id."""
-    sets = texts.join(ids.distinct(), "id", "left_semi").mapInArrow(_sets(words), "id long, items binary")
+    sets = texts.hint("merge").join(ids.distinct(), "id", "left_semi").mapInArrow(_sets(words), "id long, items binary")
     return materialize(sets, "shingle-sets")
 
 
@@ -289,6 +289,7 @@ def confirmed(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> D
     parts = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("parts"))
     members = pairs.join(parts, "a").select("a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), F.col("b").alias("id"))
     leaders = parts.select("a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.col("a").alias("id"))
-    rows = members.unionAll(leaders).join(texts, "id").select("a", "part", "id", "text")
+    # Merged at every size: the ids grow with the documents, so they are never broadcast.
+    rows = members.unionAll(leaders).join(texts.hint("merge"), "id").select("a", "part", "id", "text")
     dealt = rows.repartition("a", "part").sortWithinPartitions("a", "part", "id")  # the leader has the smallest id
     return dealt.mapInArrow(_similar(words, percent), "a long, b long")
