@@ -35,37 +35,10 @@ def _sample_range(data: pd.Series, bits: pd.Series, signed: pd.Series) -> pd.Dat
 
 
 @pandas_udf(T.BinaryType())
-def grey_middle_frame(
-    ok: pd.Series,
-    data: pd.Series,
-    frames: pd.Series,
-    rows: pd.Series,
-    cols: pd.Series,
-    bits: pd.Series,
-    signed: pd.Series,
-) -> pd.Series:
-    """Normalised grey bytes (rows*cols) of the middle frame of a one-sample image.
-
-    Rows whose ``ok`` flag is false (not exportable by their header) give NULL
-    without touching their bytes; Spark hands a Python UDF every row of a
-    batch, whatever condition surrounds it.
-    """
-    out = []
-    for flag, buf, f, r, c, b, s in zip(ok, data, frames, rows, cols, bits, signed):
-        if not flag:
-            out.append(None)
-            continue
-        frame = imaging.frame_samples(buf, int(f) // 2, int(r), int(c), 1, int(b), bool(s == 1))[:, :, 0]
-        out.append(imaging.normalize_to_bytes(frame).tobytes())
-    return pd.Series(out, dtype=object)
-
-
-@pandas_udf(T.BinaryType())
-def grey_to_rgb(grey: pd.Series) -> pd.Series:
-    """Each grey byte repeated as equal R, G, B bytes."""
-    return pd.Series(
-        [None if g is None else np.repeat(np.frombuffer(g, dtype=np.uint8), 3).tobytes() for g in grey], dtype=object
-    )
+def rgb_frame(frame: pd.Series, rows: pd.Series, cols: pd.Series, bits: pd.Series, signed: pd.Series) -> pd.Series:
+    """Normalised RGB bytes of one frame of raw samples, one sample per pixel."""
+    columns = zip(frame, rows, cols, bits, signed)
+    return pd.Series([imaging.middle_frame_rgb(f, 1, int(r), int(c), int(b), s == 1) for f, r, c, b, s in columns], dtype=object)
 
 
 @pandas_udf(T.ArrayType(T.FloatType()))

@@ -54,8 +54,7 @@ def run_export(spark: SparkSession, objects: DataFrame, listing: DataFrame, out_
         done = done.unionByName(earlier.where(F.col("status") == "saved").select("output_path"))
         # What the manifest has is settled: it is neither read for pixels nor decoded again.
         objects = objects.join(earlier.select("object_key"), "object_key", "left_anti")
-    decoded = materialize(E.decoded_stage(objects), "export-decoded")
-    staged = E.export_middle_frames(decoded, done)
+    staged = E.export_middle_frames(objects, done)
     stage_dir = run_dir(spark, "export-stage")
     staged.write.mode("overwrite").parquet(stage_dir)
     staged = spark.read.parquet(stage_dir)
@@ -96,9 +95,8 @@ def frames(spark: SparkSession, root: str, names: DataFrame | None = None, only_
     ``names`` restricts decoding to some file names; ``only_new`` leaves out
     images that earlier exports have already written.
     """
-    decoded = materialize(E.decoded_stage(_objects(spark, root, names)), "export-decoded")
     done = _done_paths(tables.image_listing(spark, root))
-    return E.export_middle_frames(decoded, done if only_new else done.limit(0)).where(F.col("status") == "saved")
+    return E.export_middle_frames(_objects(spark, root, names), done if only_new else done.limit(0)).where(F.col("status") == "saved")
 
 
 def frame_names(spark: SparkSession, root: str) -> DataFrame:

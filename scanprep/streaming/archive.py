@@ -28,12 +28,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from scanprep.functions import patients as P
-from scanprep.functions.paths import basename
+from scanprep.functions.paths import basename, export_path
 from scanprep.operators import catalog as C
 from scanprep.operators import dataset as D
 from scanprep.operators import export as E
 from scanprep.operators import upsert as U
-from scanprep.session import read_parquet_or_none
+from scanprep.session import read_parquet_or_none, run_dir
 from scanprep.sources.tables import SCAN_OBJECTS
 
 
@@ -191,25 +191,28 @@ def export_stream(
     so a replayed batch sees exactly what it saw the first time). Manifest
     rows are partitioned by a hash bucket of the file name, and a batch reads
     only the buckets of its own file names, so what it reads from the history
-    shrinks with the batch instead of growing with every batch before it.
+    shrinks with the batch instead of growing with every batch before it. The
+    listing is stored in the same buckets when the stream starts.
     Images are written before the batch's manifest rows.
     """
     manifest = f"{out_root}/manifest"
-    base_done = listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("output_path"))
+    finished = run_dir(spark, "finished")
+    names = E.done_names(listing.where(F.col("size_bytes") > 0).select(F.col("path").alias("output_path")))
+    listed = names.select(export_path("filename").alias("output_path"), U.bucket_of("filename", name_buckets).alias(U.BUCKET))
+    listed.repartition(U.BUCKET).write.partitionBy(U.BUCKET).parquet(finished)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        done = base_done
         # At most name_buckets small integers.
         names = batch.select(basename("object_key").alias("filename"))
         touched = [r[0] for r in names.select(U.bucket_of("filename", name_buckets)).distinct().collect()]
+        done = spark.read.schema(listed.schema).parquet(finished)
+        done = done.where(F.col(U.BUCKET).isin(touched)).select("output_path")
         earlier = read_parquet_or_none(spark, manifest)
         if earlier is not None:
             earlier = earlier.where((F.col("batch_id") < batch_id) & F.col(U.BUCKET).isin(touched))
             done = done.unionByName(earlier.where(F.col("status") == "saved").select("output_path"))
             batch = batch.join(earlier.select("object_key"), "object_key", "left_anti")
-        decoded_dir = f"{out_root}/decoded/batch_id={batch_id}"
-        E.decoded_stage(batch).write.mode("overwrite").parquet(decoded_dir)
-        rows = E.export_middle_frames(spark.read.parquet(decoded_dir), done)
+        rows = E.export_middle_frames(batch, done)
         stage = f"{out_root}/stage/batch_id={batch_id}"
         rows.write.mode("overwrite").parquet(stage)
         staged = spark.read.parquet(stage)

@@ -77,11 +77,9 @@ def test_lookup_filter_reaches_the_scan(spark, root):
 
 def test_export_shuffles_no_pixel_bytes(spark, root):
     objects = tables.scan_objects(spark, root)
-    done = tables.image_listing(spark, root).select("path").withColumnRenamed("path", "output_path")
-    # Decoding is one scan of the pixel column with no shuffle at all.
-    decode = formatted(E.decoded_stage(objects))
-    assert len(re.findall(r"ReadSchema: struct<[^>]*pixel_data", decode)) == 1 and "Exchange" not in decode
-    text = formatted(E.export_middle_frames(E.decoded_stage(objects), done))
+    wanted = objects.select("object_key")
+    text = formatted(E.middle_frames(objects, wanted))
+    assert len(re.findall(r"ReadSchema: struct<[^>]*pixel_data", text)) == 1
     for block in re.split(r"\n\(\d+\) ", text):
         if block.startswith("Exchange") or block.startswith("BroadcastExchange"):
             inputs = re.search(r"Input \[\d+\]: \[([^\]]*)\]", block)

@@ -99,3 +99,23 @@ def test_listing_keeps_odd_names_and_empty_files(spark, tmp_path):
     os.makedirs(tmp_path / "no files")
     rows = images.refresh_listing(spark, str(tmp_path)).collect()
     assert {r.path: r.size_bytes for r in rows} == {n: 0 if n == "empty" else 2 for n in names}
+
+
+def test_listed_images_are_never_decoded(spark):
+    from scanprep.operators import export as E
+    from scanprep.sources.tables import SCAN_OBJECTS
+
+    def scan(key, bits):
+        row = dict.fromkeys(SCAN_OBJECTS.fieldNames())
+        layout = {"pixel_rows": 2, "pixel_columns": 4, "samples_per_pixel": 1, "number_of_frames": 3, "bits_allocated": bits}
+        return row | layout | {"object_key": key, "modality": "OPT", "pixel_data": bytes(range(3 * bits))}
+
+    # Decoding 24-bit samples fails, so the first image would end the job if it were decoded.
+    objects = spark.createDataFrame([scan("a/done.dcm", 24), scan("a/new.dcm", 8)], SCAN_OBJECTS)
+    done = spark.createDataFrame([("exports/middle/done.dcm_middle_slice_rgb.jpg",)], "output_path string")
+    rows = {r["filename"]: r for r in E.export_middle_frames(objects, done).collect()}
+    assert (rows["done.dcm"]["status"], rows["new.dcm"]["status"]) == ("skipped", "saved")
+    grey = [i * 255 // 7 for i in range(8)]
+    assert rows["done.dcm"]["image"] is None and list(rows["new.dcm"]["image"]) == [v for v in grey for _ in range(3)]
+    with pytest.raises(Exception, match="bits_allocated"):
+        E.export_middle_frames(objects, done.limit(0)).collect()
