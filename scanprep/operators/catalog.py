@@ -150,13 +150,21 @@ def bucket_object_counts(objects: DataFrame) -> DataFrame:
     )
 
 
+def largest_folder(objects: DataFrame) -> str:
+    """The folder with the most objects directly inside, the first in code-point order on ties; '' without any."""
+    folder = F.regexp_extract("object_key", "^(?s:(.*))/", 1).alias("folder")
+    counts = objects.where(F.contains("object_key", F.lit("/"))).groupBy(folder).agg(F.count(F.lit(1)).alias("n"))
+    top = counts.orderBy(F.desc("n"), "folder").first()
+    return top["folder"] if top else ""
+
+
 def scan_directory(objects: DataFrame, directory: str, cnt: int | None = None) -> DataFrame:
     """Objects directly inside one folder; optionally the first ``cnt`` by key, then '.dcm' exactly.
 
     The limit is applied before the suffix filter, over keys in ascending
     code-point order, so a listing page may hold fewer DICOM names than ``cnt``.
     """
-    prefix = directory.rstrip("/") + "/"
+    prefix = directory.removesuffix("/") + "/"
     rest = F.substring(F.col("object_key"), len(prefix) + 1, 1 << 30)
     cand = objects.where(F.col("object_key").startswith(prefix) & (F.instr(rest, "/") == 0)).select(
         "object_key", rest.alias("filename"), "size_bytes", "last_modified"

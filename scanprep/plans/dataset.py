@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scanprep.operators import catalog as C
 from scanprep.operators import dataset as D
+from scanprep.operators import label_checks as Lc
 from scanprep.operators import labels as L
 from scanprep.operators import split as S
 from scanprep.session import materialize, run_dir
@@ -115,6 +116,11 @@ def diagnosis_split_distribution(spark: SparkSession, root: str) -> DataFrame:
     return S.split_distribution(quotas, "label")
 
 
+def attribute_shortcuts(spark: SparkSession, root: str) -> DataFrame:
+    """How well each header attribute, such as device or clinic, gives the diagnosis away by itself."""
+    return Lc.attribute_shortcuts(labelled_files(spark, root), C.object_attributes(tables.scan_objects(spark, root)))
+
+
 def join_coverage(spark: SparkSession, root: str) -> DataFrame:
     return D.join_coverage(tables.scan_objects(spark, root), parsed_labels(spark, root))
 

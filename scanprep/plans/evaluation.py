@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanprep.operators import label_checks as Lc
 from scanprep.operators import labels as L
 from scanprep.operators import metrics as Me
 from scanprep.operators import patient_metrics as Pm
@@ -88,6 +89,16 @@ def patient_predictions(spark: SparkSession, root: str) -> DataFrame:
     return Pm.patient_predictions(_scores_with_patients(spark, root))
 
 
+def suspect_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Scored images whose given diagnosis the model confidently contradicts, for clinicians to check first."""
+    return Lc.suspect_labels(_scores(spark, root))
+
+
+def accuracy_intervals(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Accuracy per run and split with a 95 % interval that allows for images of one patient being alike."""
+    return Lc.accuracy_intervals(_scores_with_patients(spark, root), seed)
+
+
 # DuckDB SQL over the same tables, stating what the jobs above return.
 
 _SCORED = """
@@ -230,6 +241,17 @@ fp AS (SELECT regexp_extract(object_key, '[^/]*$') AS filename, split_part(arg_m
 s AS (SELECT x.*, fp.patient FROM {_SCORED} x LEFT JOIN fp ON fp.filename = x.filename)
 """
 
+SUSPECT_LABELS_SQL = f"""
+WITH s AS (
+  SELECT *, list_transform(logits, lambda x: exp(x::DOUBLE) / list_sum(list_transform(logits, lambda y: exp(y::DOUBLE)))) AS probs
+  FROM {_SCORED}),
+t AS (SELECT run_id, split, target AS k, avg(probs[target + 1]) AS least FROM s GROUP BY ALL),
+c AS (
+  SELECT s.*, k, row_number() OVER (PARTITION BY sample_id ORDER BY round(probs[k + 1], 12) DESC, k) AS rn
+  FROM s JOIN t ON s.run_id = t.run_id AND s.split = t.split AND probs[k + 1] >= least - 1e-9)
+SELECT sample_id, run_id, split, filename, target, k, probs[target + 1], probs[k + 1] FROM c WHERE rn = 1 AND k <> target
+"""
+
 LEAKAGE_EFFECT_SQL = f"""
 WITH {_FILE_PATIENTS},
 t AS (SELECT * FROM split_rows WHERE split_file = 'train.csv'),

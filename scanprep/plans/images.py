@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from scanprep.functions.paths import basename, tree_path
 from scanprep.operators import export as E
 from scanprep.operators import images as I
+from scanprep.operators import label_checks as Lc
 from scanprep.operators import layout as Lo
 from scanprep.operators import pixels as Px
 from scanprep.operators import sampling as Sa
@@ -156,6 +157,12 @@ def build_training_set(spark: SparkSession, root: str, out: str | None = None) -
     return found.select("filename", "split", "label", "class_id", "object_key", height, width, "image")
 
 
+def duplicate_images(spark: SparkSession, root: str) -> DataFrame:
+    """Images of the stored splits that occur under several file names, with the splits and patients they reach."""
+    splits = tables.split_rows(spark, root)
+    return Lc.duplicate_images(frames(spark, root, splits), splits)
+
+
 def refresh_listing(spark: SparkSession, folder: str) -> DataFrame:
     """The files really in an output folder, stored and returned in the form of ``image_listing``."""
     return materialize(list_files(spark, qualified(spark, folder)), "image-listing")

@@ -13,7 +13,7 @@ from scanprep.operators import labels as L
 from scanprep.operators import manifest as M
 from scanprep.operators import training_log as TL
 from scanprep.operators import upsert as U
-from scanprep.plans.dataset import PARSED_LABELS_SQL
+from scanprep.plans.dataset import LABELLED_FILES_SQL, PARSED_LABELS_SQL
 from scanprep.session import run_dir
 from scanprep.sources import tables
 
@@ -38,8 +38,10 @@ def bucket_object_counts(spark: SparkSession, root: str) -> DataFrame:
     return C.bucket_object_counts(tables.scan_objects(spark, root))
 
 
-def scan_directory(spark: SparkSession, root: str, directory: str, cnt: int | None = None) -> DataFrame:
-    return C.scan_directory(tables.scan_objects(spark, root), directory, cnt)
+def scan_directory(spark: SparkSession, root: str, directory: str | None = None, cnt: int | None = None) -> DataFrame:
+    """DICOM objects directly inside ``directory``, by default the folder that holds the most objects."""
+    objects = tables.scan_objects(spark, root)
+    return C.scan_directory(objects, C.largest_folder(objects) if directory is None else directory, cnt)
 
 
 def object_attributes(spark: SparkSession, root: str) -> DataFrame:
@@ -232,6 +234,13 @@ SELECT count(*) AS objects,
 FROM scan_objects
 """
 
+SCAN_DIRECTORY_SQL = """
+WITH o AS (SELECT *, regexp_extract(object_key, '^(?s:(.*))/', 1) AS folder FROM scan_objects WHERE contains(object_key, '/')),
+pick AS (SELECT folder FROM o GROUP BY folder ORDER BY count(*) DESC, folder LIMIT 1)
+SELECT object_key, substring(object_key, length(folder) + 2), size_bytes, last_modified
+FROM o JOIN pick USING (folder) WHERE suffix(object_key, '.dcm')
+"""
+
 OBJECT_ATTRIBUTES_SQL = f"""
 SELECT object_key, name, value FROM (
   SELECT object_key, unnest(map_keys(attributes)) AS name, unnest(map_values(attributes)) AS value
@@ -245,6 +254,29 @@ SELECT object_key, name, value FROM (
 )
 """
 
+ATTRIBUTE_SHORTCUTS_SQL = f"""
+WITH f AS MATERIALIZED (
+  SELECT a.name, a.value, l.studyid, l.label FROM ({LABELLED_FILES_SQL}) l JOIN ({OBJECT_ATTRIBUTES_SQL}) a USING (object_key)
+  WHERE a.value IS NOT NULL),
+g AS (SELECT name, value, studyid, label FROM f UNION ALL SELECT name, NULL, studyid, label FROM f),
+own AS (SELECT *, count(*) AS n FROM g GROUP BY ALL),
+other AS (
+  SELECT p.name, p.value, p.studyid, o.label,
+         row_number() OVER (PARTITION BY p.name, p.value, p.studyid ORDER BY sum(o.n) DESC, o.label) AS rn
+  FROM (SELECT DISTINCT name, value, studyid FROM own) p
+  JOIN own o ON o.name = p.name AND o.value IS NOT DISTINCT FROM p.value AND o.studyid <> p.studyid
+  GROUP BY p.name, p.value, p.studyid, o.label),
+hits AS (
+  SELECT own.name, own.value IS NULL AS at_all, sum(n) AS hits
+  FROM own JOIN other o ON rn = 1 AND own.name = o.name AND own.value IS NOT DISTINCT FROM o.value
+                       AND own.studyid = o.studyid AND own.label = o.label
+  GROUP BY ALL)
+SELECT f.name, count(*), count(DISTINCT value),
+       coalesce((SELECT hits FROM hits h WHERE h.name = f.name AND NOT at_all), 0) / count(*),
+       coalesce((SELECT hits FROM hits h WHERE h.name = f.name AND at_all), 0) / count(*)
+FROM f GROUP BY f.name
+"""
+
 ATTRIBUTE_LOOKUP_SQL = f"""
 SELECT object_key,
        CASE WHEN attributes IS NOT NULL AND list_contains(map_keys(attributes), 'Manufacturer')

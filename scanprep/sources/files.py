@@ -136,9 +136,12 @@ def read_work_list(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, WORK_LIST)
 
 
-def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_label_lines(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
     """A label sheet exported as text, one record per line, as ``line_no, line``.
 
+    With ``header`` the first line names the columns and is left out; the
+    records keep their positions, from 1 on.
+
     ``line_no`` is the zero-based position in file-name order, then line
     order. Spark may pack file blocks into partitions in any order, but ids
     from ``monotonically_increasing_id`` are consecutive inside a block, so
@@ -155,9 +158,10 @@ def read_label_lines(spark: SparkSession, path: str) -> DataFrame:
     # One row per file block.
     before = Window.orderBy("_f", "_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = blocks.select("_f", "_b", "_m0", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return df.join(broadcast_if_small(offsets), ["_f", "_b"]).select(
+    lines = df.join(broadcast_if_small(offsets), ["_f", "_b"]).select(
         (F.col("_off") + F.col("_m") - F.col("_m0")).alias("line_no"), "line"
     )
+    return lines.where("line_no > 0") if header else lines
 
 
 def list_image_tree(spark: SparkSession, uri: str) -> DataFrame:

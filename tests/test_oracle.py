@@ -26,6 +26,9 @@ CASES = {
     "balanced_resample": (images.balanced_resample, images.BALANCED_RESAMPLE_SQL),
     "assign_batches": (images.assign_batches, images.ASSIGN_BATCHES_SQL),
     "epoch_batches": (images.epoch_batches, images.EPOCH_BATCHES_SQL),
+    "attribute_shortcuts": (dataset.attribute_shortcuts, reports.ATTRIBUTE_SHORTCUTS_SQL),
+    "suspect_labels": (evaluation.suspect_labels, evaluation.SUSPECT_LABELS_SQL),
+    "scan_directory": (reports.scan_directory, reports.SCAN_DIRECTORY_SQL),
     "archive_summary": (reports.archive_summary, reports.ARCHIVE_SUMMARY_SQL),
     "value_counts": (reports.value_counts, reports.VALUE_COUNTS_SQL),
     "row_counts": (reports.row_counts, reports.ROW_COUNTS_SQL),

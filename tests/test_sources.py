@@ -60,6 +60,8 @@ def test_label_lines_keep_sheet_order_across_files(spark, data_dir, tmp_path):
     back = files.read_label_lines(spark, str(folder)).orderBy("line_no").collect()
     assert [r.line_no for r in back] == list(range(len(sheet)))
     assert [r.line for r in back] == list(sheet["line"])
+    records = files.read_label_lines(spark, str(folder), header=True)
+    assert [r.line_no for r in records.orderBy("line_no").collect()] == list(range(1, len(sheet)))
     parsed = L.parse_label_sheet(files.read_label_lines(spark, str(folder)))
     assert parsed.count() == L.parse_label_sheet(tables.label_sheet(spark, root)).count()
 
