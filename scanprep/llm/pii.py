@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 # Characters on either side of a span that are searched for its context words.
 CONTEXT_CHARS = 40
+# Matches that are placed together.
+RUN = 128
 VALID_SCORE, CONTEXT_SCORE, LEAST_SCORE = 0.3, 0.3, 0.5
 
 
@@ -104,9 +106,23 @@ KINDS = (
 
 
 def _located(hits: Column, parts: Column) -> Column:
-    """Matches with their places: the text between matches and the matches themselves add up to the positions."""
+    """Matches with their places: the text between matches and the matches themselves add up to the positions.
+
+    Appending to an array copies it, so matches are placed in runs of
+    ``RUN``, each from where the runs before it end.
+    """
+    places = F.sequence(F.lit(0), F.floor((F.size(hits) - 1) / RUN).cast("int"))
+
+    def run(number: Column) -> Column:
+        return F.sequence(number * RUN, F.least((number + 1) * RUN, F.size(hits)) - 1)
+
+    def length(number: Column) -> Column:
+        return F.aggregate(run(number), F.lit(0), lambda n, i: n + F.length(F.get(parts, i)) + F.length(F.get(hits, i)))
+
+    starts = F.aggregate(
+        places, F.array(F.lit(0)), lambda known, number: F.array_append(known, F.element_at(known, -1) + length(number))
+    )
     span = "array<struct<start: int, end: int, match: string, near: string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(span).alias("found"))
 
     def step(state: Column, i: Column) -> Column:
         hit, before = F.get(hits, i), F.get(parts, i)
@@ -116,10 +132,14 @@ def _located(hits: Column, parts: Column) -> Column:
         found = F.struct(at.alias("start"), end.alias("end"), hit.alias("match"), near.alias("near"))
         return F.struct(end.alias("at"), F.array_append(state["found"], found).alias("found"))
 
-    return F.aggregate(F.sequence(F.lit(0), F.size(hits) - 1), start, step, lambda s: s["found"])
+    def placed(start: Column, number: Column) -> Column:
+        first = F.struct(start.alias("at"), F.array().cast(span).alias("found"))
+        return F.aggregate(run(number), first, step, lambda s: s["found"])
+
+    return F.flatten(F.transform(F.slice(starts, F.lit(1), F.size(places)), placed))
 
 
-def _spans(kind: Kind, text: Column, hits: Column) -> Column:
+def _spans(kind: Kind) -> Column:
     """The matches of one kind that pass its check, scored."""
 
     def scored(s: Column) -> Column:
@@ -133,7 +153,8 @@ def _spans(kind: Kind, text: Column, hits: Column) -> Column:
             F.lit(kind.basic).alias("basic"),
         )
 
-    found = F.filter(_located(hits, F.split(text, kind.pattern, -1)), lambda s: kind.check(s["match"]))
+    located = _located(F.col(f"_{kind.name}_hits"), F.col(f"_{kind.name}_parts"))
+    found = F.filter(located, lambda s: kind.check(s["match"]))
     return F.transform(found, scored)
 
 
@@ -148,7 +169,10 @@ def find_spans(docs: DataFrame, kinds: tuple[Kind, ...] = KINDS) -> DataFrame:
     kept = docs.columns
     text = F.coalesce("text", F.lit(""))
     found = docs.withColumns({f"_{k.name}_hits": F.regexp_extract_all(text, F.lit(k.pattern), F.lit(0)) for k in kinds})
-    located = [F.when(F.size(f"_{k.name}_hits") > 0, _spans(k, text, F.col(f"_{k.name}_hits"))) for k in kinds]
+    # The text between the matches is a column of its own, so it is cut out once and not for every match.
+    between = {f"_{k.name}_parts": F.when(F.size(f"_{k.name}_hits") > 0, F.split(text, k.pattern, -1)) for k in kinds}
+    found = found.withColumns(between)
+    located = [F.when(F.size(f"_{k.name}_hits") > 0, _spans(k)) for k in kinds]
     none = F.array().cast("array<struct<kind: string, start: int, end: int, score: double, basic: boolean>>")
     every = F.concat(*(F.coalesce(c, none) for c in located))
     return found.select(*kept, F.filter(every, lambda s: s["basic"] | (s["score"] >= LEAST_SCORE)).alias("pii"))

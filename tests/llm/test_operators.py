@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -108,3 +109,30 @@ def test_mix_meets_targets(docs):
         taken.setdefault((r["source"], r["target"]), []).append(r["taken"])
     assert all(abs(sum(t) - target) <= 2 * mixing.BLOCK_WORDS for (_, target), t in taken.items())
     assert sorted(mixing.mix(sized).collect()) == sorted(found)
+
+
+def test_personal_data_equals_plain_patterns(docs):
+    def octets(match):
+        return all(int(part) <= 255 for part in match.split("."))
+
+    def luhn(match):
+        digits = [int(d) for d in re.sub("[^0-9]", "", match)][::-1]
+        total = sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
+        return 13 <= len(digits) <= 19 and total % 10 == 0
+
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", octets),
+        "card": (r"[0-9]([\x20-]?[0-9])+", luhn),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15),
+    }
+    # Made-up fragments; the card number only satisfies its checksum.
+    parts = ["a.b@c.de", "@", "x@y", ".com", " ", "-", "1.2.3.4", "300.1.1.1", "4111 1111 1111 1111", "+1 (555) 123-4567", "+", "7",
+             "0", "é", "12", ".", "😀", "word ", "%_@a.b.c@d.e", "4111-1111-1111-1112 "]
+    texts = ["".join(rng.choices(parts, k=rng.choice((3, 12, 40)))) for _ in range(300)]
+    texts.append(" ".join(f"mail a{i}@b{i}.com" for i in range(20_000)))
+    for r in pii.find_spans(docs(list(enumerate(texts)))).collect():
+        text = texts[r["doc_id"]]
+        expected = [(kind, m.start(), m.end()) for kind, (pattern, check) in plain.items()
+                    for m in re.finditer(pattern, text) if check(m[0])]
+        assert [(s["kind"], s["start"], s["end"]) for s in r["pii"] if s["basic"]] == expected, text[:300]
