@@ -93,6 +93,15 @@ KINDS = (
         r"iban|account|bank|konto|compte|cuenta",
         basic=False,
     ),
+    # The name of a credential with its value.
+    Kind(
+        "secret",
+        r"(?i)(?<![a-z])(?:token|secret|passw(?:or)?d|pwd|api[_-]?key|access[_-]?key)[\x20\x22']{0,3}[:=][\x20\x22']{0,3}[a-z0-9/+_.-]{8,}",
+        _always,
+        0.6,
+        "login|auth|credential",
+        basic=False,
+    ),
     # Nothing confirms such a number but the words around it.
     Kind(
         "ssn",

@@ -54,11 +54,11 @@ def test_packing_is_gapless_and_keeps_every_token(docs):
 def test_personal_data(docs):
     # All of it made up; the card and account numbers only satisfy their checksums.
     text = "é mail a.b@c.de, card 4111 1111 1111 1111 not 4111 1111 1111 1112, 1.2.3.400 1.2.3.4 +1 (555) 123-4567 "
-    text += "bank GB82 WEST 1234 5698 7654 32"
+    text += "bank GB82 WEST 1234 5698 7654 32 and Token = \"0a1b2c3d4e5f\""
     found = {r["doc_id"]: r["pii"] for r in pii.find_spans(docs([(1, text), (2, None), (3, "7" * 5000)])).collect()}
     spans = [(s["kind"], text[s["start"] : s["end"]]) for s in found[1]]
     assert spans == [("email", "a.b@c.de"), ("ip", "1.2.3.4"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 123-4567"),
-                     ("iban", "GB82 WEST 1234 5698 7654 32")]
+                     ("iban", "GB82 WEST 1234 5698 7654 32"), ("secret", 'Token = "0a1b2c3d4e5f')]
     assert found[2] == found[3] == []
 
 
