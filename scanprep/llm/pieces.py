@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 
 SPACE = "▁"
 # Parts remembered by one worker process, about 200 bytes each; beyond it the memory starts afresh.
-MAX_REMEMBERED = 800_000
+MAX_REMEMBERED = 250_000
 LONGEST_REMEMBERED = 64
 LATIN = "A-Za-zÀ-ÖØ-öø-ʯ"
 # Texts are cut into words of Latin letters and what stands between them, each with the spaces before it.
@@ -63,7 +63,7 @@ class PieceEncoder:
             if len(piece) > 1 and self.joined(piece) == [piece]:  # others never come out of joining
                 self.matches.add_word(piece, len(piece))
         self.matches.make_automaton()
-        self.follows = lru_cache(maxsize=1_000_000)(lambda a, b: self.joined(a + b) == [a, b])
+        self.follows = lru_cache(maxsize=250_000)(lambda a, b: self.joined(a + b) == [a, b])
         self.known: dict[str, bytes] = {}
 
     def joined(self, text: str) -> list[str]:
