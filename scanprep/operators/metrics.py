@@ -8,7 +8,7 @@ samples. Dense class grids come from ``sequence(0, K-1)`` exploded per group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scanprep.functions import scores as Sc
@@ -211,6 +211,14 @@ def class_members(scores: DataFrame) -> DataFrame:
     )
 
 
+def score_range(p: Column, steps_per_octave: int = 16) -> Column:
+    """Number of the range that a score from 0 to 1 falls in, ascending and finer towards both ends."""
+    low = F.floor(F.log2(p) * steps_per_octave) + steps_per_octave
+    high = -F.floor(F.log2(1 - p) * steps_per_octave) - steps_per_octave
+    ends = F.when(p <= 0, -(1 << 20)).when(p >= 1, 1 << 20)
+    return ends.when(p <= 0.5, low).otherwise(high).cast("int")
+
+
 def roc_auc(scores: DataFrame, num_classes: int = NUM_CLASSES, steps_per_octave: int = 16) -> DataFrame:
     """One-vs-rest ROC AUC per class from softmax probabilities, and the macro mean.
 
@@ -219,8 +227,9 @@ def roc_auc(scores: DataFrame, num_classes: int = NUM_CLASSES, steps_per_octave:
     Scores are first grouped to distinct values per class; the "negatives
     below" running count is then computed in parallel per score bucket plus
     each bucket's offset, so one class never funnels through a single task.
-    Buckets are ``floor(steps_per_octave * log2(p))``: monotone in the score,
-    and spread over exponents, since softmax scores crowd close to 0.
+    Buckets are steps of ``log2(p)`` up to one half and of ``-log2(1 - p)``
+    above: monotone in the score, and spread at both ends, since softmax scores
+    crowd close to 0 and those of a confident model close to 1.
     """
     s = scores.where(F.col("logits").isNotNull()).select(
         *GROUP, "target", F.posexplode(Sc.softmax("logits")).alias("class_id", "p")
@@ -229,10 +238,7 @@ def roc_auc(scores: DataFrame, num_classes: int = NUM_CLASSES, steps_per_octave:
     by_value = s.groupBy(*GROUP, "class_id", "p").agg(
         F.sum("_pos").alias("pe"), F.sum(1 - F.col("_pos")).alias("ne")
     )
-    by_value = by_value.withColumn(
-        "_b",
-        F.when(F.col("p") > 0, F.floor(F.log2("p") * steps_per_octave)).otherwise(F.lit(-(1 << 20))).cast("int"),
-    )
+    by_value = by_value.withColumn("_b", score_range(F.col("p"), steps_per_octave))
     keys = [*GROUP, "class_id"]
     per_bucket = by_value.groupBy(*keys, "_b").agg(F.sum("ne").alias("_nb"))
     w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)

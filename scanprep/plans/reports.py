@@ -131,16 +131,15 @@ def manifest_merge(spark: SparkSession, root: str, table: str | None = None) ->
 
     ``table`` is a stored manifest that earlier calls made; without it one is
     made from the earlier runs' rows first. Only the buckets of file names
-    that the run touches are rewritten.
+    that the run touches are written anew, and readers see them all at once.
     """
-    staging = run_dir(spark, "manifest-staging")
     if table is None:
         table = run_dir(spark, "merged-manifest")
         stored = M.run_headers(tables.export_manifest(spark, root), new=False)
-        U.upsert(spark, table, stored, "filename", M.merge_run, f"{staging}/stored")
+        U.upsert(spark, table, stored, "filename", M.merge_run)
     rerun = M.run_headers(tables.rerun_manifest(spark, root), new=True)
-    U.upsert(spark, table, rerun, "filename", M.merge_run, f"{staging}/new")
-    merged = spark.read.schema(rerun.schema).parquet(table)
+    U.upsert(spark, table, rerun, "filename", M.merge_run)
+    merged = U.read_table(spark, table)
     return merged.select("filename", "exported", *M.HEADER_COLUMNS, "header_from", "first_written", "last_written")
 
 

@@ -36,9 +36,7 @@ def streaming_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 def streaming_modality_counts(spark: SparkSession, root: str) -> DataFrame:
     base = run_dir(spark, "stream-counts")
-    S.modality_counts_stream(
-        spark, listing_stream(spark, root), f"{base}/counts", f"{base}/checkpoint", f"{base}/staging"
-    )
+    S.modality_counts_stream(spark, listing_stream(spark, root), f"{base}/counts", f"{base}/checkpoint")
     return S.read_modality_counts(spark, f"{base}/counts")
 
 

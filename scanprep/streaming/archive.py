@@ -5,8 +5,8 @@ the listing folder is taken once, and the checkpoint records which files have
 been processed, so a restart resumes with new files only. Sinks are
 idempotent per micro-batch, which makes the end-to-end result exactly-once:
 
-* the catalog appends through the file sink, whose commit log skips a batch
-  that was already committed;
+* the catalog keeps each batch's new rows in a folder named after the batch id,
+  in buckets by object key, where later batches look up what is known;
 * modality counts live in the streaming aggregation's checkpointed state;
   each batch's updated totals are upserted by modality;
 * labelled files go to a merge-on-read table: each micro-batch writes its
@@ -33,7 +33,8 @@ from scanprep.operators import catalog as C
 from scanprep.operators import dataset as D
 from scanprep.operators import export as E
 from scanprep.operators import upsert as U
-from scanprep.session import read_parquet_or_none, run_dir
+from scanprep.operators.joins import skew_safe_join
+from scanprep.session import materialize, read_parquet_or_none, run_dir
 from scanprep.sources.tables import SCAN_OBJECTS
 
 
@@ -55,20 +56,28 @@ def _finish(query: StreamingQuery, wait: bool) -> StreamingQuery:
     return query
 
 
-def catalog_stream(stream: DataFrame, out_path: str, checkpoint: str, wait: bool = True) -> StreamingQuery:
+def catalog_stream(stream: DataFrame, out_path: str, checkpoint: str, wait: bool = True, key_buckets: int = 64) -> StreamingQuery:
     """Append each new DICOM object's catalog row to the Parquet table at ``out_path``.
 
-    Object keys are de-duplicated in state, so an object listed again in a
-    later file is not catalogued twice. That state holds every key seen, so
-    it grows with the archive; sessions from ``build_session`` keep it in
-    RocksDB.
+    An object listed again in a later file is not catalogued twice: a batch
+    looks its keys up in the stored catalog, in the buckets that they hash to.
+    So the stream holds no state that would grow with the archive.
     """
-    rows = C.catalog(stream).dropDuplicates(["object_key"])
+    spark = stream.sparkSession
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows = C.catalog(batch).dropDuplicates(["object_key"]).withColumn(U.BUCKET, U.bucket_of("object_key", key_buckets))
+        earlier = read_parquet_or_none(spark, out_path)
+        if earlier is not None:
+            # At most key_buckets small integers.
+            touched = [r[0] for r in rows.select(U.BUCKET).distinct().collect()]
+            known = earlier.where((F.col("batch_id") < batch_id) & F.col(U.BUCKET).isin(touched))
+            rows = rows.join(known.select("object_key"), "object_key", "left_anti")
+        rows.repartition(U.BUCKET).write.mode("overwrite").partitionBy(U.BUCKET).parquet(f"{out_path}/batch_id={batch_id}")
+
     q = (
-        rows.writeStream.format("parquet")
-        .option("path", out_path)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
@@ -76,7 +85,7 @@ def catalog_stream(stream: DataFrame, out_path: str, checkpoint: str, wait: bool
 
 
 def modality_counts_stream(
-    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, staging: str, wait: bool = True
+    spark: SparkSession, stream: DataFrame, table: str, checkpoint: str, wait: bool = True
 ) -> StreamingQuery:
     """Running files, bytes and latest modification time per modality, kept in streaming state."""
     counts = (
@@ -96,7 +105,7 @@ def modality_counts_stream(
         )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        U.upsert(spark, table, batch.withColumn("batch_id", F.lit(batch_id)), "modality", merge, f"{staging}/{batch_id}", 8)
+        U.upsert(spark, table, batch.withColumn("batch_id", F.lit(batch_id)), "modality", merge, buckets=8)
 
     q = (
         counts.writeStream.outputMode("update")
@@ -109,7 +118,7 @@ def modality_counts_stream(
 
 
 def read_modality_counts(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).select("modality", "files", "bytes", "latest")
+    return U.read_table(spark, table).select("modality", "files", "bytes", "latest")
 
 
 def _earliest_pair(rows: DataFrame) -> DataFrame:
@@ -127,6 +136,7 @@ def labelled_files_stream(
     table: str,
     checkpoint: str,
     wait: bool = True,
+    join_options: dict | None = None,
 ) -> StreamingQuery:
     """Attach each arriving tomography file's earliest diagnosis; one current row per file name.
 
@@ -136,27 +146,20 @@ def labelled_files_stream(
     batches to the pair with the smallest (label_ord, object_key), so the
     table equals the batch result whatever order objects arrive in.
     ``compact_labelled_files`` folds the batches into one reduced table.
+    A batch's files are joined so that a patient with very many of them is
+    spread over tasks; ``join_options`` tune that join.
     """
-    first = D.earliest_label(labels)
-    files = D.volume_files(stream).where(F.col("patient_id").isNotNull())
-    pairs = files.join(first, files["patient_id"] == first["studyid"], "inner").select(
-        "filename",
-        F.col("first.label_ord").alias("label_ord"),
-        "object_key",
-        "studyid",
-        F.col("first.label").alias("label"),
-        F.col("first.subdiscipline").alias("subdiscipline"),
-        "sop_class_uid",
-        "modality",
-        "laterality",
-    )
+    first = D.earliest_label(labels).select(F.col("studyid").alias("patient_id"), "first.*")
+    first = materialize(first, "first-labels")  # every batch reads it
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _earliest_pair(batch).write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        files = D.volume_files(batch).where(F.col("patient_id").isNotNull())
+        pairs = skew_safe_join(files, first, ["patient_id"], "inner", ["object_key"], **(join_options or {}))
+        pairs = _earliest_pair(pairs.withColumnRenamed("patient_id", "studyid"))
+        pairs.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
     q = (
-        pairs.writeStream.outputMode("append")
-        .foreachBatch(write)
+        stream.writeStream.foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

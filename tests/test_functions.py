@@ -201,6 +201,18 @@ def test_roc_auc_half_for_ties(spark):
     assert rows[0].positives == 3 and rows[0].negatives == 3
 
 
+def test_score_ranges_ascend_and_spread_confident_scores(spark):
+    from pyspark.sql import functions as F
+
+    # Made-up scores of a confident model: most are within a thousandth of 0 or 1.
+    near = [10 ** (-3 - i / 100) for i in range(900)]
+    scores = sorted([0.0, 0.25, 0.5, 0.500001, 0.75, 1.0, *near, *(1 - p for p in near)])
+    found = spark.createDataFrame([(p,) for p in scores], "p double").select("p", metrics.score_range(F.col("p")).alias("b"))
+    ranges = [r.b for r in sorted(found.collect())]
+    assert ranges == sorted(ranges)
+    assert max(ranges.count(b) for b in set(ranges)) < 10
+
+
 def test_class_measures_null_on_zero_denominator(spark):
     s = _scores(spark, [(1, 1, "t", "a", 0, [1.0, 0.0, 0.0])])
     rows = {r.class_id: r for r in metrics.class_measures(s, num_classes=3).collect()}

@@ -55,9 +55,9 @@ def test_manifest_merged_in_batches_equals_one_consolidation(spark, data_dir, tm
     from scanprep.sources import tables
 
     raw = tables.export_manifest(spark, os.path.join(data_dir, "odd"))
-    table, stage = str(tmp_path / "table"), str(tmp_path / "stage")
+    table = str(tmp_path / "table")
     first = F.pmod(F.xxhash64("written_at", "manifest_file"), F.lit(3)) == 0
-    for i, part in enumerate([raw.where(first), raw.where(~first)]):
-        U.upsert(spark, table, M.consolidate_manifest(part), "filename", M.reduce_manifest, f"{stage}/{i}", buckets=4)
+    for part in (raw.where(first), raw.where(~first)):
+        U.upsert(spark, table, M.consolidate_manifest(part), "filename", M.reduce_manifest, buckets=4)
     merged = U.read_table(spark, table).drop("_order")
     assert rows_of_spark(merged.select(*M.manifest_upsert(raw).columns)) == rows_of_spark(M.manifest_upsert(raw))

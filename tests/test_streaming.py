@@ -47,11 +47,11 @@ def test_catalog_stream_restarts_without_loss_or_repeats(spark, data_dir, listin
 
 def test_modality_counts_stream_restarts(spark, data_dir, listing_parts, tmp_path):
     landing, land = listing_parts
-    table, ck, stage = str(tmp_path / "counts"), str(tmp_path / "ck"), str(tmp_path / "stage")
+    table, ck = str(tmp_path / "counts"), str(tmp_path / "ck")
     land([0])
-    S.modality_counts_stream(spark, S.archive_stream(spark, landing, max_files_per_trigger=1), table, ck, stage)
+    S.modality_counts_stream(spark, S.archive_stream(spark, landing, max_files_per_trigger=1), table, ck)
     land([1, 2, 3])
-    S.modality_counts_stream(spark, S.archive_stream(spark, landing, max_files_per_trigger=1), table, ck, stage)
+    S.modality_counts_stream(spark, S.archive_stream(spark, landing, max_files_per_trigger=1), table, ck)
     got = {r.modality: (r.files, r.bytes) for r in S.read_modality_counts(spark, table).collect()}
     objects = C.dicom_objects(tables.scan_objects(spark, os.path.join(data_dir, "sf0.01"))).toPandas()
     objects["modality"] = objects["modality"].fillna("Unknown")
@@ -122,3 +122,47 @@ def test_resent_copies_in_a_later_batch_are_not_saved_again(spark, data_dir, tmp
     assert saved and len(saved) == len(set(saved))
     assert all(r.status != "saved" for r in got if r.object_key.startswith("archive/resent-test/"))
     assert len(got) == 2 * sum(1 for b in base if b.lower().endswith(".dcm"))
+
+
+def test_known_objects_are_looked_up_without_growing_state(spark, data_dir, tmp_path):
+    src = pq.read_table(os.path.join(data_dir, "sf0.001", "scan_objects.parquet"))
+    landing, out, ck = tmp_path / "landing", str(tmp_path / "catalog"), str(tmp_path / "ck")
+    landing.mkdir()
+    for i in range(3):  # every file lists all earlier objects again
+        pq.write_table(src.slice(0, (i + 1) * src.num_rows // 3), str(landing / f"part-{i}.parquet"))
+        query = S.catalog_stream(S.archive_stream(spark, str(landing)), out, ck)
+        assert not query.lastProgress["stateOperators"]
+    keys = [r[0] for r in spark.read.parquet(out).select("object_key").collect()]
+    assert sorted(keys) == sorted(k for k in src["object_key"].to_pylist() if k.lower().endswith(".dcm"))
+
+
+def test_hot_patient_in_the_labelled_stream_is_spread(spark, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from test_skew import conf, expected, skewed_archive
+
+    from scanprep.sources.tables import SCAN_OBJECTS
+
+    objects, labels = skewed_archive(spark)
+    absent = [F.lit(None).cast(f.dataType).alias(f.name) for f in SCAN_OBJECTS if f.name not in objects.columns]
+    objects.select("*", *absent).select(SCAN_OBJECTS.fieldNames()).coalesce(1).write.parquet(str(tmp_path / "landing"))
+    per_task, reduced = [], S._earliest_pair
+
+    def counted(pairs):
+        if "studyid" in pairs.columns and not per_task:
+            per_task.extend(r["count"] for r in pairs.groupBy(F.spark_partition_id()).count().collect())
+        return reduced(pairs)
+
+    monkeypatch.setattr(S, "_earliest_pair", counted)
+    options = {"max_broadcast_rows": 0, "hot_rows": 500, "salts": 16}
+    shuffled = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "16",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with conf(spark, **shuffled):
+        stream = S.archive_stream(spark, str(tmp_path / "landing"))
+        S.labelled_files_stream(spark, stream, labels, str(tmp_path / "out"), str(tmp_path / "ck"), join_options=options)
+    assert sum(per_task) == 6000 and max(per_task) < 1000
+    got = {r.filename: (r.studyid, r.label) for r in S.read_labelled_files(spark, str(tmp_path / "out")).collect()}
+    assert got == {f"obj{i}.dcm": expected(i) for i in range(6000)}

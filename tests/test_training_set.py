@@ -85,7 +85,7 @@ def test_storing_or_merging_a_run_again_changes_nothing(spark, data_dir, tmp_pat
 
     table = str(tmp_path / "merged")
     stored = M.run_headers(tables.export_manifest(spark, root), new=False)
-    U.upsert(spark, table, stored, "filename", M.merge_run, str(tmp_path / "staging"))
+    U.upsert(spark, table, stored, "filename", M.merge_run)
     once = rows_of_spark(reports.manifest_merge(spark, root, table))
     assert once == rows_of_spark(reports.manifest_merge(spark, root, table))
     assert once == rows_of_spark(reports.manifest_merge(spark, root))
