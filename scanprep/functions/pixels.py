@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Transfer syntax of JPEG-compressed pixel data, which is not raw samples.
 JPEG_BASELINE_SYNTAX = "1.2.840.10008.1.2.4.50"
+# Transfer syntaxes of uncompressed little-endian files, with implicit and explicit value types.
+PLAIN_SYNTAXES = ("1.2.840.10008.1.2", "1.2.840.10008.1.2.1")
 
 
 def frames() -> Column:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from scanprep.functions import patients as P
 from scanprep.operators.catalog import dicom_objects
 from scanprep.operators.joins import skew_safe_join
+from scanprep.operators.ranking import broadcast_if_small
 
 LABELLED_COLUMNS = [
     "filename",
@@ -54,6 +55,22 @@ def earliest_label(labels: DataFrame) -> DataFrame:
     )
 
 
+def new_labelled_files(files: DataFrame, labels: DataFrame, splits: DataFrame) -> DataFrame:
+    """Files that can join a dataset: named as none in it, with a diagnosis, and one that the dataset has.
+
+    ``files`` has ``path``, ``filename`` and ``studyid``; of those that share a
+    name only the one with the smallest path counts. ``splits`` are the rows of
+    the stored split tables. Adds the patient's first ``label`` and its
+    ``subdiscipline``.
+    """
+    one = files.groupBy("filename").agg(F.min_by(F.struct(*files.drop("filename").columns), "path").alias("f"))
+    new = skew_safe_join(one.select("filename", "f.*"), splits.select("filename").distinct(), ["filename"], "left_anti")
+    first = earliest_label(labels).select("studyid", "first.label", "first.subdiscipline")
+    labelled = skew_safe_join(new, first, ["studyid"], "inner", ["filename"])
+    classes = splits.select(F.col("disease_en").alias("label")).distinct()
+    return labelled.join(broadcast_if_small(classes), "label", "left_semi")
+
+
 def build_labelled_dataset(objects: DataFrame, labels: DataFrame, join_options: dict | None = None) -> DataFrame:
     """One row per labelled file name: earliest diagnosis, then smallest object key.
 

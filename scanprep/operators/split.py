@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from scanprep.functions.hashing import seeded_hash
 from scanprep.operators.joins import skew_safe_join
 from scanprep.operators.ranking import broadcast_if_small, largest_remainder, rank_within
+from scanprep.session import materialize
 
 SPLITS = ("train", "val", "test")
 
@@ -141,6 +142,27 @@ def split_by_group(
     return skew_safe_join(kept, chosen, [group_col], "inner", [key_col])
 
 
+def extend_split(
+    files: DataFrame, splits: DataFrame, train_ratio: float = 0.7, val_ratio: float = 0.15, test_ratio: float = 0.15, seed: int = 42
+) -> DataFrame:
+    """New ``files`` with a ``split`` column; patients that ``splits`` knows stay where they are.
+
+    ``splits`` has ``studyid`` and ``split``. A patient in several splits counts
+    under the first of train, val and test. Other patients line up by seeded
+    hash, and each takes the split that holds their middle.
+    """
+    check_ratios(train_ratio, val_ratio, test_ratio)
+    place = F.array_position(F.array(*map(F.lit, SPLITS)), F.col("split"))
+    known = splits.where(place > 0).groupBy("studyid").agg(F.min_by("split", place).alias("_known"))
+    patients = materialize(skew_safe_join(files.select("studyid").distinct(), known, ["studyid"], "left"), "patients")
+    new = patients.where("_known IS NULL").select("studyid", F.lit(0).alias("_all"), seeded_hash(seed, "studyid").alias("_h"))
+    middle = (F.col("rank") - 0.5) / new.count()
+    split = F.when(middle < train_ratio, "train").when(middle < train_ratio + val_ratio, "val").otherwise("test")
+    chosen = rank_within(new, ["_all"], "_h", "studyid").select("studyid", split.alias("split"))
+    chosen = chosen.unionByName(patients.where("_known IS NOT NULL").select("studyid", F.col("_known").alias("split")))
+    return skew_safe_join(files, chosen, ["studyid"], "inner", ["filename"])
+
+
 def split_distribution(quotas: DataFrame, label_col: str = "label") -> DataFrame:
     """Files per (split, label) and their share of the split, from the quota table.
 

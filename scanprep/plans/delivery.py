@@ -1,4 +1,4 @@
-"""Jobs on a new delivery of raw DICOM files: catalog and pseudonyms."""
+"""Jobs on a new delivery of raw DICOM files: catalog, extension of the dataset, and pseudonyms."""
 
 from __future__ import annotations
 
@@ -10,11 +10,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanprep.functions.paths import basename, is_dicom
+from scanprep.functions.paths import basename, is_dicom, split_name, tree_path
 from scanprep.functions.patients import patient_id
 from scanprep.functions.pseudonyms import pseudonym, replace_patient
 from scanprep.operators import catalog as C
-from scanprep.session import qualified, run_dir
+from scanprep.operators import dataset as D
+from scanprep.operators import export as E
+from scanprep.operators import labels as L
+from scanprep.operators import split as S
+from scanprep.session import materialize, qualified, read_parquet_or_none, run_dir
 from scanprep.sources import tables
 from scanprep.sources.dicom import content_headers
 
@@ -46,6 +50,37 @@ def ingest_dicom_files(spark: SparkSession, root: str, out: str | None = None) -
     return stored.unionByName(rejected, allowMissingColumns=True).select(found.columns)
 
 
+def extend_dataset(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
+    """Add the delivered tomography volumes to the labelled image dataset and return what was added.
+
+    Earlier files stay where they are, and a patient's new files go to the
+    split that has the patient. Images are written under ``out`` (a new folder
+    by default), in one folder per split and label. Then their rows are added
+    to the stored split tables: ``splits`` under ``out``, which continue the
+    table ``split_rows``. The same delivery given again with the same ``out``
+    adds nothing.
+    """
+    out = qualified(spark, out) if out else run_dir(spark, "extended")
+    splits = tables.split_rows(spark, root)
+    added = read_parquet_or_none(spark, f"{out}/splits")
+    if added is not None:
+        splits = splits.unionByName(added)
+    files = tables.dicom_files(spark, root).where(is_dicom("path"))
+    volumes = E.delivered_volumes(content_headers(files))
+    volumes = volumes.withColumns({"filename": basename("path"), "studyid": patient_id("patient_name")}).drop("attributes")
+    labels = L.parse_label_sheet(tables.label_sheet(spark, root))
+    new = materialize(D.new_labelled_files(volumes, labels, splits), "new-files")
+    placed = materialize(S.extend_split(new, splits.select("studyid", split_name("split_file").alias("split")), seed=seed), "new-splits")
+    found = materialize(E.delivered_frames(files, placed), "new-images")
+
+    images = {"object_key": F.col("path"), "status": F.lit("saved"), "output_path": tree_path("split", "label", "filename")}
+    E.write_images(found.withColumns(images), out).count()
+    rows = found.withColumns({"disease_en": F.col("label"), "split_file": F.concat("split", F.lit(".csv"))})
+    rows.select(tables.split_rows(spark, root).columns).write.mode("append").parquet(f"{out}/splits")
+    height, width = F.col("pixel_rows").alias("height"), F.col("pixel_columns").alias("width")
+    return found.select("filename", "path", "studyid", "label", "split", height, width, "image")
+
+
 def deidentify_files(spark: SparkSession, root: str, secret: str, out: str | None = None) -> DataFrame:
     """Write the delivered files with pseudonyms for patient names and ids, nested ones included.
 

@@ -34,11 +34,12 @@ def _schema(first: list[T.StructField]) -> tuple[T.StructType, pa.Schema]:
 def content_headers(files: DataFrame, first_bytes: int = FIRST_BYTES) -> DataFrame:
     """Headers of files given by ``path`` and ``content``: one row per row, with ``HEADER`` columns.
 
-    ``pixels_at`` is where the pixel data begins, NULL without any. Files that
+    ``size_bytes`` is the length of the content and ``pixels_at`` where the
+    pixel data begins, NULL without any. Files that
     cannot be read, and those without content, have an ``error`` and no header:
     'not_dicom', 'truncated' or 'damaged'.
     """
-    schema, arrow = _schema([T.StructField("path", T.StringType())])
+    schema, arrow = _schema([T.StructField("path", T.StringType()), T.StructField("size_bytes", T.LongType())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -52,7 +53,7 @@ def content_headers(files: DataFrame, first_bytes: int = FIRST_BYTES) -> DataFra
                     return start[at : at + length]
 
                 try:
-                    rows.append({"path": path} | read_header(part, size or 0, first_bytes))
+                    rows.append({"path": path, "size_bytes": size} | read_header(part, size or 0, first_bytes))
                 except BufferError:  # the header goes on behind the bytes given
                     rows.append({"path": path, "error": "longer"})
             yield pa.RecordBatch.from_pylist(rows, arrow)

@@ -8,8 +8,10 @@ from struct import pack
 import pytest
 
 from scanprep.functions.dicom import LONG_TYPES, elements, parse_header, read_header
+from scanprep.functions.imaging import middle_frame_rgb
 from scanprep.functions.pseudonyms import pseudonym, replace_patient
-from scanprep.plans.delivery import catalog_delivery, deidentify_files, ingest_dicom_files
+from scanprep.operators.labels import parse_label_sheet
+from scanprep.plans.delivery import catalog_delivery, deidentify_files, extend_dataset, ingest_dicom_files
 from scanprep.sources.dicom import content_headers, file_headers
 
 VOLUME = "1.2.840.10008.5.1.4.1.1.77.1.5.4"
@@ -153,3 +155,48 @@ def test_delivery_keeps_its_catalog_without_names(spark, data_dir, tmp_path):
     assert len(names - {None}) == ids.count()
     written = {str(p.relative_to(tmp_path / "out" / "files")) for p in (tmp_path / "out" / "files").rglob("*.[dD][cC][mM]")}
     assert written == {r["path"] for r in found.select("path").collect()}
+
+
+@pytest.mark.parametrize("size", ["odd", "sf0.01"])
+def test_delivery_extends_the_dataset_without_moving_patients(spark, data_dir, tmp_path, size):
+    root = f"{data_dir}/{size}"
+    out = str(tmp_path / "out")
+    rows = extend_dataset(spark, root, out).collect()
+
+    # The same rules row by row, on files read whole.
+    splits = spark.read.parquet(f"{root}/split_rows.parquet").collect()
+    first = {}
+    for r in parse_label_sheet(spark.read.parquet(f"{root}/label_sheet.parquet")).orderBy("label_ord").collect():
+        first.setdefault(r["studyid"], r["label"])
+    named, classes, want = {r["filename"] for r in splits}, {r["disease_en"] for r in splits}, {}
+    for path, data in sorted(spark.read.parquet(f"{root}/dicom_files.parquet").select("path", "content").collect()):
+        name, found = path.rsplit("/", 1)[-1], header(bytes(data), 1 << 30)
+        if not path.lower().endswith(".dcm") or "error" in found or "pixels_at" not in found:
+            continue
+        if (found.get("modality"), found.get("sop_class_uid")) != ("OPT", VOLUME) or found["transfer_syntax_uid"].endswith(".50"):
+            continue
+        layout = [found.get(c) or 0 for c in ("number_of_frames", "pixel_rows", "pixel_columns", "bits_allocated")]
+        pixels = data[found["pixels_at"] :][: layout[0] * layout[1] * layout[2] * layout[3] // 8]
+        if layout[0] < 2 or found["samples_per_pixel"] != 1 or len(pixels) * 8 != layout[0] * layout[1] * layout[2] * layout[3]:
+            continue
+        patient = found["patient_name"].split("^")[0] if "patient_name" in found else None
+        want.setdefault(name, (path, patient, bytes(middle_frame_rgb(bytes(pixels), *layout, found.get("pixel_representation") == 1))))
+    want = {n: w for n, w in want.items() if n not in named and w[1] is not None and first.get(w[1]) in classes}
+    assert {r["filename"]: (r["path"], r["studyid"], bytes(r["image"])) for r in rows} == want and len(rows) == len(want)
+    assert want or size == "odd"
+
+    order, known, new = ["train.csv", "val.csv", "test.csv"], {}, {}
+    for r in splits:
+        known[r["studyid"]] = min(known.get(r["studyid"], 2), order.index(r["split_file"]))
+    for r in rows:
+        assert r["label"] == first[r["studyid"]]
+        if r["studyid"] in known:
+            assert f"{r['split']}.csv" == order[known[r["studyid"]]]
+        else:
+            assert new.setdefault(r["studyid"], r["split"]) == r["split"]
+    for split, share in (("train", 0.7), ("val", 0.15), ("test", 0.15)):
+        assert not new or abs(list(new.values()).count(split) - share * len(new)) < 1
+
+    written = spark.read.parquet(f"{out}/splits")
+    assert written.count() == len(rows) == len([*(tmp_path / "out").rglob("*.jpg")])
+    assert extend_dataset(spark, root, out).count() == 0 and spark.read.parquet(f"{out}/splits").count() == len(rows)
