@@ -84,6 +84,16 @@ def test_repeated_passages(docs):
     assert repeats.repeated_passages(docs([])).count() == 0
 
 
+def test_copies_are_matched_by_runs_not_by_bytes(docs, monkeypatch):
+    stored = []
+    write = repeats.materialize
+    monkeypatch.setattr(repeats, "materialize", lambda df, name: stored.append(write(df, name)) or stored[-1])
+    text = " ".join(rng.choices(WORDS, k=6000))  # made up
+    found = repeats.repeated_passages(docs([(1, text), (2, text), (3, "x" * 500), (4, "x" * 300 + text)])).collect()
+    assert {r["doc_id"]: len(r["kept"]) for r in found} == {1: len(text), 2: 0, 3: 500, 4: 0}
+    assert sum(df.count() for df in stored) < len(text) / 4
+
+
 def test_near_vectors(spark):
     g = np.random.default_rng(1)
     centres = g.normal(size=(6, 16))
