@@ -4,10 +4,12 @@ import os
 import struct
 import zlib
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 from scanprep.functions import imaging
+from scanprep.operators import pixels
 from scanprep.plans import images
 from scanprep.sources import tables
 
@@ -178,3 +180,22 @@ def test_middle_frame_index(frames, middle):
     data = vals.tobytes()
     got = imaging.frame_samples(data, frames // 2, rows, cols, 1, 16, False)
     assert int(got[0, 0, 0]) == middle
+
+
+def test_arrays_leave_python_a_few_images_at_a_time(spark, monkeypatch):
+    side = 256
+    rows = [(str(i), bytes([i]) * (side * side * 3), side, side) for i in range(12)]  # made up
+    images = spark.createDataFrame(rows, "object_key string, image binary, pixel_rows int, pixel_columns int").coalesce(1)
+    seen = []
+
+    def run_here(df, run, schema):
+        table = df.toArrow().combine_chunks()
+        seen.extend(b.num_rows for b in run(iter(table.to_batches())))
+        return df.sparkSession.createDataFrame([], schema)
+
+    monkeypatch.setattr(type(images), "mapInArrow", run_here)
+    pixels.to_tensor(images)
+    assert sum(seen) == 12 and max(seen) <= 2
+    monkeypatch.undo()
+    values = {r["object_key"]: (r["n"], r["v"]) for r in pixels.to_tensor(images).selectExpr("object_key", "size(values) n", "values[0] v").collect()}
+    assert values == {k: (side * side * 3, np.float32(image[0]) / np.float32(255)) for k, image, _, _ in rows}
