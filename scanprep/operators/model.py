@@ -13,19 +13,18 @@ from a stored model, or from one that was trained on other images.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
-import pandas as pd
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.functions import predict_batch_udf, vector_to_array
 from pyspark.ml.linalg import DenseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from scanprep.functions.scores import argmax
+from scanprep.operators.pixels import with_arrays
 
 INPUT_SIZE = 32
 
@@ -40,12 +39,7 @@ def _resize_grey(img: bytes, rows: int, cols: int, size: int) -> np.ndarray:
 
 def image_features(images: DataFrame, size: int = INPUT_SIZE) -> DataFrame:
     """Adds ``features``: the image resized to ``size`` x ``size`` grey values in [0, 1]."""
-
-    @pandas_udf(T.ArrayType(T.FloatType()))
-    def resize(img: pd.Series, rows: pd.Series, cols: pd.Series) -> pd.Series:
-        return pd.Series([_resize_grey(i, int(r), int(c), size) for i, r, c in zip(img, rows, cols)], dtype=object)
-
-    return images.withColumn("features", resize(F.col("image"), F.col("pixel_rows"), F.col("pixel_columns")))
+    return with_arrays(images, "features", partial(_resize_grey, size=size))
 
 
 def linear_predict_fn(weights: np.ndarray) -> Callable[[], Callable[[np.ndarray], np.ndarray]]:

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from scanprep.functions import imaging
-from scanprep.operators import pixels
+from scanprep.operators import model, pixels
 from scanprep.plans import images
 from scanprep.sources import tables
 
@@ -195,7 +195,8 @@ def test_arrays_leave_python_a_few_images_at_a_time(spark, monkeypatch):
 
     monkeypatch.setattr(type(images), "mapInArrow", run_here)
     pixels.to_tensor(images)
-    assert sum(seen) == 12 and max(seen) <= 2
+    model.image_features(images)
+    assert sum(seen) == 24 and max(seen) <= 2
     monkeypatch.undo()
     values = {r["object_key"]: (r["n"], r["v"]) for r in pixels.to_tensor(images).selectExpr("object_key", "size(values) n", "values[0] v").collect()}
     assert values == {k: (side * side * 3, np.float32(image[0]) / np.float32(255)) for k, image, _, _ in rows}
