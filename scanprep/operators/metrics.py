@@ -244,7 +244,8 @@ def roc_auc(scores: DataFrame, num_classes: int = NUM_CLASSES, steps_per_octave:
     w_b = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*keys, "_b", F.coalesce(F.sum("_nb").over(w_b), F.lit(0)).alias("_off"))
     w_in = Window.partitionBy(*keys, "_b").orderBy("p").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = by_value.join(offsets, [*keys, "_b"], "inner").withColumn(
+    # There are offsets for every run: merged in the shuffle that the ranks need anyway, they are never broadcast.
+    ranked = by_value.join(offsets.hint("merge"), [*keys, "_b"], "inner").withColumn(
         "below", F.col("_off") + F.coalesce(F.sum("ne").over(w_in), F.lit(0))
     )
     per_class = ranked.groupBy(*keys).agg(

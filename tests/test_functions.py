@@ -201,6 +201,14 @@ def test_roc_auc_half_for_ties(spark):
     assert rows[0].positives == 3 and rows[0].negatives == 3
 
 
+def test_roc_auc_broadcasts_nothing(spark):
+    # Made-up scores of many runs; what is joined to them grows with the runs.
+    s = _scores(spark, [(10 * r + i, r, "t", "f", i % 2, [i / 7, 0.5]) for r in range(40) for i in range(10)])
+    found = metrics.roc_auc(s, num_classes=2)
+    assert len(found.collect()) == 40 * 3
+    assert "BroadcastExchange" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_score_ranges_ascend_and_spread_confident_scores(spark):
     from pyspark.sql import functions as F
 
