@@ -3,10 +3,13 @@
 import os
 import re
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from scanprep.operators import export as E
 from scanprep.plans import dataset, evaluation, images, reports
+from scanprep.session import BATCH_BYTES, materialize
 from scanprep.sources import tables
 
 
@@ -93,3 +96,17 @@ def test_per_class_draws_limit_before_the_shuffle(spark, root):
     tree = I.read_image_tree(tables.image_listing(spark, root))
     text = plan_text(Sa.sample_per_class(tree, "train", 2))
     assert "WindowGroupLimit" in text
+
+
+def test_written_tables_reach_python_in_small_batches(spark):
+    rows = spark.range(0, 200, 1, 1).select(F.repeat(F.lit("x"), 100_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": pa.array([batch.num_rows], pa.int64())})
+
+    before = spark.conf.get(BATCH_BYTES, None)
+    found = [r["n"] for r in materialize(rows.mapInArrow(sizes, "n long"), "batches").collect()]
+    assert sum(found) == 200
+    assert max(found) < 100  # 200 rows are 20 MB
+    assert spark.conf.get(BATCH_BYTES, None) == before
