@@ -4,10 +4,14 @@ A tokenizer of the byte-pair kind treats a space as the start of the word that
 follows. So a text is cut at its spaces, each word is tokenized once per worker
 together with the space before it, and its ids are looked up from then on. Runs
 of several spaces can be one token; texts that hold them are cut only where a
-single space stands between other characters. Words of Latin letters, by far
-the most, go straight to the tokenizer's model; its normaliser and splitter
-have nothing to decide there. The tests compare all this with tokenizing the
-uncut text.
+single space stands between other characters.
+
+What is left between two spaces is often several words, such as the end of one
+line and the start of the next. These tokenizers never join Latin letters with
+the punctuation or line ends beside them, so each run of letters is looked up by
+itself too, and goes straight to the tokenizer's model when it is new; the
+normaliser and splitter have nothing to decide there. The tests compare all this
+with tokenizing the uncut text.
 """
 
 from __future__ import annotations
@@ -15,19 +19,40 @@ from __future__ import annotations
 import os
 import re
 from array import array
+from collections.abc import Callable
 from functools import lru_cache
 from string import ascii_letters
 
 import numpy as np
 
 _cut = re.compile(r"(?<=\S)(?= \S)").split
-_plain = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_runs = re.compile(f"([{_LETTERS}]+)").split
+# Letters, line ends and ASCII punctuation; an apostrophe can share a token with the letters after it ('s).
+_plain = re.compile(rf"[{_LETTERS}\t-\r!-&(-/:-@\[-`{{-~]+").fullmatch
 # Words remembered by one worker process, about 200 bytes each; beyond it the memory starts afresh.
 MAX_REMEMBERED = 800_000
 # Longer ones (text without spaces) are tokenized anew each time.
 LONGEST_REMEMBERED = 64
 
 
+class _Remembered(dict):
+    """Ids by piece of text, each found by ``learn`` when it is first looked up."""
+
+    def __init__(self, learn: Callable[[str], bytes], most: int):
+        super().__init__()
+        self.learn = learn
+        self.most = most
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.learn(piece)
+        if len(piece) <= LONGEST_REMEMBERED:
+            if len(self) >= self.most:
+                self.clear()
+            self[piece] = ids
+        return ids
+
+
 class _Spelling(dict):
     """How the tokenizer's model spells a character, by code point; learnt from its normaliser and splitter."""
 
@@ -60,59 +85,51 @@ class Encoder:
         self.model = self.tokenizer.model.tokenize
         spelled = self.spelling.of(ascii_letters)
         self.ascii = {ascii_letters: str, ascii_letters.lower(): str.lower}.get(spelled)  # a shortcut for most words
-        self.known: dict[str, bytes] = {}  # by word, with the space before it
-        self.signs: dict[str, bytes] = {}
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
-
-    def _letters(self, word: str) -> bytes:
-        """A space and a word of Latin letters."""
-        ids = self.known.get(word)
-        if ids is None:
-            spelled = self.ascii(word) if self.ascii and word.isascii() else word.translate(self.spelling)
-            ids = array("I", [t.id for t in self.model(self.space + spelled)]).tobytes()
-            if len(word) <= LONGEST_REMEMBERED:
-                self.known[word] = ids
-        return ids
-
-    def _learn(self, words: set[str]) -> dict[str, bytes]:
-        found, other = {}, []
-        for word in words:
-            match = _plain(word)
-            if match is None:
-                other.append(word)
-            elif match[2]:
-                found[word] = self._letters(match[1]) + self._sign(match[2])
-            else:
-                found[word] = self._letters(word)
-        found.update(zip(other, self._whole([f" {w}" for w in other])))
-        self.known.update((w, ids) for w, ids in found.items() if len(w) <= LONGEST_REMEMBERED)
-        return found
-
-    def _sign(self, signs: str) -> bytes:
-        """Punctuation after a word."""
-        if signs not in self.signs:
-            if len(self.signs) > 1000:
-                self.signs.clear()
-            self.signs[signs] = self._whole([signs])[0]
-        return self.signs[signs]
+        self.spaced = _Remembered(lambda word: self._word(word, " "), MAX_REMEMBERED * 3 // 4)
+        self.unspaced = _Remembered(lambda word: self._word(word, ""), MAX_REMEMBERED // 4)
+        self.signs = _Remembered(self._whole, 1000)
+        self.before_letters = _Remembered(lambda signs: self._whole(f"{signs}a")[: -len(self.signs["a"])], 1000)
+
+    def _whole(self, text: str) -> bytes:
+        (encoded,) = self.tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoded.ids, dtype="<u4").tobytes()
+
+    def _letters(self, word: str, space: str) -> bytes:
+        """The ids of a word of Latin letters only."""
+        spelled = self.ascii(word) if self.ascii and word.isascii() else word.translate(self.spelling)
+        return array("I", [t.id for t in self.model(self.space + spelled if space else spelled)]).tobytes()
+
+    def _word(self, word: str, space: str) -> bytes:
+        """The ids of what stands between two spaces, with the ``space`` before it, if any."""
+        if word.isalpha() and word.isascii():
+            return self._letters(word, space)
+        if not _plain(word):
+            return self._whole(space + word)
+        signs, *runs = _runs(word)
+        if not runs:
+            return self.signs[space + signs]
+        if signs:
+            ids = [self.before_letters[space + signs], self.unspaced[runs[0]]]
+        elif len(runs[0]) == len(word):
+            return self._letters(word, space)
+        else:
+            ids = [(self.spaced if space else self.unspaced)[runs[0]]]
+        for signs, letters in zip(runs[1::2], runs[2::2]):
+            ids += self.before_letters[signs], self.unspaced[letters]
+        if runs[-1]:
+            ids.append(self.signs[runs[-1]])
+        return b"".join(ids)
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of one text, joined; a null or empty text has none."""
         if not text:
             return b""
-        first, *words = _cut(text) if "  " in text else text.split(" ")
         if "  " in text:
+            first, *words = _cut(text)
             words = [w[1:] for w in words]
-        if len(self.known) > MAX_REMEMBERED:
-            self.known.clear()
-        ids = list(map(self.known.get, words))
-        if None in ids:
-            found = self._learn({w for w, i in zip(words, ids) if i is None})
-            ids = [found[w] if i is None else i for w, i in zip(words, ids)]
-        return self._whole([first])[0] + b"".join(ids)
+        else:
+            first, *words = text.split(" ")
+        return self.unspaced[first] + b"".join(map(self.spaced.__getitem__, words))
 
 
 @lru_cache(maxsize=4)

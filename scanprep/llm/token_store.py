@@ -115,7 +115,8 @@ def _documents(with_ids: bool):
             for row in batch.to_pylist():
                 codes = direct_codes.DirectCodes([tuple(level.values()) for level in row["levels"]])
                 starts = np.array(row["doc_starts"] + [row["n_tokens"]], dtype=np.int64)
-                found = [codes.slice(a, b).astype("<u4").tobytes() for a, b in zip(starts, starts[1:])]
+                ids, places = codes.slice(0, row["n_tokens"]).astype("<u4").tobytes(), (starts * 4).tolist()
+                found = [ids[a:b] for a, b in zip(places, places[1:])]
                 columns = {
                     "doc_id": pa.array(row["doc_ids"], pa.int64()),
                     "start": pa.array(starts[:-1] + row["start"]),

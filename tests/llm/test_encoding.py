@@ -30,3 +30,12 @@ def test_same_ids_as_the_uncut_text(name, text):
 
 def test_null_and_empty_have_no_ids():
     assert ENCODERS[FILES[0]](None) == ENCODERS[FILES[0]]("") == b""
+
+
+@pytest.mark.parametrize("name", FILES)
+def test_known_words_are_not_tokenized_again_when_line_ends_join_them(name):
+    encoder = Encoder(os.path.join(FOLDER, name))
+    encoder("one two.\nThree four,\nfive")
+    encoder.tokenizer = encoder.model = None  # whatever is new from here on fails
+    text = "one four.\nfive two,\nThree"
+    assert np.frombuffer(encoder(text), "<u4").tolist() == WHOLE[name].encode(text, add_special_tokens=False).ids
